@@ -30,7 +30,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tillroll-test-")
     session = local_session("tillroll-tests", cores=4, shuffle_partitions=4,
                             extra={"spark.checkpoint.dir": os.path.join(scratch, "ckpt"),
-                                   "tillroll.lake.dir": os.path.join(scratch, "lake")})
+                                   "spark.tillroll.lake.dir": os.path.join(scratch, "lake")})
     yield session
     session.stop()
 

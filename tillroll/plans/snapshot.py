@@ -10,7 +10,7 @@ from tillroll.functions.dates import parse_run_ts, run_stamps
 from tillroll.operators import metrics, orders, products as prod
 from tillroll.plans import DEFAULT_RUN_TS
 from tillroll.schemas import CARTS, PRODUCTS
-from tillroll.session import run_dir
+from tillroll.session import lake_dir, run_dir
 from tillroll.sinks import write_csv, write_document, write_json_records, write_parquet
 from tillroll.sources import read_table
 
@@ -88,7 +88,6 @@ def top_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def compute_kpis(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """The five headline figures, published as indented JSON at processed/kpis/kpis.json."""
-    from tillroll.session import lake_dir
     path = os.path.join(lake_dir(spark, lake), "processed", "kpis", "kpis.json")
     return write_document(metrics.kpis(build_order_lines(spark, folder)), path)
 
@@ -99,7 +98,6 @@ def daily_report(spark: SparkSession, folder: str, lake: str | None = None,
 
     A rerun on the same day replaces that day's document.
     """
-    from tillroll.session import lake_dir
     run_ts = parse_run_ts(run_ts)
     key = run_stamps(run_ts)["report_key"]
     path = os.path.join(lake_dir(spark, lake), "reports", key, "daily_report.json")

@@ -2,7 +2,7 @@
 
 Jobs that write intermediate or published data need a folder that every
 executor can reach.  On a cluster that is the folder named by
-``spark.checkpoint.dir`` (or ``tillroll.lake.dir`` for published outputs);
+``spark.checkpoint.dir`` (or ``spark.tillroll.lake.dir`` for published outputs);
 only a local-mode session may fall back to a fresh temporary folder.
 """
 
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-LAKE_CONF = "tillroll.lake.dir"
+LAKE_CONF = "spark.tillroll.lake.dir"
 
 
 def local_session(app_name: str = "tillroll", cores: int | str = "*",
