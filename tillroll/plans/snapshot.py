@@ -120,3 +120,19 @@ def cart_date_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def cart_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return orders.cart_size_distribution(read_table(spark, folder, "carts", schema=CARTS))
+
+
+def export_order_lines_csv(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Today's order lines as CSV with a header, read back with the declared schema.
+
+    Nulls are written as \\N, so an empty string and a null stay apart, and
+    spaces are kept; the read-back equals the lines exactly.
+    """
+    out = run_dir(spark, lake, "processed/order_lines_csv")
+    return write_csv(build_order_lines(spark, folder), out)
+
+
+def export_clean_products_json(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Clean products as JSON Lines with nulls written out, read back with the declared schema."""
+    out = run_dir(spark, lake, "processed/products_clean_json")
+    return write_json_records(enriched_products(spark, folder), out)

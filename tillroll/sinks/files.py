@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, functions as F
 
 # CSV options that make a round trip lossless: a marker for null so that an
 # empty string stays apart from it, RFC 4180 quoting, no trimming, and
-# records that may span lines.
+# records that may span lines.  The writer quotes an empty string ("") and
+# the reader's default turns a quoted empty field back into one.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
-    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -44,7 +44,7 @@ def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> Dat
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """CSV with a header; read back with the same options and the declared schema."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
     return read_csv(df.sparkSession, path, df.schema)
 
 
