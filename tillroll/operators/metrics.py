@@ -22,7 +22,7 @@ def revenue_by_category(lines: DataFrame) -> DataFrame:
 
 def category_summary(lines: DataFrame) -> DataFrame:
     """Lines, revenue, mean line value and units per non-null category (text compared exactly)."""
-    return (category_summary_from(_per_category(lines).where(F.col("category").isNotNull()))
+    return (category_summary_from(category_figures(lines).where(F.col("category").isNotNull()))
             .select("category", "total_orders", "total_revenue", "avg_order_value", "units_sold"))
 
 
@@ -38,7 +38,7 @@ def top_category(lines: DataFrame) -> DataFrame:
     return _top_of(revenue_by_category(lines))
 
 
-def _per_category(lines: DataFrame) -> DataFrame:
+def category_figures(lines: DataFrame) -> DataFrame:
     """Partial figures per category, the null category included.
 
     Every batch figure is derived from this small table, so the lines are
@@ -64,7 +64,7 @@ def kpis(lines: DataFrame) -> DataFrame:
     """The run's five headline figures as one row (zeros and a null mean when empty)."""
     revenue = F.sum("_revenue")
     n_amounts = F.sum("_n_amounts")
-    return _per_category(lines).agg(
+    return category_figures(lines).agg(
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("total_orders"),
         F.round(F.coalesce(revenue, F.lit(0)), 2).cast(REPORT_MONEY).alias("total_revenue"),
         mean_half_up(revenue, F.coalesce(n_amounts, F.lit(0)), REPORT_MONEY).alias("avg_order_value"),
@@ -96,7 +96,7 @@ def daily_report(lines: DataFrame, clean: DataFrame, run_ts: str) -> DataFrame:
     ``low_stock_products`` offers the same rows as a table.
     """
     stamps = run_stamps(run_ts)
-    summary = category_summary_from(_per_category(lines), keep_null=True)
+    summary = category_summary_from(category_figures(lines), keep_null=True)
     low = (clean.where(F.col("stock_status") == "Low Stock")
                 .select(F.lit("low").alias("_part"), "src_pos", "title_clean", "stock_units"))
     parts = summary.withColumn("_part", F.lit("summary")).unionByName(low, allowMissingColumns=True)

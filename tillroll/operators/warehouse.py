@@ -45,16 +45,8 @@ def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def upsert_products(target: DataFrame, clean: DataFrame, run_ts: str,
-                    title_limit: int = 255) -> tuple[DataFrame, DataFrame]:
-    """Merge clean products into the product dimension; returns (merged, rejected).
-
-    New keys take their fixed columns from their first accepted row (smallest
-    src_pos) and price and score from their last; existing keys refresh only
-    price and score, from their last accepted row.  Nothing is deleted, and
-    stale buckets and flags stay as they are.  The batch is reduced to one
-    row per key before the full outer join.
-    """
+def split_product_rows(clean: DataFrame, title_limit: int = 255) -> tuple[DataFrame, DataFrame]:
+    """Clean product rows the dimension accepts, and the refused ones with a reason."""
     price_2dp = F.round(F.col("price").cast("decimal(38,10)"), 2)
     score_2dp = F.round(F.col("rating_score").cast("decimal(38,10)"), 2)
     reason = first_reason([
@@ -66,6 +58,20 @@ def upsert_products(target: DataFrame, clean: DataFrame, run_ts: str,
         (F.abs(score_2dp) >= SCORE_LIMIT, "score_overflow"),
     ])
     accepted, rejected = split_rejects(clean, reason)
+    return accepted, rejected
+
+
+def upsert_products(target: DataFrame, clean: DataFrame, run_ts: str,
+                    title_limit: int = 255) -> tuple[DataFrame, DataFrame]:
+    """Merge clean products into the product dimension; returns (merged, rejected).
+
+    New keys take their fixed columns from their first accepted row (smallest
+    src_pos) and price and score from their last; existing keys refresh only
+    price and score, from their last accepted row.  Nothing is deleted, and
+    stale buckets and flags stay as they are.  The batch is reduced to one
+    row per key before the full outer join.
+    """
+    accepted, rejected = split_product_rows(clean, title_limit)
     fixed = F.struct("title_clean", "category", "price_bucket", "rating_count",
                      F.col("rating_score").alias("first_score"))
     moving = F.struct("price", "rating_score")
