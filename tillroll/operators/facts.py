@@ -231,14 +231,16 @@ def lookup_user_orders(fact: DataFrame, product_dim: DataFrame, user_id: int,
     """One customer's stored lines in an inclusive date range, with product title and category.
 
     The filter reaches the Parquet scan (and prunes partitions of a fact
-    table laid out by month), and the product side is cut down to the few
-    products the selected lines reference before the join.
+    table laid out by month), and the product side is cut down to the
+    products the selected lines reference before the join.  No broadcast is
+    forced: one customer may hold a large share of all lines, so AQE picks a
+    broadcast only when the measured size of a side allows it.
     """
     lines = fact.where((F.col("user_id") == F.lit(user_id))
                        & F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     wanted = lines.select("product_id").distinct()
     products = (product_dim.select("product_id", "title", "category")
-                           .join(F.broadcast(wanted), "product_id", "left_semi"))
+                           .join(wanted, "product_id", "left_semi"))
     return lines.join(products, "product_id", "left").select(*fact.columns, "title", "category")
 
 

@@ -1,6 +1,6 @@
 """The daily run as one Spark application, restartable step by step.
 
-Steps run in the reference order: land payloads, gate the product snapshot,
+Steps run in this order: land payloads, gate the product snapshot,
 clean the catalogue, price the carts, KPIs, curated products, the star-schema
 load, the category snapshot and the dated report.  Every step writes its
 outputs to fixed paths under the run's folder (``<lake>/runs/<run date>``),
