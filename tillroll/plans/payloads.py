@@ -28,9 +28,14 @@ def land_payloads(payloads: DataFrame, raw_root: str, quarantine: str) -> DataFr
     """
     spark = payloads.sparkSession
     zoned = pl.to_raw_zone(payloads)
-    (zoned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Range-partitioning on the folder keys (then the id) makes each task write
+    # a few neighbouring day folders instead of one file per task in every
+    # folder, and still spreads one busy day over several tasks.
+    (zoned.repartitionByRange("entity", "fetch_date", "payload_id")
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("entity", "fetch_date").json(raw_root))
-    (pl.unreadable(payloads).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (pl.unreadable(payloads).repartitionByRange("fetch_date", "payload_id")
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("fetch_date").json(quarantine))
     landed = read_raw_zone(spark, raw_root)
     days = zoned.select("entity", "fetch_date").distinct()
