@@ -102,6 +102,16 @@ def upsert_products(target: DataFrame, clean: DataFrame, run_ts: str,
     return _conform(out, PRODUCT_DIM), rejected
 
 
+def product_keys_after_upsert(target: DataFrame, clean: DataFrame, title_limit: int = 255) -> DataFrame:
+    """The product ids the dimension holds once ``clean`` is merged in (may repeat).
+
+    The same key set as the merged table's, without the merge itself: a fact
+    load that only checks product keys needs no full outer join.
+    """
+    accepted, _ = split_product_rows(clean, title_limit)
+    return target.select("product_id").unionByName(accepted.select(F.col("id").alias("product_id")))
+
+
 def insert_new_users(target: DataFrame, users: DataFrame, run_ts: str,
                      limits: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Add users never seen before; returns (user dimension, rejected new rows).
@@ -158,8 +168,12 @@ def max_order_id(fact: DataFrame) -> Column:
     return fact.agg(F.coalesce(F.max("order_id"), F.lit(0)).cast("bigint")).scalar()
 
 
-def fact_rejections(lines: DataFrame, user_ids: DataFrame, product_ids: DataFrame) -> Column:
-    """Reject reasons for a batch line, given the user and product keys it may reference."""
+# Outcomes of a batch line in the fact load, in numbering order.
+_APPENDED, _REFUSED, _SKIPPED = 0, 1, 2
+
+
+def _fact_reason() -> Column:
+    """Reject reason of a batch line flagged with ``_user_known`` and ``_product_known``."""
     return first_reason([
         (F.col("user_id").isNull(), "null_user"),
         (F.col("_user_known").isNull(), "unknown_user"),
@@ -179,26 +193,35 @@ def append_facts(target: DataFrame, lines: DataFrame, user_dim: DataFrame, produ
     By default every accepted line is appended, even if it was loaded before.
     With ``idempotent`` lines of carts already stored are skipped, so running
     the same batch again adds nothing.
+
+    All batch lines, refused and skipped ones included, go through a single
+    global numbering ordered by (outcome, cart_src_pos, item_pos): appended
+    lines come first and take ranks 1..n.  The numbered lines are checkpointed,
+    so the new facts and the refused lines are both read from that one copy
+    and the batch is priced and checked only once.
     """
     users_known = user_dim.select("user_id").distinct().withColumn("_user_known", F.lit(True))
     products_known = product_dim.select("product_id").distinct().withColumn("_product_known", F.lit(True))
     flagged = (lines.join(users_known, "user_id", "left")
-                    .join(products_known, "product_id", "left"))
-    reason = fact_rejections(flagged, users_known, products_known)
-    accepted, rejected = split_rejects(flagged, reason)
+                    .join(products_known, "product_id", "left")
+                    .withColumn("reject_reason", _fact_reason()))
+    outcome = F.when(F.col("reject_reason").isNotNull(), F.lit(_REFUSED))
     if idempotent:
-        stored_carts = target.select("cart_id").distinct()
-        accepted = accepted.join(stored_carts, "cart_id", "left_anti")
-    new = assign_order_ids(accepted.select("cart_src_pos", "item_pos", "cart_id", "user_id",
-                                           "product_id", "quantity", "unit_price", "total_amount",
-                                           "order_date"),
-                           max_order_id(target))
+        stored_carts = target.select("cart_id").distinct().withColumn("_stored", F.lit(True))
+        flagged = flagged.join(stored_carts, "cart_id", "left")
+        outcome = outcome.when(F.col("_stored"), F.lit(_SKIPPED))
+    flagged = flagged.withColumn("_outcome", outcome.otherwise(F.lit(_APPENDED)))
+    ranked = global_rank(flagged, [F.col("_outcome"), F.col("cart_src_pos"), F.col("item_pos")],
+                         "_rank")
+    start = max_order_id(target)
+    new = ranked.where(F.col("_outcome") == _APPENDED)
     facts = new.select(
-        "order_id", "cart_id", "user_id", "product_id", "quantity",
+        (start + F.col("_rank")).cast("bigint").alias("order_id"), "cart_id", "user_id",
+        "product_id", "quantity",
         money_2dp(F.col("unit_price")).alias("unit_price"),
         money_2dp(F.col("total_amount")).alias("total_amount"),
         "order_date", run_ts_col(run_ts).alias("created_at"))
-    rejected = rejected.drop("_user_known", "_product_known")
+    rejected = ranked.where(F.col("_outcome") == _REFUSED).select(*lines.columns, "reject_reason")
     return _conform(target, ORDER_FACT).unionByName(_conform(facts, ORDER_FACT)), rejected
 
 

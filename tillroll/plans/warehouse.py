@@ -86,7 +86,8 @@ def _load_facts(spark: SparkSession, folder: str, lake: str | None, run_ts: str,
                 idempotent: bool) -> tuple[DataFrame, str]:
     run_ts = parse_run_ts(run_ts)
     out = run_dir(spark, lake, "warehouse/order_fact")
-    products, _ = merged_product_dim(spark, folder, run_ts)
+    products = warehouse.product_keys_after_upsert(read_table(spark, folder, "product_dim"),
+                                                   enrich_products(read_table(spark, folder, "products")))
     users, _ = merged_user_dim(spark, folder, run_ts)
     target = read_table(spark, folder, "order_fact")
     all_facts, rejected = warehouse.append_facts(target, _lines(spark, folder), users, products,
@@ -224,11 +225,12 @@ def load_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
     products, product_rejects = merged_product_dim(spark, folder, run_ts)
     users, user_rejects = merged_user_dim(spark, folder, run_ts)
     target = read_table(spark, folder, "order_fact")
-    facts, fact_rejects = warehouse.append_facts(target, _lines(spark, folder), users, products, run_ts)
-    # Stage the new tables once, so the checks and the final write read the same rows.
+    # Stage the new tables once, so the fact load, the checks and the final
+    # write all read the same rows.
     stage = os.path.join(out, "_staging")
     products = write_parquet(products, os.path.join(stage, "product_dim"))
     users = write_parquet(users, os.path.join(stage, "user_dim"))
+    facts, fact_rejects = warehouse.append_facts(target, _lines(spark, folder), users, products, run_ts)
     facts = write_parquet(facts, os.path.join(stage, "order_fact"))
     problems = (key_violations(products, "product_id", "product_dim")
                 .unionByName(key_violations(users, "user_id", "user_dim"))
