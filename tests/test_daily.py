@@ -59,6 +59,13 @@ def test_a_refused_snapshot_stops_the_run_at_the_gate(spark, small, scratch):
     products.withColumn("title", F.lit(None).cast("string")).write.parquet(
         os.path.join(folder, "products.parquet"))
     with pytest.raises(GateFailed):
-        daily.daily_batch(spark, folder, lake=os.path.join(scratch, "lake"))
+        daily.daily_run(spark, folder, lake=os.path.join(scratch, "lake"))
     run = daily.run_folder(spark, os.path.join(scratch, "lake"), "2025-01-02 06:00:00")
     assert daily.finished_steps(spark, run) == {"land"}
+    # The query form logs the refusal: only the landing and the gate figures exist.
+    log = {r.output: (r.step, r.n_rows)
+           for r in daily.daily_batch(spark, folder, lake=os.path.join(scratch, "logged")).collect()}
+    assert set(log) == set(daily.OUTPUT_STEP)
+    assert log["gate"] == ("gate", 1)
+    assert log["landing_counts"][1] > 0
+    assert all(n is None for output, (step, n) in log.items() if step not in ("land", "gate"))

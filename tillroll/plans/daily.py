@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillroll.functions.dates import parse_run_ts, run_stamps, run_ts_col
 from tillroll.operators import facts as fact_ops
 from tillroll.operators import metrics, orders, products as prod
-from tillroll.operators.quality import enforce_gate, products_gate
+from tillroll.operators.quality import GateFailed, enforce_gate, products_gate
 from tillroll.plans import DEFAULT_RUN_TS
 from tillroll.plans import warehouse as wh
 from tillroll.plans.payloads import land_payloads
@@ -58,14 +58,26 @@ def _mark(spark: SparkSession, run: str, step: str, run_ts: str) -> None:
           .write.mode("append").parquet(os.path.join(run, "_steps")))
 
 
+# The step that writes each output of the run.
+OUTPUT_STEP = {
+    "landing_counts": "land", "gate": "gate", "products_clean": "clean",
+    "products_clean_csv": "clean", "order_lines": "lines", "order_lines_csv": "lines",
+    "kpis": "kpis", "products_curated": "curated", "product_dim": "star", "user_dim": "star",
+    "order_fact": "star", "agg_category_sales": "category_snapshot", "report": "report",
+}
+
+
 def daily_run(spark: SparkSession, folder: str, lake: str | None = None,
               run_ts: str = DEFAULT_RUN_TS, resume: bool = False,
-              stop_after: str | None = None) -> DataFrame:
+              stop_after: str | None = None, on_refusal: str = "raise") -> DataFrame:
     """Run (or, with ``resume``, continue) the daily dataflow; returns the run log.
 
     The log has one row per output: step, output name, path and row count.
     ``stop_after`` ends the run with ``RunStopped`` once that step is done,
-    which is how an interrupted run is reproduced.
+    which is how an interrupted run is reproduced.  When the product gate
+    refuses the snapshot no later step runs: ``on_refusal="raise"`` lets
+    ``GateFailed`` through (the run fails, as a scheduler expects), ``"log"``
+    returns the log, in which outputs of steps that did not run have no count.
     """
     run_ts = parse_run_ts(run_ts)
     lake = lake_dir(spark, lake)
@@ -138,14 +150,25 @@ def daily_run(spark: SparkSession, folder: str, lake: str | None = None,
     def report():
         write_document(metrics.daily_report(line_rows(), clean_rows(), run_ts), paths["report"])
 
-    for name, body in zip(STEPS, [land, gate, clean, lines, kpis, curated, star,
-                                  category_snapshot, report]):
-        step(name, body)
-    return run_log(spark, paths)
-
-
-def run_log(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Row counts of every output of the run, read back from the written files."""
+    written = set()
+    try:
+        for name, body in zip(STEPS, [land, gate, clean, lines, kpis, curated, star,
+                                      category_snapshot, report]):
+            step(name, body)
+            written.add(name)
+    except GateFailed:
+        if on_refusal != "log":
+            raise
+        written.add("gate")      # the refused figures were written before the check
+    return run_log(spark, paths, written)
+
+
+def run_log(spark: SparkSession, paths: dict[str, str], written: set[str] | None = None) -> DataFrame:
+    """Row counts of every output of the run, read back from the written files.
+
+    Outputs of steps not in ``written`` (all steps by default) are listed
+    with a null count.
+    """
     readers = {
         "landing_counts": lambda p: spark.read.parquet(p),
         "gate": lambda p: spark.read.parquet(p),
@@ -161,9 +184,17 @@ def run_log(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     for table in ("product_dim", "user_dim", "order_fact"):
         readers[table] = lambda p: spark.read.parquet(p)
         paths = dict(paths, **{table: os.path.join(paths["star"], table)})
-    counted = [readers[name](paths[name]).agg(F.count(F.lit(1)).alias("n_rows"))
-               .select(F.lit(name).alias("output"), F.lit(paths[name]).alias("path"), "n_rows")
-               for name in readers]
+    written = set(STEPS) if written is None else written
+
+    def count(name: str) -> DataFrame:
+        if OUTPUT_STEP[name] in written:
+            rows = readers[name](paths[name]).agg(F.count(F.lit(1)).alias("n_rows"))
+        else:
+            rows = spark.range(1).select(F.lit(None).cast("bigint").alias("n_rows"))
+        return rows.select(F.lit(OUTPUT_STEP[name]).alias("step"), F.lit(name).alias("output"),
+                           F.lit(paths[name]).alias("path"), "n_rows")
+
+    counted = [count(name) for name in readers]
     log = counted[0]
     for part in counted[1:]:
         log = log.unionByName(part)
@@ -172,8 +203,11 @@ def run_log(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def daily_batch(spark: SparkSession, folder: str, lake: str | None = None,
                 run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """The whole daily dataflow from raw snapshots to landed files, warehouse and report."""
-    return daily_run(spark, folder, lake, run_ts)
+    """The whole daily dataflow from raw snapshots to landed files, warehouse and report.
+
+    A refused product snapshot ends the run after the gate; the log shows it.
+    """
+    return daily_run(spark, folder, lake, run_ts, on_refusal="log")
 
 
 def restart_daily_batch(spark: SparkSession, folder: str, lake: str | None = None,
@@ -185,7 +219,7 @@ def restart_daily_batch(spark: SparkSession, folder: str, lake: str | None = Non
     reused, the rest run, and the log equals that of one uninterrupted run.
     """
     try:
-        daily_run(spark, folder, lake, run_ts, stop_after=stopped_after)
+        daily_run(spark, folder, lake, run_ts, stop_after=stopped_after, on_refusal="log")
     except RunStopped:
         pass
-    return daily_run(spark, folder, lake, run_ts, resume=True)
+    return daily_run(spark, folder, lake, run_ts, resume=True, on_refusal="log")

@@ -30,11 +30,15 @@ def land_payloads(payloads: DataFrame, raw_root: str, quarantine: str) -> DataFr
     zoned = pl.to_raw_zone(payloads)
     # Range-partitioning on the folder keys (then the id) makes each task write
     # a few neighbouring day folders instead of one file per task in every
-    # folder, and still spreads one busy day over several tasks.
-    (zoned.repartitionByRange("entity", "fetch_date", "payload_id")
+    # folder, and still spreads one busy day over several tasks.  The task
+    # count is the configured shuffle parallelism, not left to AQE: one day
+    # folder per file makes the write cost per folder, and a coalesced single
+    # task would create every folder in turn.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (zoned.repartitionByRange(n, "entity", "fetch_date", "payload_id")
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("entity", "fetch_date").json(raw_root))
-    (pl.unreadable(payloads).repartitionByRange("fetch_date", "payload_id")
+    (pl.unreadable(payloads).repartitionByRange(n, "fetch_date", "payload_id")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("fetch_date").json(quarantine))
     landed = read_raw_zone(spark, raw_root)
