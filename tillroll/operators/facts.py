@@ -267,3 +267,63 @@ def category_sales(fact: DataFrame, product_dim: DataFrame, run_ts: str,
         "category", "total_orders", revenue.alias("total_revenue"),
         mean_half_up(F.col("_rev"), F.col("_na"), mean_type).alias("avg_order_value"),
         F.to_date(F.lit(run_ts).cast("timestamp_ntz")).alias("report_date"))
+
+
+def _month_start(month: Column) -> Column:
+    return F.to_date(F.concat(month, F.lit("-01")))
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Per first-purchase month and each later month: how many of that cohort bought.
+
+    Facts are first reduced to one row per customer and month, so the window
+    that finds each customer's first month holds at most one row per month
+    for that customer, however many lines a busy customer has.  The cohort
+    sizes are the month-0 counts of the same table.
+    """
+    per_month = (fact.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+                     .select("user_id", month_of(F.col("order_date")).alias("order_month"))
+                     .distinct())
+    tagged = per_month.withColumn("cohort_month",
+                                  F.min("order_month").over(Window.partitionBy("user_id")))
+    counts = tagged.groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).alias("n_customers"))
+    sizes = (counts.where(F.col("order_month") == F.col("cohort_month"))
+                   .select("cohort_month", F.col("n_customers").alias("cohort_size")))
+    months_since = F.months_between(_month_start(F.col("order_month")),
+                                    _month_start(F.col("cohort_month"))).cast("int")
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "order_month", months_since.alias("months_since"), "cohort_size",
+        "n_customers", (F.col("n_customers") / F.col("cohort_size")).alias("retention"))
+
+
+def category_share_shift(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Each category's share of monthly revenue and its change against the previous month.
+
+    Facts are reduced per product and month before the dimension join, and
+    the later steps run over the small month-by-category table.  The
+    previous share is that of the calendar month before: 0 when the category
+    sold nothing then while others did, null when nothing was sold that month.
+    Lines whose product is not in the dimension count under a null category.
+    """
+    per_product = (fact.where(F.col("order_date").isNotNull())
+                       .groupBy("product_id", month_of(F.col("order_date")).alias("order_month"))
+                       .agg(F.sum("total_amount").alias("_r")))
+    monthly = (per_product.join(product_dim.select("product_id", "category"), "product_id", "left")
+                          .groupBy("order_month", "category").agg(F.sum("_r").alias("revenue")))
+    total = F.sum("revenue").over(Window.partitionBy("order_month"))
+    shares = monthly.select(
+        "order_month", "category", "revenue",
+        F.when(total != 0, F.col("revenue").cast("double") / total.cast("double")).alias("share"),
+        F.date_format(F.add_months(_month_start(F.col("order_month")), -1), "yyyy-MM")
+         .alias("prev_month"))
+    months = monthly.select(F.col("order_month").alias("_seen")).distinct()
+    prev = shares.select(F.col("order_month").alias("_pm"), F.col("category").alias("_pc"),
+                         F.col("share").alias("_ps"))
+    joined = (shares.join(months, F.col("prev_month") == F.col("_seen"), "left")
+                    .join(prev, (F.col("prev_month") == F.col("_pm"))
+                          & F.col("category").eqNullSafe(F.col("_pc")), "left"))
+    prev_share = F.when(F.col("_seen").isNotNull(), F.coalesce(F.col("_ps"), F.lit(0.0)))
+    return joined.select("order_month", "category", _money(F.col("revenue")).alias("revenue"),
+                         "share", prev_share.alias("prev_share"),
+                         (F.col("share") - prev_share).alias("share_change"))

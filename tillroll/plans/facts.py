@@ -83,3 +83,11 @@ def stale_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_user_orders(spark: SparkSession, folder: str, user_id: int = 1,
                        start: str = "2024-06-01", end: str = "2024-06-30") -> DataFrame:
     return facts.lookup_user_orders(_fact(spark, folder), _products(spark, folder), user_id, start, end)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.cohort_retention(_fact(spark, folder))
+
+
+def category_share_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.category_share_shift(_fact(spark, folder), _products(spark, folder))
