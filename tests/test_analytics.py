@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import baskets as basket_ops, recommendations, sampling
 from tillroll.plans import analytics, reference_sql
@@ -44,6 +45,28 @@ def set_counts(small, odd):
             for folder in (small, odd) for b in [_baskets(folder)]}
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_basket_size_trend_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    df = analytics.basket_size_trend(spark, folder)
+    assert_same_rows(df, duck(folder), reference_sql("basket_size_trend"))
+
+
+def test_basket_size_median_from_the_histogram(spark):
+    # Made-up facts: four carts in one month (sizes 1, 2, 2, 5 once lines repeat
+    # and a null product drops out) and one cart of size 0 in the next month.
+    rows = [(1, 10, "2024-01-03"), (1, 10, "2024-01-03"),
+            (2, 10, "2024-01-05"), (2, 11, "2024-01-05"),
+            (3, 12, "2024-01-09"), (3, 13, "2024-01-09"), (3, None, "2024-01-09"),
+            (4, 1, "2024-01-10"), (4, 2, "2024-01-10"), (4, 3, "2024-01-10"),
+            (4, 4, "2024-01-10"), (4, 5, "2024-01-10"),
+            (5, None, "2024-02-01"), (None, 7, "2024-02-01"), (6, 8, None)]
+    fact = spark.createDataFrame(rows, "cart_id bigint, product_id bigint, order_date string") \
+                .withColumn("order_date", F.to_date("order_date"))
+    got = {r.order_month: tuple(r)[1:] for r in basket_ops.basket_size_trend(fact).collect()}
+    assert got == {"2024-01": (4, 2.5, 2.0, 5), "2024-02": (1, 0.0, 0.0, 0)}
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_pair_counts_match_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)

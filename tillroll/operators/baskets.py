@@ -12,7 +12,7 @@ confidence thresholds apply without any rounding inside the miner.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 _ITEMSET_SCHEMA = "items array<bigint>, n_carts bigint, support double"
 _PAIR_SCHEMA = "product_a bigint, product_b bigint, n_carts bigint"
@@ -128,3 +128,31 @@ def association_rules(fact: DataFrame, min_support: float = 0.001,
     if sets is None:
         return _empty(basket_df, _RULE_SCHEMA)
     return rules_from_sets(sets.cache(), n_baskets, min_confidence)
+
+
+def basket_size_trend(fact: DataFrame) -> DataFrame:
+    """Per order month: carts, and the mean, median and largest number of distinct products per cart.
+
+    A cart's basket in a month is the set of distinct products among its
+    lines of that month (a cart whose lines all lack a product has size 0).
+    The exact median comes from the month's size histogram, a table with one
+    row per month and basket size, so no month's carts are gathered in one
+    task: the two middle positions are found from cumulative counts and
+    their sizes averaged.
+    """
+    month = F.date_format("order_date", "yyyy-MM")
+    sizes = (fact.where(F.col("cart_id").isNotNull() & F.col("order_date").isNotNull())
+                 .groupBy("cart_id", month.alias("order_month"))
+                 .agg(F.count_distinct("product_id").alias("size")))
+    hist = sizes.groupBy("order_month", "size").agg(F.count(F.lit(1)).alias("n"))
+    running = F.sum("n").over(Window.partitionBy("order_month").orderBy("size")
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("n").over(Window.partitionBy("order_month"))
+    placed = hist.select("order_month", "size", "n", running.alias("_cum"), total.alias("_total"))
+    low = F.min(F.when(F.col("_cum") >= F.floor((F.col("_total") + 1) / 2), F.col("size")))
+    high = F.min(F.when(F.col("_cum") >= F.floor(F.col("_total") / 2) + 1, F.col("size")))
+    return placed.groupBy("order_month").agg(
+        F.first("_total").cast("bigint").alias("n_carts"),
+        (F.sum(F.col("size") * F.col("n")) / F.first("_total")).cast("double").alias("mean_products"),
+        ((low + high) / 2).cast("double").alias("median_products"),
+        F.max("size").cast("bigint").alias("max_products"))

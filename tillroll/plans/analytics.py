@@ -65,3 +65,7 @@ def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> Da
 
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.category_demand_forecast(_fact(spark, folder), _products(spark, folder))
+
+
+def basket_size_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.basket_size_trend(_fact(spark, folder))
