@@ -137,7 +137,8 @@ def daily_run(spark: SparkSession, folder: str, lake: str | None = None,
         write_parquet(prod.curate_clean_products(clean_rows()), paths["products_curated"])
 
     def star():
-        wh.load_star_schema(spark, folder, run_ts=run_ts, out=paths["star"])
+        wh.load_star_schema(spark, folder, run_ts=run_ts, out=paths["star"],
+                            lines=line_rows(), clean=clean_rows())
 
     def category_snapshot():
         fact = spark.read.parquet(os.path.join(paths["star"], "order_fact"))

@@ -34,8 +34,11 @@ def _distinct_path(source: str, target: str) -> None:
         raise ValueError(f"refusing to overwrite the table being read: {target}")
 
 
-def merged_product_dim(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS):
-    clean = enrich_products(read_table(spark, folder, "products"))
+def merged_product_dim(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
+                       clean: DataFrame | None = None):
+    """The product dimension with the clean snapshot merged in (cleaned here unless given)."""
+    if clean is None:
+        clean = enrich_products(read_table(spark, folder, "products"))
     return warehouse.upsert_products(read_table(spark, folder, "product_dim"), clean,
                                      parse_run_ts(run_ts))
 
@@ -213,16 +216,19 @@ def init_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
 
 
 def load_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
-                     run_ts: str = DEFAULT_RUN_TS, out: str | None = None) -> DataFrame:
+                     run_ts: str = DEFAULT_RUN_TS, out: str | None = None,
+                     lines: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Load today's products, users and lines together; every check passes before any write.
 
     Checks: unique non-null keys in the three new tables and no fact whose
     user or product is missing.  Any violation raises ``GateFailed`` and
     nothing is written.  Returns one row per table with its row counts.
+    ``lines`` and ``clean`` take already written order lines and clean
+    products (as the daily run has them), so they are not derived again.
     """
     run_ts = parse_run_ts(run_ts)
     out = out or run_dir(spark, lake, "warehouse/star")
-    products, product_rejects = merged_product_dim(spark, folder, run_ts)
+    products, product_rejects = merged_product_dim(spark, folder, run_ts, clean)
     users, user_rejects = merged_user_dim(spark, folder, run_ts)
     target = read_table(spark, folder, "order_fact")
     # Stage the new tables once, so the fact load, the checks and the final
@@ -230,7 +236,8 @@ def load_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
     stage = os.path.join(out, "_staging")
     products = write_parquet(products, os.path.join(stage, "product_dim"))
     users = write_parquet(users, os.path.join(stage, "user_dim"))
-    facts, fact_rejects = warehouse.append_facts(target, _lines(spark, folder), users, products, run_ts)
+    lines = _lines(spark, folder) if lines is None else lines
+    facts, fact_rejects = warehouse.append_facts(target, lines, users, products, run_ts)
     facts = write_parquet(facts, os.path.join(stage, "order_fact"))
     problems = (key_violations(products, "product_id", "product_dim")
                 .unionByName(key_violations(users, "user_id", "user_dim"))
