@@ -17,13 +17,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import map_blocks, spans
+from tillroll.llm.common import WordIds, map_blocks, spans
 
 # How byte-level BPE files split a text into words: contractions, then letters,
 # digits or other marks with one leading space, then white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-KNOWN_WORDS = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -72,12 +71,7 @@ class Codec:
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.split_special = (regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
                                             + ")") if self.special else None)
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop the words seen so far, so that a long task's memory stays bounded."""
-        self.numbers: dict[str, int] = {}
-        self.ids, self.starts, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
+        self.known = WordIds(self.encode_words)
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one flat array, and how many each word has.
@@ -128,28 +122,17 @@ class Codec:
         return [w for part in self.split_special.split(text)
                 for w in ([part] if part in self.special else WORDS.findall(part))]
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = self.merge([b"" if w in self.special else w.encode() for w in words])
+        named = [i for i, w in enumerate(words) if w in self.special]
+        if named:
+            ids = np.insert(ids, (np.cumsum(sizes) - sizes)[named], [self.special[words[i]] for i in named])
+            sizes[named] = 1
+        return ids, sizes
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one flat array, and how many each text has."""
-        if len(self.numbers) > KNOWN_WORDS:
-            self.forget()
-        words = [self.split(t) for t in texts]
-        fresh = [w for w in set().union(*words) if w not in self.numbers]
-        if fresh:
-            ids, sizes = self.merge([b"" if w in self.special else w.encode() for w in fresh])
-            named = [i for i, w in enumerate(fresh) if w in self.special]
-            if named:
-                ids = np.insert(ids, (np.cumsum(sizes) - sizes)[named], [self.special[fresh[i]] for i in named])
-                sizes[named] = 1
-            self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh))))
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-            self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        number = np.concatenate([np.zeros(0, np.int64), *(
-            np.fromiter(map(self.numbers.__getitem__, w), np.int64, len(w)) for w in words)])
-        sizes = self.sizes[number]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        ends = np.cumsum(counts)
-        return self.ids[spans(self.starts[number], sizes)], total[ends] - total[ends - counts]
+        return self.known([self.split(t) for t in texts])
 
     def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[str]:
         """The text of each run of ``sizes`` ids; broken UTF-8 becomes U+FFFD."""

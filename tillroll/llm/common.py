@@ -73,3 +73,36 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 def bucket(column, buckets: int):
     """crc32 of an id's decimal text, modulo ``buckets``; null ids fall in no bucket."""
     return F.crc32(column.cast("string").cast("binary")) % buckets
+
+
+class WordIds:
+    """Token ids of whole texts, put together from the ids of their words.
+
+    Each different word is encoded once while a worker remembers it; past
+    ``most`` words the memory is cleared, so that it stays bounded.
+    """
+
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 300_000):
+        self.encode, self.most = encode, most
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict = {}
+        self.ids, self.starts, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
+
+    def __call__(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one flat array, and how many each text has; a text is a list of words."""
+        if len(self.numbers) > self.most:
+            self.forget()
+        fresh = [w for w in set().union(*texts) if w not in self.numbers]
+        if fresh:
+            ids, sizes = self.encode(fresh)
+            self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh))))
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
+        counts = np.fromiter(map(len, texts), np.int64, len(texts))
+        number = np.concatenate([np.zeros(0, np.int64), *(
+            np.fromiter(map(self.numbers.__getitem__, t), np.int64, len(t)) for t in texts)])
+        sizes = self.sizes[number]
+        total, ends = np.concatenate([[0], np.cumsum(sizes)]), np.cumsum(counts)
+        return self.ids[spans(self.starts[number], sizes)], total[ends] - total[ends - counts]

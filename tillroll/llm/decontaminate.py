@@ -179,7 +179,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             # The same passage may be found in two overlapping bands.
             heads = np.flatnonzero(np.diff(text * (len(ids) + 1) + item, prepend=-1))
             several = [len(np.unique(p)) for p in np.split(passage, heads[1:])] if len(heads) else []
-            best = [known.letters[p].tobytes().rstrip(b"\0").decode("utf-8", "replace") for p in passage[heads]]
+            best = [known.letters[p].tobytes().rstrip(b"\0").decode("utf-8", "ignore") for p in passage[heads]]
             return pa.record_batch([block.column(0).take(pa.array(text[heads])),
                                     pa.array([ids[i] for i in item[heads]], pa.int64()), pa.array(cost[heads]),
                                     pa.array(several, pa.int64()), pa.array(best, pa.string())],

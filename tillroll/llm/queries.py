@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import bpe, decontaminate, line_dedup, quality, simhash
+from tillroll.llm import (bpe, decontaminate, html_text, line_dedup, quality, simhash, suffix_tree, token_files, toxicity,
+                          url_filter)
 from tillroll.sources.tables import read_table
 
 
@@ -40,3 +42,31 @@ def boilerplate_free(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near-copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be crawled into the corpus, by their url alone."""
+    return url_filter.judge(read_table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract(read_table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.score(docs, *toxicity.train(docs, read_table(spark, folder, "labels")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under models learned from the corpus itself."""
+    return suffix_tree.score(read_table(spark, folder, "documents"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as fixed-length token sequences and read every document back from the files."""
+    files = token_files.write(read_table(spark, folder, "documents"), f"token-files-{uuid.uuid4().hex[:12]}",
+                              tokenizer_path("word_bpe_49k.json"), end=2)
+    return token_files.read_documents(files)
