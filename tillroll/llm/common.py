@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,19 @@ def bucket(column, buckets: int):
     return F.crc32(column.cast("string").cast("binary")) % buckets
 
 
+class Numbers(dict):
+    """Numbers words as they are first looked up, and lists the new ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.fresh: list = []
+
+    def __missing__(self, word) -> int:
+        self.fresh.append(word)
+        number = self[word] = len(self)
+        return number
+
+
 class WordIds:
     """Token ids of whole texts, put together from the ids of their words.
 
@@ -82,27 +96,25 @@ class WordIds:
     ``most`` words the memory is cleared, so that it stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 300_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 1_200_000):
         self.encode, self.most = encode, most
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict = {}
-        self.ids, self.starts, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
+        self.numbers = Numbers()
+        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def __call__(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one flat array, and how many each text has; a text is a list of words."""
         if len(self.numbers) > self.most:
             self.forget()
-        fresh = [w for w in set().union(*texts) if w not in self.numbers]
-        if fresh:
-            ids, sizes = self.encode(fresh)
-            self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh))))
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-            self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        number = np.concatenate([np.zeros(0, np.int64), *(
-            np.fromiter(map(self.numbers.__getitem__, t), np.int64, len(t)) for t in texts)])
-        sizes = self.sizes[number]
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
+        if self.numbers.fresh:
+            ids, sizes = self.encode(self.numbers.fresh)
+            self.numbers.fresh = []
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes, self.ids = np.append(self.sizes, sizes.astype(np.int32)), np.append(self.ids, ids.astype(np.int32))
+        sizes = self.sizes[number].astype(np.int64)
         total, ends = np.concatenate([[0], np.cumsum(sizes)]), np.cumsum(counts)
         return self.ids[spans(self.starts[number], sizes)], total[ends] - total[ends - counts]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,13 @@ LENGTH = 2048
 BATCH = 256
 
 
+@lru_cache(maxsize=2)
 def word_encoder(source: str, end: int | None = None) -> WordIds:
     """Encoder over words between ASCII white space, for tokenizers that drop white space.
 
     Such a tokenizer never joins letters across white space, so that the ids of
-    a text are those of its words, one after another.
+    a text are those of its words, one after another.  One encoder serves all
+    tasks of a Python worker.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -49,6 +52,15 @@ def word_encoder(source: str, end: int | None = None) -> WordIds:
     return WordIds(encode)
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """Words between ASCII white space and the mark of the text's end.
+
+    A-Z are lower-cased, as the tokenizer does itself; but not where a text may
+    spell out a special token, which is matched before that.
+    """
+    return (text if b"<|" in text else text.lower()).split() + [b" "]
+
+
 def id_type(source: str) -> pa.DataType:
     """The narrowest unsigned type for the ids of a tokenizer."""
     from tokenizers import Tokenizer
@@ -91,7 +103,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end: int, folder: str | No
         with store.open_output_stream(f"{own}.ids") as ids_out, store.open_output_stream(f"{own}.index") as index_out, \
                 pa.ipc.new_file(ids_out, schema) as ids_file, pa.ipc.new_file(index_out, index_schema) as index_file:
             for block in sized_blocks(batches):
-                ids, sizes = encode([t.split() + [b" "] for t in raw_texts(block.column(1))])
+                ids, sizes = encode([words_of(t) for t in raw_texts(block.column(1))])
                 starts = written + np.cumsum(sizes) - sizes
                 index_file.write_batch(pa.record_batch([block.column(0), pa.array(starts), pa.array(sizes)], schema=index_schema))
                 written, sizes_seen = written + len(ids), sizes_seen + len(sizes)
