@@ -71,7 +71,7 @@ class Codec:
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.split_special = (regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
                                             + ")") if self.special else None)
-        self.known = WordIds(self.encode_words)
+        self.known = WordIds(self.encode_words, most=400_000)
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one flat array, and how many each word has.
