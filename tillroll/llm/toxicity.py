@@ -21,7 +21,7 @@ BUCKETS = 1 << 18
 GRAMS = (3, 4, 5, 6)
 SIZE = 16
 FOLDS, HELD_OUT = 5, 0
-SAMPLE_TOXIC, SAMPLE_CLEAN = 2_000, 5_000
+SAMPLE_TOXIC, SAMPLE_CLEAN = 1_000, 2_500
 KNOWN_WORDS = 400_000
 RARE = 0.05
 MARKS = string.punctuation.encode()
@@ -43,7 +43,7 @@ def gram_buckets(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         code = code[:-1] * np.uint64(257) + letters[n - 1:]
         if n >= GRAMS[0]:
             inside = place[:len(code)] + n <= ends[:len(code)]
-            found.append((((code[inside] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64))
+            found.append((((code[inside] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int32))
             owners.append(owner[:len(code)][inside])
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
@@ -56,6 +56,11 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
+def word_means(value: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Mean value of each word's n-grams; every word has at least one."""
+    return np.add.reduceat(value[grams], np.cumsum(sizes) - sizes) / sizes if len(sizes) else np.zeros(0)
+
+
 def text_odds(odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Log odds of each text: its words' odds added up; a text without words has next to none."""
     return np.log(np.maximum(_sums(np.exp(np.minimum(odds, 50)), counts), 1e-12))
@@ -76,13 +81,14 @@ def fit(texts: list[bytes], labels: np.ndarray, steps: int = 120, rate: float =
     token = np.fromiter((number.setdefault(w, len(number)) for t in split for w in t), np.int64, int(counts.sum()))
     if not len(number) or len(np.unique(labels)) < 2:
         return np.zeros(BUCKETS), -10.0
+    del split
     grams, grams_of = gram_buckets(list(number))
     vectors = rng.normal(0, 0.1, (BUCKETS, SIZE))
     weights = rng.normal(0, 0.3, SIZE)
     bias = float(np.log(labels.mean() / counts.mean()))
     seen_v, seen_b = np.zeros(BUCKETS), 0.0
     for _ in range(steps):
-        odds = (_sums((vectors @ weights)[grams], grams_of) / grams_of + bias)[token]
+        odds = (word_means(vectors @ weights, grams, grams_of) + bias)[token]
         whole = text_odds(odds, counts)
         error = (1 / (1 + np.exp(-np.clip(whole, -30, 30))) - labels) / len(labels)
         slope = np.repeat(error, counts) * np.exp(np.minimum(odds - np.repeat(whole, counts), 0))
@@ -131,7 +137,7 @@ class Scorer:
         fresh = [w for w in set().union(*split) if w not in self.known]
         if fresh:
             grams, sizes = gram_buckets(fresh)
-            self.known.update(zip(fresh, (_sums(self.value[grams], sizes) / sizes + self.bias).tolist()))
+            self.known.update(zip(fresh, (word_means(self.value, grams, sizes) + self.bias).tolist()))
         counts = np.fromiter(map(len, split), np.int64, len(split))
         odds = np.fromiter((self.known[w] for t in split for w in t), np.float64, int(counts.sum()))
         return text_odds(odds, counts)
