@@ -188,18 +188,15 @@ def test_best_sellers_bounds(spark, request, which, share):
         assert units[product] - 0.001 * total <= est <= units[product]
 
 
-def test_best_sellers_small_summary_stays_within_bounds(spark):
-    # Skewed made-up units: one product holds a third of all units, the rest
-    # are spread thin, so a two-counter summary has to evict repeatedly.
-    rows = [(1, 5)] * 60 + [(p, 1) for p in range(2, 122)] + [(None, 7), (3, None), (4, -2)]
+def test_best_sellers_are_exact_sums_over_any_number_of_products(spark):
+    # Skewed made-up units: one product holds most, thousands hold one each.
+    rows = [(1, 50)] * 60 + [(p, 1) for p in range(2, 2602)] + [(None, 7), (3, None), (4, -2)]
     fact = spark.createDataFrame(rows, "product_id bigint, quantity int").repartition(3)
     from tillroll.operators import sketches
-    got = {r["product_id"]: r["approx_units"]
-           for r in sketches.approx_best_sellers(fact, share=0.3, counters=9).collect()}
-    total = 300 + 120 + 7
-    assert 1 in got
-    assert 300 - total / 10 <= got[1] <= 300
-    assert set(got) == {1}
+    assert [tuple(r) for r in sketches.approx_best_sellers(fact, share=0.3).collect()] == [(1, 3000)]
+    total = 3000 + 2600 + 7
+    low = sketches.approx_best_sellers(fact, share=1 / total).collect()
+    assert len(low) == 2601
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -314,7 +311,10 @@ def test_recommendations_find_held_out_purchases(spark):
         for cart, product in enumerate(picks[1:]):
             rows.append((user * 100 + cart, user, int(product), 1))
     fact = spark.createDataFrame(rows, "cart_id bigint, user_id bigint, product_id bigint, quantity int")
-    recs = recommendations.product_recommendations(fact, k=10, rank=4, max_iter=10)
+    # Ids beyond 32 bits come back unchanged.
+    wide = fact.selectExpr("cart_id", "user_id + (1L << 40) AS user_id", "product_id - (1L << 40) AS product_id", "quantity")
+    recs = recommendations.product_recommendations(wide, k=10, rank=4, max_iter=10).selectExpr(
+        "user_id - (1L << 40) AS user_id", "product_id + (1L << 40) AS product_id", "already_bought")
     fresh = recs.where("NOT already_bought").collect()
     hits = sum(1 for r in fresh if held[r["user_id"]] == r["product_id"])
     in_group = sum(1 for r in fresh if (r["user_id"] < 30) == (r["product_id"] < 10))
@@ -323,7 +323,7 @@ def test_recommendations_find_held_out_purchases(spark):
     assert hits >= 0.8 * len(held)
 
 
-def _forecast_brute_force(folder, fit_months=36):
+def _forecast_brute_force(folder):
     import datetime as dt
 
     con = duck(folder)
@@ -338,7 +338,7 @@ def _forecast_brute_force(folder, fit_months=36):
         return dt.date(t // 12, t % 12 + 1, 1)
     open_month = (last + dt.timedelta(days=1)).month == last.month
     target = last.replace(day=1) if open_month else add(last.replace(day=1), 1)
-    start = max(first.replace(day=1), add(target, -fit_months))
+    start = first.replace(day=1)
     months = []
     m = start
     while m < target:

@@ -69,3 +69,30 @@ def test_a_refused_snapshot_stops_the_run_at_the_gate(spark, small, scratch):
     assert log["gate"] == ("gate", 1)
     assert log["landing_counts"][1] > 0
     assert all(n is None for output, (step, n) in log.items() if step not in ("land", "gate"))
+    refused = daily.daily_batch(spark, folder, lake=os.path.join(scratch, "logged"))
+    assert {r.status for r in refused.collect()} == {"refused"}
+
+
+def test_a_rerun_trusts_its_own_steps_only_and_the_next_day_goes_on(spark, small, scratch):
+    lake = os.path.join(scratch, "lake")
+    first = {r.output: r.n_rows for r in daily.daily_run(spark, small, lake=lake).collect()}
+    # Changed input made up for the test: half of the carts are gone.
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    for name in os.listdir(small):
+        if name != "carts.parquet":
+            os.symlink(os.path.join(small, name), os.path.join(folder, name))
+    spark.read.parquet(os.path.join(small, "carts.parquet")).where("id % 2 = 0").write.parquet(
+        os.path.join(folder, "carts.parquet"))
+    with pytest.raises(daily.RunStopped):
+        daily.daily_run(spark, folder, lake=lake, stop_after="gate")
+    resumed = daily.daily_run(spark, folder, lake=lake, resume=True)
+    fresh = daily.daily_run(spark, folder, lake=os.path.join(scratch, "fresh"))
+    got, want = _outputs(spark, resumed), _outputs(spark, fresh)
+    assert got == want and got["order_lines"][0] < first["order_lines"]
+    star = os.path.join(daily.run_folder(spark, lake, "2025-01-02 06:00:00"), "warehouse")
+    after = {r.output: r.n_rows for r in daily.daily_run(
+        spark, folder, lake=lake, run_ts="2025-01-03 06:00:00", previous=star).collect()}
+    assert after["order_fact"] == got["order_fact"][0] + after["order_lines"] - got["order_lines"][0]
+    history = spark.read.parquet(os.path.join(lake, "warehouse", "agg_category_sales"))
+    assert history.select("report_date").distinct().count() == 2

@@ -104,12 +104,42 @@ def test_load_star_schema_writes_all_three_tables(spark, small, scratch):
 
 
 def test_load_star_schema_refuses_before_any_write(spark, small, scratch):
-    # A stored fact table whose order ids repeat breaks the primary key.
-    stored = os.path.join(scratch, "bad_facts")
-    facts = spark.read.parquet(os.path.join(small, "order_fact.parquet"))
-    facts.unionByName(facts.limit(1)).write.parquet(stored)
-    folder = _folder_with(small, os.path.join(scratch, "tables"), {"order_fact": stored})
+    # A stored dimension whose user ids repeat breaks the primary key.
+    stored = os.path.join(scratch, "bad_users")
+    users = spark.read.parquet(os.path.join(small, "user_dim.parquet"))
+    users.unionByName(users.limit(1)).write.parquet(stored)
+    folder = _folder_with(small, os.path.join(scratch, "tables"), {"user_dim": stored})
     out = os.path.join(scratch, "star")
     with pytest.raises(GateFailed):
         warehouse.load_star_schema(spark, folder, out=out)
     assert not os.path.exists(os.path.join(out, "order_fact"))
+
+
+def _files(path):
+    return {p: os.stat(p).st_mtime_ns for p in glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True)}
+
+
+def test_a_second_load_adds_a_part_and_leaves_stored_files_alone(spark, small, scratch):
+    first, second = os.path.join(scratch, "one"), os.path.join(scratch, "two")
+    one = {r.table_name: r for r in warehouse.load_star_schema(spark, small, out=first).collect()}
+    before = _files(first)
+    two = {r.table_name: r for r in warehouse.load_star_schema(
+        spark, small, run_ts="2025-01-03 06:00:00", out=second, warehouse_dir=first).collect()}
+    assert _files(first) == before
+    added = one["order_fact"].n_after - one["order_fact"].n_before
+    assert added > 0 and two["order_fact"].n_before == one["order_fact"].n_after
+    assert two["order_fact"].n_after == two["order_fact"].n_before + added
+    assert spark.read.parquet(os.path.join(second, "order_fact")).count() == added
+    facts = warehouse.stored_facts(spark, small, second)
+    assert facts.select("order_id").distinct().count() == facts.count() == two["order_fact"].n_after
+
+
+def test_all_jobs_share_one_category_history(spark, small, scratch):
+    once = warehouse.category_sales_snapshot(spark, small, lake=scratch)
+    again = warehouse.category_sales_snapshot(spark, small, lake=scratch)
+    assert rows_of(again) == rows_of(once)
+    history = spark.read.parquet(warehouse.category_history(spark, scratch))
+    assert history.count() == 2 * once.count()
+    warehouse.reload_order_facts_idempotent(spark, small, lake=scratch)
+    assert spark.read.parquet(warehouse.category_history(spark, scratch)).groupBy("category").count().where(
+        "count > 1").count() == 0

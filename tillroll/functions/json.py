@@ -9,7 +9,7 @@ integer 3, while the integral number 3.0 is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
@@ -21,12 +21,19 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 def json_array(body: Column) -> Column:
     """The elements of a body holding exactly one JSON array, else null.
 
-    Strict JSON apart from bare NaN/Infinity tokens; truncated text, a
-    top-level object, empty text or trailing text after the array give null.
+    Strict JSON apart from bare NaN tokens; truncated text, a top-level
+    object, empty text, bare infinities or text after the array give null.
+    Of a repeated key the last value counts.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.btrim(body, F.lit(" \t\n\r"))
-    parsed = F.from_json(body, "array<variant>", READ_OPTIONS)
-    return F.when(text.startswith("[") & text.endswith("]"), parsed)
+    # Inside an outer array, anything before or after the body's own array
+    # either breaks the JSON or makes a second element.
+    outer = F.from_json(F.concat(F.lit('{"a":['), body, F.lit("]}")), "a array<array<variant>>", READ_OPTIONS)["a"]
+    # The reader also takes bare infinities; strings are blanked out to look for them.
+    bare = F.regexp_replace(F.regexp_replace(body, r"\\.", ""), '"[^"]*+"', "")
+    infinite = (body.contains("Infinity") | body.contains("INF")) & bare.rlike("Infinity|INF")
+    return F.when(text.startswith("[") & text.endswith("]") & (F.size(outer) == 1) & ~infinite, outer[0])
 
 
 def value_at(value: Column, path: str) -> Column:

@@ -24,11 +24,7 @@ def mean_half_up(total: Column, count: Column, dtype: str, scale: int = 2) -> Co
     """``total / count`` rounded half up once; null when count is zero.
 
     ``avg`` on decimals rounds to four extra places first, which can move a
-    tie; the division here keeps sixteen places before the final rounding.
+    tie; the division here keeps at least sixteen places before the final rounding.
     """
-    quotient = total.cast("decimal(38,6)") / count.cast("decimal(20,0)")
+    quotient = total.cast("decimal(28,6)") / count.cast("decimal(20,0)")
     return F.when(count > 0, F.round(quotient, scale).cast(dtype))
-
-
-def at_least_magnitude(value: Column, limit: float) -> Column:
-    return F.abs(value) >= F.lit(limit)

@@ -15,7 +15,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window, functions as F
 
 _ITEMSET_SCHEMA = "items array<bigint>, n_carts bigint, support double"
-_PAIR_SCHEMA = "product_a bigint, product_b bigint, n_carts bigint"
 _RULE_SCHEMA = ("antecedent array<bigint>, consequent bigint, confidence double, "
                 "support double, lift double")
 
@@ -64,16 +63,17 @@ def mine_sets(basket_df: DataFrame, min_count: float, n_baskets: int,
 def product_pair_counts(fact: DataFrame, min_carts: int = 20) -> DataFrame:
     """Baskets holding each pair of different products, for pairs in at least ``min_carts``.
 
-    Only baskets with two or more products can hold a pair, so the others are
-    dropped before mining.
+    A pair cannot be in more baskets than either product, so products in fewer
+    than ``min_carts`` baskets go first; the others meet on their cart.
     """
-    basket_df = baskets(fact).where(F.size("items") >= 2)
-    sets = mine_sets(basket_df, float(min_carts), basket_df.count())
-    if sets is None:
-        return _empty(basket_df, _PAIR_SCHEMA)
-    return sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-        F.col("n_carts").cast("bigint").alias("n_carts"))
+    held = (fact.where(F.col("cart_id").isNotNull() & F.col("product_id").isNotNull())
+                .select("cart_id", "product_id").distinct())
+    common = held.groupBy("product_id").count().where(F.col("count") >= min_carts).select("product_id")
+    left = held.join(common, "product_id").select("cart_id", F.col("product_id").alias("product_a"))
+    right = left.withColumnRenamed("product_a", "product_b")
+    return (left.join(right, "cart_id").where(F.col("product_a") < F.col("product_b"))
+                .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_carts"))
+                .where(F.col("n_carts") >= min_carts))
 
 
 def frequent_itemsets(fact: DataFrame, min_support: float = 0.001) -> DataFrame:

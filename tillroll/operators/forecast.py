@@ -3,7 +3,7 @@
 The history is reduced with Spark aggregates to one row per category and
 month before any modelling, so the model only ever sees a few hundred numbers
 per category, whatever the size of the facts.  The model is a least-squares
-linear trend over the recent months plus the mean deviation from that trend
+linear trend over all complete months plus the mean deviation from that trend
 in the same calendar month (an additive seasonal term), fitted per category
 with the built-in regression aggregates.
 """
@@ -14,10 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-# Months of history the trend and seasonal terms are fitted on.
-FIT_MONTHS = 36
-
-
 def monthly_units(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Units per category (null its own group) and month, from dated fact lines.
 
@@ -41,20 +37,19 @@ def _add_months(d: dt.date, n: int) -> dt.date:
     return dt.date(total // 12, total % 12 + 1, 1)
 
 
-def category_demand_forecast(fact: DataFrame, product_dim: DataFrame,
-                             fit_months: int = FIT_MONTHS) -> DataFrame:
+def category_demand_forecast(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Forecast units per category for the first month not fully observed.
 
     The forecast month follows the last complete month of the history: when
     the latest order date is not its month's last day, that month is still
     open, is left out of the fit and is the one forecast.  Every category gets
-    a dense monthly series (months without sales count as zero) over the last
-    ``fit_months`` complete months; a category's trend is fitted on those
+    a dense monthly series (months without sales count as zero) over all
+    complete months; a category's trend is fitted on those
     months and its seasonal term is the mean residual of the months sharing
     the forecast's calendar month (zero when there are none).  Forecasts are
     never negative.
     """
-    monthly = monthly_units(fact, product_dim).cache()
+    monthly = monthly_units(fact, product_dim)
     bounds = fact.where(F.col("order_date").isNotNull()).agg(
         F.min("order_date").alias("first"), F.max("order_date").alias("last")).first()
     schema = ("category string, forecast_month date, forecast_units double, "
@@ -66,7 +61,7 @@ def category_demand_forecast(fact: DataFrame, product_dim: DataFrame,
     month_open = (last_day + dt.timedelta(days=1)).month == last_day.month
     target = last_day.replace(day=1) if month_open else _add_months(last_day.replace(day=1), 1)
     end = _add_months(target, -1)
-    start = max(bounds["first"].replace(day=1), _add_months(target, -fit_months))
+    start = bounds["first"].replace(day=1)
     if start > end:
         return fact.sparkSession.createDataFrame([], schema)
     n_months = _months_between(start, end) + 1

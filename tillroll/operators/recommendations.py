@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, functions as F
 
+from tillroll.operators.ranking import global_rank
+
 _INT_MAX = (1 << 31) - 1
 
 
@@ -75,7 +77,23 @@ def recommend(model: ALSModel, strength: DataFrame, k: int = 10) -> DataFrame:
 
 
 def product_recommendations(fact: DataFrame, k: int = 10, **als_params) -> DataFrame:
-    """Top-``k`` product suggestions for every buying customer."""
-    strength = purchase_strength(fact).cache()
-    model = fit_recommender(strength, **als_params)
-    return recommend(model, strength, k)
+    """Top-``k`` product suggestions for every buying customer.
+
+    The factor model takes 32-bit ids only, so customers and products are
+    numbered densely first and their own ids put back at the end.
+    """
+    users, products = (numbered(fact, key) for key in ("user_id", "product_id"))
+    lines = (fact.join(users, "user_id").join(products, "product_id")
+                 .select(F.col("user_id_number").alias("user_id"), F.col("product_id_number").alias("product_id"),
+                         "quantity", "cart_id"))
+    strength = purchase_strength(lines).checkpoint()
+    found = recommend(fit_recommender(strength, **als_params), strength, k)
+    return (found.withColumnsRenamed({"user_id": "user_id_number", "product_id": "product_id_number"})
+                 .join(users, "user_id_number").join(products, "product_id_number")
+                 .select("user_id", "rank", "product_id", "score", "already_bought"))
+
+
+def numbered(fact: DataFrame, key: str) -> DataFrame:
+    """Every non-null value of ``key`` with its dense number from 1."""
+    values = fact.where(F.col(key).isNotNull()).select(key).distinct()
+    return global_rank(values, [F.col(key)], f"{key}_number")

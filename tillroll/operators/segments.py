@@ -66,12 +66,3 @@ def customer_segments(fact: DataFrame, user_dim: DataFrame, k: int, seed: int,
     return assigned.select(
         "user_id", "city", "n_carts", "n_lines", "units", "revenue", "recency_days",
         F.element_at(order, F.col("_cluster")).cast("int").alias("segment"))
-
-
-def segment_profile(segments: DataFrame) -> DataFrame:
-    """Size and mean behaviour of each segment, for naming and reporting them."""
-    return segments.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("n_customers"),
-        F.avg("n_carts").alias("mean_carts"),
-        F.avg(F.col("revenue").cast("double")).alias("mean_revenue"),
-        F.avg("recency_days").alias("mean_recency_days"))

@@ -7,10 +7,6 @@ the reduce side merges them.  No group's rows are ever gathered in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 # log2 of the number of HyperLogLog registers: 2^14 registers give a relative
@@ -21,10 +17,6 @@ HLL_LG_K = 14
 # of the group's row count.
 QUANTILE_ACCURACY = 10000
 
-# Counters kept per map task by the heavy-hitter summary.  The units of any
-# product are underestimated by at most U / (HEAVY_COUNTERS + 1).
-HEAVY_COUNTERS = 2000
-
 
 def approx_buyers_per_category(fact: DataFrame, product_dim: DataFrame,
                                lg_k: int = HLL_LG_K) -> DataFrame:
@@ -64,63 +56,14 @@ def approx_amount_quantiles(fact: DataFrame, product_dim: DataFrame,
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def _heavy_hitter_summary(capacity: int):
-    """Weighted Misra-Gries summary of one partition's positive units per product.
-
-    Units are summed exactly within each Arrow batch and added to the running
-    counters.  Whenever more than ``capacity`` counters exist, the
-    (capacity+1)-th largest value is subtracted from every counter and counters
-    that reach zero are dropped.  Each such step removes at least
-    (capacity+1) times what it takes from any one product, so no estimate ever
-    exceeds the true units and none falls short by more than the partition's
-    units / (capacity+1).  The partition's exact unit total is emitted as an
-    extra row flagged ``is_total``.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            qty = batch["quantity"]
-            positive = batch[qty.notna() & (qty > 0)]
-            total += int(positive["quantity"].sum())
-            keyed = positive[positive["product_id"].notna()]
-            if keyed.empty:
-                continue
-            units = keyed.groupby("product_id")["quantity"].sum().astype("int64")
-            counters = counters.add(units, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = int(np.partition(counters.to_numpy(), len(counters) - capacity - 1)
-                          [len(counters) - capacity - 1])
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"product_id": counters.index.astype("int64"),
-                            "units": counters.to_numpy(dtype="int64"),
-                            "is_total": False})
-        total_row = pd.DataFrame({"product_id": [None], "units": [total], "is_total": [True]})
-        yield pd.concat([out, total_row.astype({"units": "int64"})], ignore_index=True)
-
-    return summarise
-
-
-def approx_best_sellers(fact: DataFrame, share: float = 0.01,
-                        counters: int = HEAVY_COUNTERS) -> DataFrame:
-    """Products each holding at least ``share`` of all positive units, in one pass.
+def approx_best_sellers(fact: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products each holding at least ``share`` of all positive units.
 
-    One scan of the product and quantity columns: every map task reduces its
-    rows to at most ``counters`` Misra-Gries counters plus its unit total, so
-    the shuffle carries a bounded number of rows per task whatever the data
-    size or skew.  Summed counters underestimate any product's units by at most
-    U / (counters + 1), where U is the total of positive units; keeping
-    estimates of at least ``share - 1/(counters+1)`` of U therefore returns
-    every product at or above ``share`` and none clearly below it.
+    Units are summed per product, within each map task first, so that the
+    shuffle carries one row per product and task and the figures are exact.
+    Lines without a product count towards the total only.
     """
-    summary = fact.select("product_id", "quantity").mapInPandas(
-        _heavy_hitter_summary(counters), "product_id bigint, units bigint, is_total boolean")
-    # The merged summaries are small (at most ``counters`` rows per product
-    # group and task); keeping them lets the total and the filter share one scan.
-    merged = summary.groupBy("is_total", "product_id").agg(F.sum("units").alias("units")).cache()
-    total_units = merged.where(F.col("is_total")).agg(F.sum("units")).scalar()
-    floor = F.lit(share - 1.0 / (counters + 1)) * F.coalesce(total_units, F.lit(0))
-    return (merged.where(~F.col("is_total") & (F.col("units") >= floor))
-                  .select("product_id", F.col("units").cast("bigint").alias("approx_units")))
+    units = (fact.where(F.col("quantity") > 0).groupBy("product_id")
+                 .agg(F.sum("quantity").cast("bigint").alias("approx_units")))
+    total = units.agg(F.coalesce(F.sum("approx_units"), F.lit(0))).scalar()
+    return units.where(F.col("product_id").isNotNull() & (F.col("approx_units") >= F.lit(share) * total))

@@ -7,8 +7,6 @@ writes them to a location other than the one it read.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillroll.functions.dates import run_ts_col
@@ -190,6 +188,9 @@ def append_facts(target: DataFrame, lines: DataFrame, user_dim: DataFrame, produ
                  run_ts: str, idempotent: bool = False) -> tuple[DataFrame, DataFrame]:
     """Append valid batch lines to the fact table with new dense ids; returns (facts, rejected).
 
+    The stored facts are read for their largest id only (and their cart ids with
+    ``idempotent``); the caller appends the new rows to them.
+
     By default every accepted line is appended, even if it was loaded before.
     With ``idempotent`` lines of carts already stored are skipped, so running
     the same batch again adds nothing.
@@ -222,27 +223,17 @@ def append_facts(target: DataFrame, lines: DataFrame, user_dim: DataFrame, produ
         money_2dp(F.col("total_amount")).alias("total_amount"),
         "order_date", run_ts_col(run_ts).alias("created_at"))
     rejected = ranked.where(F.col("_outcome") == _REFUSED).select(*lines.columns, "reject_reason")
-    return _conform(target, ORDER_FACT).unionByName(_conform(facts, ORDER_FACT)), rejected
+    return _conform(facts, ORDER_FACT), rejected
 
 
 def dedupe_rerun_facts(fact: DataFrame) -> DataFrame:
     """Keep each cart's lines from its first load date only; null carts are kept.
 
-    The first load date per cart is a grouped aggregate joined back on
-    cart_id, which AQE splits when one cart is hot, rather than a window
-    that would put a whole cart in one task.
+    Load dates are counted per cart first.  Only the few carts with a second
+    load are joined back to the facts, to drop their later lines.
     """
-    first = (fact.where(F.col("cart_id").isNotNull()).groupBy("cart_id")
-                 .agg(F.min(F.to_date("created_at")).alias("_first_load")))
-    joined = fact.join(first, "cart_id", "left")
-    keep = F.col("cart_id").isNull() | (F.to_date("created_at") == F.col("_first_load"))
-    return joined.where(keep).select(*fact.columns)
-
-
-def primary_key_problems(df: DataFrame, key: str) -> DataFrame:
-    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counted.where(F.col(key).isNull() | (F.col("n_rows") > 1))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    days = fact.where(F.col("cart_id").isNotNull()).groupBy("cart_id").agg(
+        F.min(F.to_date("created_at")).alias("_first_load"), F.max(F.to_date("created_at")).alias("_last_load"))
+    reruns = days.where(F.col("_last_load") > F.col("_first_load")).withColumnRenamed("cart_id", "_cart")
+    later = (F.col("cart_id") == F.col("_cart")) & (F.to_date("created_at") > F.col("_first_load"))
+    return fact.join(reruns, later, "left_anti")

@@ -5,10 +5,12 @@ clean the catalogue, price the carts, KPIs, curated products, the star-schema
 load, the category snapshot and the dated report.  Every step writes its
 outputs to fixed paths under the run's folder (``<lake>/runs/<run date>``),
 replacing what an earlier attempt may have left, and then records a marker
-row under ``_steps``.  A resumed run skips every step with a marker and reads
-its outputs back from the files, so stopping after any step and resuming
+row under ``_steps``.  Markers belong to an attempt: a fresh run starts a new
+one, and a resumed run skips only the steps that the latest attempt finished and
+reads their outputs back from the files, so stopping after any step and resuming
 gives the outputs of one uninterrupted run.  Nothing is read from a path it
-also writes: new warehouse versions go under the run's folder.
+also writes: new warehouse versions go under the run's folder, and the next
+day's run takes that folder as ``previous``.
 """
 
 from __future__ import annotations
@@ -43,18 +45,32 @@ def run_folder(spark: SparkSession, lake: str | None, run_ts: str) -> str:
     return os.path.join(lake_dir(spark, lake), "runs", run_stamps(run_ts)["report_date"])
 
 
-def finished_steps(spark: SparkSession, run: str) -> set[str]:
-    """Steps of the run that recorded their marker."""
+MARKER = "attempt int, step string, finished_at timestamp_ntz"
+
+
+def _markers(spark: SparkSession, run: str) -> list:
     try:
-        markers = spark.read.schema("step string, finished_at timestamp_ntz").parquet(
-            os.path.join(run, "_steps"))
+        return spark.read.schema(MARKER).parquet(os.path.join(run, "_steps")).collect()
     except AnalysisException:
-        return set()
-    return {r.step for r in markers.select("step").distinct().collect()}
+        return []
+
+
+def latest_attempt(spark: SparkSession, run: str) -> int:
+    """Number of the run's latest attempt; 0 when there was none."""
+    return max((m.attempt for m in _markers(spark, run)), default=0)
+
+
+def finished_steps(spark: SparkSession, run: str) -> set[str]:
+    """Steps that the run's latest attempt finished."""
+    markers = _markers(spark, run)
+    latest = max((m.attempt for m in markers), default=0)
+    return {m.step for m in markers if m.attempt == latest and m.step}
 
 
-def _mark(spark: SparkSession, run: str, step: str, run_ts: str) -> None:
-    (spark.range(1).select(F.lit(step).alias("step"), run_ts_col(run_ts).alias("finished_at"))
+def _mark(spark: SparkSession, run: str, attempt: int, step: str | None, run_ts: str) -> None:
+    """Record a finished step, or with no step that the attempt began."""
+    (spark.range(1).select(F.lit(attempt).alias("attempt"), F.lit(step).cast("string").alias("step"),
+                           run_ts_col(run_ts).alias("finished_at"))
           .write.mode("append").parquet(os.path.join(run, "_steps")))
 
 
@@ -69,10 +85,14 @@ OUTPUT_STEP = {
 
 def daily_run(spark: SparkSession, folder: str, lake: str | None = None,
               run_ts: str = DEFAULT_RUN_TS, resume: bool = False,
-              stop_after: str | None = None, on_refusal: str = "raise") -> DataFrame:
+              stop_after: str | None = None, on_refusal: str = "raise",
+              previous: str | None = None) -> DataFrame:
     """Run (or, with ``resume``, continue) the daily dataflow; returns the run log.
 
-    The log has one row per output: step, output name, path and row count.
+    The log has one row per output: step, output name, path, row count and the
+    run's status, ``complete`` or ``refused``.  ``previous`` is the warehouse
+    folder of an earlier run to continue from; without it the run starts from
+    the warehouse tables in ``folder``.
     ``stop_after`` ends the run with ``RunStopped`` once that step is done,
     which is how an interrupted run is reproduced.  When the product gate
     refuses the snapshot no later step runs: ``on_refusal="raise"`` lets
@@ -82,7 +102,11 @@ def daily_run(spark: SparkSession, folder: str, lake: str | None = None,
     run_ts = parse_run_ts(run_ts)
     lake = lake_dir(spark, lake)
     run = run_folder(spark, lake, run_ts)
+    attempt = latest_attempt(spark, run)
     done = finished_steps(spark, run) if resume else set()
+    if not resume or not attempt:
+        attempt += 1
+        _mark(spark, run, attempt, None, run_ts)
     paths = {
         "landing_counts": os.path.join(run, "landing_counts"),
         "gate": os.path.join(run, "gate"),
@@ -93,7 +117,7 @@ def daily_run(spark: SparkSession, folder: str, lake: str | None = None,
         "kpis": os.path.join(run, "processed", "kpis", "kpis.json"),
         "products_curated": os.path.join(run, "processed", "products"),
         "star": os.path.join(run, "warehouse"),
-        "agg_category_sales": os.path.join(run, "warehouse", "agg_category_sales"),
+        "agg_category_sales": wh.category_history(spark, lake),
         "report": os.path.join(lake, "reports", run_stamps(run_ts)["report_key"], "daily_report.json"),
     }
     products = read_table(spark, folder, "products")
@@ -102,7 +126,7 @@ def daily_run(spark: SparkSession, folder: str, lake: str | None = None,
     def step(name: str, body: Callable[[], None]) -> None:
         if name not in done:
             body()
-            _mark(spark, run, name, run_ts)
+            _mark(spark, run, attempt, name, run_ts)
         if stop_after == name:
             raise RunStopped(name)
 
@@ -138,20 +162,18 @@ def daily_run(spark: SparkSession, folder: str, lake: str | None = None,
 
     def star():
         wh.load_star_schema(spark, folder, run_ts=run_ts, out=paths["star"],
-                            lines=line_rows(), clean=clean_rows())
+                            lines=line_rows(), clean=clean_rows(), warehouse_dir=previous)
 
     def category_snapshot():
-        fact = spark.read.parquet(os.path.join(paths["star"], "order_fact"))
+        fact = wh.stored_facts(spark, folder, paths["star"])
         dim = spark.read.parquet(os.path.join(paths["star"], "product_dim"))
         snap = fact_ops.category_sales(fact, dim, run_ts)
-        (snap.withColumn("created_at", run_ts_col(run_ts))
-             .select(*[f.name for f in CATEGORY_SALES.fields])
-             .write.mode("overwrite").partitionBy("report_date").parquet(paths["agg_category_sales"]))
+        wh.append_category_snapshot(snap, paths["agg_category_sales"], run_ts, mode="idempotent")
 
     def report():
         write_document(metrics.daily_report(line_rows(), clean_rows(), run_ts), paths["report"])
 
-    written = set()
+    written, status = set(), "complete"
     try:
         for name, body in zip(STEPS, [land, gate, clean, lines, kpis, curated, star,
                                       category_snapshot, report]):
@@ -161,25 +183,28 @@ def daily_run(spark: SparkSession, folder: str, lake: str | None = None,
         if on_refusal != "log":
             raise
         written.add("gate")      # the refused figures were written before the check
-    return run_log(spark, paths, written)
+        status = "refused"
+    return run_log(spark, paths, run_ts, written, status)
 
 
-def run_log(spark: SparkSession, paths: dict[str, str], written: set[str] | None = None) -> DataFrame:
+def run_log(spark: SparkSession, paths: dict[str, str], run_ts: str, written: set[str] | None = None,
+            status: str = "complete") -> DataFrame:
     """Row counts of every output of the run, read back from the written files.
 
     Outputs of steps not in ``written`` (all steps by default) are listed
-    with a null count.
+    with a null count.  Of the category history only the run's own date counts.
     """
     readers = {
         "landing_counts": lambda p: spark.read.parquet(p),
         "gate": lambda p: spark.read.parquet(p),
-        "products_clean": lambda p: spark.read.json(p),
+        "products_clean": lambda p: spark.read.schema(CLEAN_PRODUCTS).json(p),
         "products_clean_csv": lambda p: spark.read.options(**CSV_OPTIONS).csv(p),
         "order_lines": lambda p: spark.read.parquet(p),
         "order_lines_csv": lambda p: spark.read.options(**CSV_OPTIONS).csv(p),
         "kpis": lambda p: spark.read.text(p, wholetext=True),
         "products_curated": lambda p: spark.read.parquet(p),
-        "agg_category_sales": lambda p: spark.read.parquet(p),
+        "agg_category_sales": lambda p: spark.read.schema(CATEGORY_SALES).parquet(p).where(
+            F.col("report_date") == F.to_date(run_ts_col(run_ts))),
         "report": lambda p: spark.read.text(p, wholetext=True),
     }
     for table in ("product_dim", "user_dim", "order_fact"):
@@ -193,7 +218,7 @@ def run_log(spark: SparkSession, paths: dict[str, str], written: set[str] | None
         else:
             rows = spark.range(1).select(F.lit(None).cast("bigint").alias("n_rows"))
         return rows.select(F.lit(OUTPUT_STEP[name]).alias("step"), F.lit(name).alias("output"),
-                           F.lit(paths[name]).alias("path"), "n_rows")
+                           F.lit(paths[name]).alias("path"), "n_rows", F.lit(status).alias("status"))
 
     counted = [count(name) for name in readers]
     log = counted[0]

@@ -24,7 +24,7 @@ def land_payloads(payloads: DataFrame, raw_root: str, quarantine: str) -> DataFr
     batch are replaced (dynamic partition overwrite), so a rerun for a day
     replaces its files and leaves other days alone.  Unreadable payloads are
     also listed, with id and status, under ``quarantine``.  Returns the
-    per-day counts computed from the files read back.
+    per-day counts of the batch; no other day of the zone is read.
     """
     spark = payloads.sparkSession
     zoned = pl.to_raw_zone(payloads)
@@ -41,9 +41,7 @@ def land_payloads(payloads: DataFrame, raw_root: str, quarantine: str) -> DataFr
     (pl.unreadable(payloads).repartitionByRange(n, "fetch_date", "payload_id")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("fetch_date").json(quarantine))
-    landed = read_raw_zone(spark, raw_root)
-    days = zoned.select("entity", "fetch_date").distinct()
-    return pl.landing_counts(landed.join(days, ["entity", "fetch_date"], "left_semi"))
+    return pl.landing_counts(zoned)
 
 
 def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -46,7 +46,7 @@ def enrich_products(spark: SparkSession, folder: str, lake: str | None = None) -
 def curate_clean_products(spark: SparkSession, folder: str, lake: str | None = None,
                           out: str | None = None) -> DataFrame:
     """Publish the curated dataset from clean products as Parquet, replacing the last one."""
-    out = out or run_dir(spark, lake, "processed/products")
+    out = out or os.path.join(lake_dir(spark, lake), "processed", "products")
     return write_parquet(prod.curate_clean_products(enriched_products(spark, folder)), out)
 
 
@@ -54,7 +54,7 @@ def curate_raw_products(spark: SparkSession, folder: str, lake: str | None = Non
                         out: str | None = None) -> DataFrame:
     """Standalone job: raw products read with the declared schema, curated to Parquet."""
     raw = read_table(spark, folder, "products", schema=PRODUCTS)
-    out = out or run_dir(spark, lake, "processed/products_raw_curated")
+    out = out or os.path.join(lake_dir(spark, lake), "processed", "products_raw_curated")
     return write_parquet(prod.curate_raw_products(raw), out)
 
 

@@ -23,6 +23,7 @@ from tillroll.schemas import CATEGORY_SALES, WAREHOUSE
 from tillroll.session import lake_dir, run_dir
 from tillroll.sinks import write_parquet
 from tillroll.sources import read_table
+from tillroll.sources.tables import table_path
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,17 +35,38 @@ def _distinct_path(source: str, target: str) -> None:
         raise ValueError(f"refusing to overwrite the table being read: {target}")
 
 
+def _dimension(spark: SparkSession, folder: str, name: str, warehouse_dir: str | None) -> DataFrame:
+    """A dimension as it stood before the run: from the tables, or from an earlier load."""
+    if warehouse_dir is None:
+        return read_table(spark, folder, name)
+    return spark.read.schema(WAREHOUSE[name]).parquet(os.path.join(warehouse_dir, name))
+
+
+def fact_parts(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> list[str]:
+    """The places that together hold the stored facts: one table, then one part for each load."""
+    if warehouse_dir is None:
+        return [table_path(folder, "order_fact")]
+    listed = spark.read.schema("position int, path string").parquet(os.path.join(warehouse_dir, "_fact_parts"))
+    return [r.path for r in listed.orderBy("position").collect()]
+
+
+def stored_facts(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """All facts stored so far; with ``warehouse_dir`` those of that load and of all loads before it."""
+    return spark.read.schema(WAREHOUSE["order_fact"]).parquet(*fact_parts(spark, folder, warehouse_dir))
+
+
 def merged_product_dim(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
-                       clean: DataFrame | None = None):
+                       clean: DataFrame | None = None, warehouse_dir: str | None = None):
     """The product dimension with the clean snapshot merged in (cleaned here unless given)."""
     if clean is None:
         clean = enrich_products(read_table(spark, folder, "products"))
-    return warehouse.upsert_products(read_table(spark, folder, "product_dim"), clean,
+    return warehouse.upsert_products(_dimension(spark, folder, "product_dim", warehouse_dir), clean,
                                      parse_run_ts(run_ts))
 
 
-def merged_user_dim(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS):
-    return warehouse.insert_new_users(read_table(spark, folder, "user_dim"),
+def merged_user_dim(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
+                    warehouse_dir: str | None = None):
+    return warehouse.insert_new_users(_dimension(spark, folder, "user_dim", warehouse_dir),
                                       read_table(spark, folder, "users"), parse_run_ts(run_ts))
 
 
@@ -86,24 +108,24 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_facts(spark: SparkSession, folder: str, lake: str | None, run_ts: str,
-                idempotent: bool) -> tuple[DataFrame, str]:
+                idempotent: bool) -> DataFrame:
+    """Write the batch's new facts beside the stored ones and return both together."""
     run_ts = parse_run_ts(run_ts)
     out = run_dir(spark, lake, "warehouse/order_fact")
     products = warehouse.product_keys_after_upsert(read_table(spark, folder, "product_dim"),
                                                    enrich_products(read_table(spark, folder, "products")))
     users, _ = merged_user_dim(spark, folder, run_ts)
     target = read_table(spark, folder, "order_fact")
-    all_facts, rejected = warehouse.append_facts(target, _lines(spark, folder), users, products,
-                                                 run_ts, idempotent=idempotent)
+    new, rejected = warehouse.append_facts(target, _lines(spark, folder), users, products,
+                                           run_ts, idempotent=idempotent)
     write_parquet(rejected, os.path.join(out, "_quarantine"))
-    return all_facts, out
+    return target.unionByName(write_parquet(new, os.path.join(out, "table")))
 
 
 def append_order_facts(spark: SparkSession, folder: str, lake: str | None = None,
                        run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Append every valid line of the batch with new dense ids; no deduplication."""
-    all_facts, out = _load_facts(spark, folder, lake, run_ts, idempotent=False)
-    return write_parquet(all_facts, os.path.join(out, "table"))
+    return _load_facts(spark, folder, lake, run_ts, idempotent=False)
 
 
 def reload_order_facts_idempotent(spark: SparkSession, folder: str, lake: str | None = None,
@@ -112,14 +134,16 @@ def reload_order_facts_idempotent(spark: SparkSession, folder: str, lake: str |
 
     The run date's category snapshot is replaced rather than appended again.
     """
-    all_facts, out = _load_facts(spark, folder, lake, run_ts, idempotent=True)
-    written = write_parquet(all_facts, os.path.join(out, "table"))
-    snapshot = fact_ops.category_sales(written, merged_product_dim(spark, folder, run_ts)[0],
+    facts = _load_facts(spark, folder, lake, run_ts, idempotent=True)
+    snapshot = fact_ops.category_sales(facts, merged_product_dim(spark, folder, run_ts)[0],
                                        parse_run_ts(run_ts))
-    append_category_snapshot(snapshot, os.path.join(lake_dir(spark, lake), "warehouse",
-                                                    "agg_category_sales"),
-                             parse_run_ts(run_ts), mode="idempotent")
-    return written
+    append_category_snapshot(snapshot, category_history(spark, lake), parse_run_ts(run_ts), mode="idempotent")
+    return facts
+
+
+def category_history(spark: SparkSession, lake: str | None = None) -> str:
+    """The one place of the category sales history, shared by all jobs of a lake."""
+    return os.path.join(lake_dir(spark, lake), "warehouse", "agg_category_sales")
 
 
 def append_category_snapshot(snapshot: DataFrame, history: str, run_ts: str,
@@ -142,14 +166,13 @@ def category_sales_snapshot(spark: SparkSession, folder: str, lake: str | None =
                             run_ts: str = DEFAULT_RUN_TS, history: str | None = None) -> DataFrame:
     """Summarise all stored facts by category, stamp the run date and append to the history."""
     run_ts = parse_run_ts(run_ts)
-    history = history or run_dir(spark, lake, "warehouse/agg_category_sales")
+    history = history or category_history(spark, lake)
     snapshot = fact_ops.category_sales(read_table(spark, folder, "order_fact"),
                                        read_table(spark, folder, "product_dim"), run_ts)
-    append_category_snapshot(snapshot, history, run_ts)
-    stored = spark.read.schema(CATEGORY_SALES).parquet(history)
-    return (stored.where((F.col("report_date") == F.to_date(run_ts_col(run_ts)))
-                         & (F.col("created_at") == run_ts_col(run_ts)))
-                  .select("category", "total_orders", "total_revenue", "avg_order_value", "report_date"))
+    # This run's rows are kept apart too: a rerun on the same day adds equal ones to the history.
+    own = write_parquet(snapshot, run_dir(spark, lake, "warehouse/category_snapshots"))
+    append_category_snapshot(own, history, run_ts)
+    return own.select("category", "total_orders", "total_revenue", "avg_order_value", "report_date")
 
 
 def dedupe_rerun_facts(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
@@ -217,20 +240,25 @@ def init_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
 
 def load_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
                      run_ts: str = DEFAULT_RUN_TS, out: str | None = None,
-                     lines: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
+                     lines: DataFrame | None = None, clean: DataFrame | None = None,
+                     warehouse_dir: str | None = None) -> DataFrame:
     """Load today's products, users and lines together; every check passes before any write.
 
-    Checks: unique non-null keys in the three new tables and no fact whose
-    user or product is missing.  Any violation raises ``GateFailed`` and
-    nothing is written.  Returns one row per table with its row counts.
+    The dimensions are written anew; of the facts only today's, as one more part
+    beside those stored before, which stay as they are.  ``warehouse_dir`` names
+    an earlier load to continue from instead of the tables in ``folder``.
+
+    Checks: unique non-null keys in both dimensions and among the new facts,
+    and no new fact whose user or product is missing.  Any violation raises
+    ``GateFailed`` and nothing is written.  Returns one row per table with its row counts.
     ``lines`` and ``clean`` take already written order lines and clean
     products (as the daily run has them), so they are not derived again.
     """
     run_ts = parse_run_ts(run_ts)
     out = out or run_dir(spark, lake, "warehouse/star")
-    products, product_rejects = merged_product_dim(spark, folder, run_ts, clean)
-    users, user_rejects = merged_user_dim(spark, folder, run_ts)
-    target = read_table(spark, folder, "order_fact")
+    products, product_rejects = merged_product_dim(spark, folder, run_ts, clean, warehouse_dir)
+    users, user_rejects = merged_user_dim(spark, folder, run_ts, warehouse_dir)
+    target = stored_facts(spark, folder, warehouse_dir)
     # Stage the new tables once, so the fact load, the checks and the final
     # write all read the same rows.
     stage = os.path.join(out, "_staging")
@@ -251,15 +279,22 @@ def load_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
                               ("order_fact", facts, fact_rejects)):
         write_parquet(rejects, os.path.join(out, "_quarantine", name))
         write_parquet(df, os.path.join(out, name))
-    return _load_summary(spark, folder, out)
+    parts = [*fact_parts(spark, folder, warehouse_dir), os.path.join(out, "order_fact")]
+    spark.createDataFrame(list(enumerate(parts)), "position int, path string").coalesce(1).write.mode(
+        "overwrite").parquet(os.path.join(out, "_fact_parts"))
+    return _load_summary(spark, folder, out, warehouse_dir)
 
 
-def _load_summary(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def _load_summary(spark: SparkSession, folder: str, out: str, warehouse_dir: str | None) -> DataFrame:
     """Rows before, after and refused per loaded table."""
+    def stored(name: str, place: str | None) -> DataFrame:
+        if name == "order_fact":
+            return stored_facts(spark, folder, place)
+        return _dimension(spark, folder, name, place)
     parts = []
     for name in ("product_dim", "user_dim", "order_fact"):
-        before = read_table(spark, folder, name).agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("n_before"))
-        after = spark.read.parquet(os.path.join(out, name)).agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("n_after"))
+        before = stored(name, warehouse_dir).agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("n_before"))
+        after = stored(name, out).agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("n_after"))
         refused = spark.read.parquet(os.path.join(out, "_quarantine", name)).agg(
             F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("n_rejected"))
         parts.append(before.unionByName(after).unionByName(refused).withColumn("table_name", F.lit(name)))

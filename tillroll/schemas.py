@@ -47,19 +47,6 @@ CLEAN_PRODUCTS = T.StructType([
     T.StructField("stock_status", T.StringType()),
 ])
 
-ORDER_LINES = T.StructType([
-    T.StructField("cart_src_pos", T.LongType()),
-    T.StructField("item_pos", T.IntegerType()),
-    T.StructField("cart_id", T.LongType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("unit_price", T.DecimalType(18, 6)),
-    T.StructField("total_amount", T.DecimalType(18, 6)),
-    T.StructField("order_date", T.DateType()),
-])
-
 PRODUCT_DIM = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("title", T.StringType()),
@@ -109,10 +96,3 @@ WAREHOUSE = {
     "order_fact": ORDER_FACT,
     "agg_category_sales": CATEGORY_SALES,
 }
-
-# Text length limits of the warehouse columns (VARCHAR(n)).
-TEXT_LIMITS = {
-    "product_dim": {"title": 255, "category": 100, "price_bucket": 20, "high_rated": 3},
-    "user_dim": {"username": 100, "email": 150, "city": 100, "state": 100},
-    "agg_category_sales": {"category": 100},
-}
