@@ -95,7 +95,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> boosti
         counts = _counts(block.column(1))
         return pa.record_batch([block.column(0), pa.array(list(counts), pa.list_(pa.int64()))], names=["label", "counts"])
 
-    sample = map_blocks(docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id"))
+    # The chosen ids are bounded by the sample size, so they go to the texts and no text is shuffled.
+    sample = map_blocks(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
                         .select("label", "text"), work, "label int, counts array<long>").toPandas()
     counts = np.array(sample["counts"].tolist(), np.int64).reshape(-1, 11)
     order = np.lexsort(counts.T)

@@ -117,7 +117,8 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     share = {label: min(1.0, most / max(sizes.get(label, 0), 1)) for label, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))}
     drawn = F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000))
     chosen = known.filter(F.when(F.col("label") == 1, drawn < int(1e6 * share[1])).otherwise(drawn < int(1e6 * share[0])))
-    sample = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id"))
+    # The chosen ids are bounded by the sample size, so they go to the texts and no text is shuffled.
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
               .select("label", F.coalesce("text", F.lit("")).alias("text")).toArrow().sort_by([("text", "ascending"), ("label", "ascending")]))
     value, bias = fit(raw_texts(sample["text"].combine_chunks()), np.asarray(sample["label"], dtype=np.int64))
     return value.astype(np.float32), bias + float(np.log(share[0] / share[1]))
