@@ -119,3 +119,15 @@ def test_raw_zone_products_keep_unknown_fields(spark, odd):
             want.append((pos,) + oracle.product_row(el) + (extra or None,))
     got = [tuple(r)[:-1] + (None if r.extra is None else json.loads(r.extra),) for r in df.collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_only_one_strict_array_is_readable(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.json import json_array
+    # Made-up response bodies: the first five hold one array, the others do not.
+    bodies = ['[1]', ' [] ', '[NaN]', '[{"a":1,"a":2}]', '["Infinity \\" INF"]',
+              '[1] [2]', '[1]]', '[1],', '[1],]', '[1],[2]', '[Infinity]', '[-INF]', '[1', '{"a":[1]}', '', 'null', "['a']"]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = {r.i for r in rows.where(json_array(F.col("body")).isNotNull()).collect()}
+    assert got == {0, 1, 2, 3, 4}
