@@ -96,7 +96,7 @@ class WordIds:
     ``most`` words the memory is cleared, so that it stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 1_200_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 1_500_000):
         self.encode, self.most = encode, most
         self.forget()
 
