@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import facts
 from tillroll.operators.quality import GateFailed
 from tillroll.plans import reference_sql, warehouse
 from tests.helpers import assert_same_rows, duck, rows_of
@@ -94,6 +95,23 @@ def test_init_creates_missing_tables_and_keeps_existing_ones(spark, small, scrat
     second = {r.table_name: (r.created, r.n_rows) for r in
               warehouse.init_star_schema(spark, small, location=loc).collect()}
     assert second == {name: (False, 0) for name in second}
+    # Tables that the folder stores exist already; only the sales history is missing there.
+    given = {r.table_name: (r.created, r.n_rows) for r in
+             warehouse.init_star_schema(spark, small, lake=os.path.join(scratch, "lake")).collect()}
+    for name, found in given.items():
+        path = os.path.join(small, f"{name}.parquet")
+        assert found == ((False, spark.read.parquet(path).count()) if os.path.exists(path) else (True, 0))
+    assert given["order_fact"][1] > 0
+
+
+def test_lookup_reads_only_the_months_of_its_range(spark, small, scratch):
+    laid = warehouse.layout_order_facts(spark, small, out=os.path.join(scratch, "by_month"))
+    products = spark.read.parquet(os.path.join(small, "product_dim.parquet"))
+    found = facts.lookup_user_orders(laid, products, 1, "2024-05-20", "2024-06-30")
+    plain = facts.lookup_user_orders(laid.drop("order_month"), products, 1, "2024-05-20", "2024-06-30")
+    assert rows_of(found.drop("order_month")) == rows_of(plain) != []
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "order_month" in plan.split("PartitionFilters: ")[1].split("]")[0]
 
 
 def test_load_star_schema_writes_all_three_tables(spark, small, scratch):

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tillroll.functions import nan_to_null
 from tillroll.operators.common import first_per_key, null_safe_differs
-from tillroll.operators.warehouse import dedupe_rerun_facts, money_2dp
+from tillroll.operators.warehouse import money_2dp
 
 
 def price_changes(products: DataFrame, product_dim: DataFrame) -> DataFrame:
@@ -38,22 +38,24 @@ def user_city_changes(users: DataFrame, user_dim: DataFrame) -> DataFrame:
                   .select("user_id", "stored_city", "new_city"))
 
 
+def _first_copy(rows: DataFrame, order: Column, amount: Column, prefix: str) -> DataFrame:
+    """Lines and amount of each cart's first copy, the one with the smallest ``order``."""
+    copies = (rows.where(F.col("cart_id").isNotNull()).groupBy("cart_id", order.alias("_copy"))
+                  .agg(F.struct(F.count(F.lit(1)).alias("lines"), amount.cast("decimal(22,2)").alias("amount")).alias("_sums")))
+    return (copies.groupBy("cart_id").agg(F.min_by("_sums", "_copy").alias("_sums"))
+                  .select("cart_id", F.col("_sums.lines").alias(f"{prefix}_lines"),
+                          F.col("_sums.amount").alias(f"{prefix}_amount")))
+
+
 def reconcile_carts(fact: DataFrame, lines: DataFrame) -> DataFrame:
     """Each cart's first stored load against its first copy in today's lines.
 
-    Both sides are reduced to one row per cart before the full outer join, so
-    the join moves one small row per cart.  Facts without a cart id cannot
-    be matched and are left out.
+    Each side is read once and reduced to one row per cart before the full
+    outer join, so the join moves one small row per cart.  Facts without a
+    cart id cannot be matched and are left out.
     """
-    stored = (dedupe_rerun_facts(fact).where(F.col("cart_id").isNotNull())
-              .groupBy("cart_id")
-              .agg(F.count(F.lit(1)).alias("stored_lines"),
-                   F.sum("total_amount").cast("decimal(22,2)").alias("stored_amount")))
-    first_copy = lines.groupBy("cart_id").agg(F.min("cart_src_pos").alias("cart_src_pos"))
-    today = (lines.join(first_copy, ["cart_id", "cart_src_pos"], "left_semi")
-                  .groupBy("cart_id")
-                  .agg(F.count(F.lit(1)).alias("today_lines"),
-                       F.round(F.sum("total_amount"), 2).cast("decimal(22,2)").alias("today_amount")))
+    stored = _first_copy(fact, F.to_date("created_at"), F.sum("total_amount"), "stored")
+    today = _first_copy(lines, F.col("cart_src_pos"), F.round(F.sum("total_amount"), 2), "today")
     both = stored.join(today, "cart_id", "full_outer")
     status = (F.when(F.col("today_lines").isNull(), "missing_today")
                .when(F.col("stored_lines").isNull(), "new_today")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tillroll.functions import mean_half_up
 from tillroll.functions.labels import high_rated, price_bucket
 from tillroll.operators.ranking import global_rank, ntile_of_rank
+from tillroll.session import checkpoint_dir
 
 WIDE_MONEY = "decimal(22,2)"
 
@@ -170,7 +171,11 @@ def new_vs_returning_customers(fact: DataFrame) -> DataFrame:
 
 
 def cart_totals(fact: DataFrame) -> DataFrame:
-    """Whole-cart figures per stored cart; more than one load date reveals a reload."""
+    """Whole-cart figures per stored cart; more than one load date reveals a reload.
+
+    Products are the only distinct count, so no row is copied before the
+    shuffle; the set of load dates is no longer than the number of days.
+    """
     return (fact.where(F.col("cart_id").isNotNull())
                 .groupBy("cart_id")
                 .agg(F.min("user_id").alias("user_id"), F.count(F.lit(1)).alias("n_lines"),
@@ -178,7 +183,7 @@ def cart_totals(fact: DataFrame) -> DataFrame:
                      F.sum("quantity").cast("bigint").alias("units"),
                      _money(F.sum("total_amount")).alias("cart_value"),
                      F.min("order_date").alias("order_date"),
-                     F.count_distinct(F.to_date("created_at")).alias("n_loads")))
+                     F.size(F.collect_set(F.to_date("created_at"))).cast("bigint").alias("n_loads")))
 
 
 def repeat_customer_rate(fact: DataFrame) -> DataFrame:
@@ -194,8 +199,10 @@ def rfm_segments(fact: DataFrame, as_of: str = "2025-01-02", buckets: int = 5) -
     """Recency, frequency and money per customer, each scored 1..5 by equal-count groups.
 
     Scores come from global ranks (ties broken by user id) computed without
-    a single-partition window.
+    a single-partition window.  The customer table is checkpointed first, so
+    that the facts are read once.
     """
+    checkpoint_dir(fact.sparkSession)
     per_user = (fact.where(F.col("user_id").isNotNull())
                     .groupBy("user_id")
                     .agg(F.max("order_date").alias("_last"),
@@ -203,7 +210,8 @@ def rfm_segments(fact: DataFrame, as_of: str = "2025-01-02", buckets: int = 5) -
                          _money(F.sum("total_amount")).alias("monetary"))
                     .where(F.col("_last").isNotNull())
                     .select("user_id", F.datediff(F.lit(as_of).cast("date"), F.col("_last"))
-                            .cast("int").alias("recency_days"), "frequency", "monetary"))
+                            .cast("int").alias("recency_days"), "frequency", "monetary")
+                    .checkpoint())
     n = per_user.agg(F.count(F.lit(1))).scalar()
     ranked = global_rank(per_user, [F.col("recency_days").desc(), F.col("user_id")], "_r_rank")
     ranked = global_rank(ranked, [F.col("frequency").asc(), F.col("user_id")], "_f_rank")
@@ -230,14 +238,16 @@ def lookup_user_orders(fact: DataFrame, product_dim: DataFrame, user_id: int,
                        start: str, end: str) -> DataFrame:
     """One customer's stored lines in an inclusive date range, with product title and category.
 
-    The filter reaches the Parquet scan (and prunes partitions of a fact
-    table laid out by month), and the product side is cut down to the
+    The filter reaches the Parquet scan, facts laid out by ``order_month`` are
+    read for the months of the range only, and the product side is cut down to the
     products the selected lines reference before the join.  No broadcast is
     forced: one customer may hold a large share of all lines, so AQE picks a
     broadcast only when the measured size of a side allows it.
     """
     lines = fact.where((F.col("user_id") == F.lit(user_id))
                        & F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    if "order_month" in fact.columns:
+        lines = lines.where(F.col("order_month").between(start[:7], end[:7]))
     wanted = lines.select("product_id").distinct()
     products = (product_dim.select("product_id", "title", "category")
                            .join(wanted, "product_id", "left_semi"))

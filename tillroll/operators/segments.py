@@ -7,6 +7,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tillroll.session import checkpoint_dir
+
 FEATURES = ["log_revenue", "log_carts", "log_units", "recency_years"]
 
 
@@ -47,11 +49,12 @@ def customer_segments(fact: DataFrame, user_dim: DataFrame, k: int, seed: int,
     ``as_of`` is the date recency is measured from.
 
     Standardised features feed Spark's distributed k-means (k-means|| start,
-    fixed seed); each iteration ships only the ``k`` centres to the executors.
+    fixed seed) over the checkpointed features; each iteration ships only the ``k`` centres to the executors.
     Segment numbers are ordered by the centre's log revenue, so segment 0 holds
     the lowest spenders and the numbering is stable across refits.
     """
-    features = customer_features(fact, user_dim, as_of)
+    checkpoint_dir(fact.sparkSession)
+    features = customer_features(fact, user_dim, as_of).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),

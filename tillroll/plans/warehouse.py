@@ -9,6 +9,7 @@ Refused rows go to a quarantine folder beside the output, with a reason.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
@@ -211,31 +212,34 @@ def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
                        month.alias("order_month"))
 
 
+def _is_stored(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def init_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
                      location: str | None = None) -> DataFrame:
     """Create the four typed warehouse tables where absent; existing ones stay untouched.
 
-    Returns one row per table: its location, whether it was created now and
-    its row count.
+    A table that ``folder`` already stores counts as existing, unless the
+    warehouse's own ``location`` is given.  Returns one row per table: its
+    location, whether it was created now and its row count.
     """
-    location = location or os.path.join(lake_dir(spark, lake), "warehouse", "star")
-    rows = []
+    own = location or os.path.join(lake_dir(spark, lake), "warehouse", "star")
+    tables = []
     for name, schema in WAREHOUSE.items():
-        path = os.path.join(location, name)
-        try:
-            spark.read.schema(schema).parquet(path).limit(1).collect()
-            created = False
-        except AnalysisException:
+        places = [os.path.join(own, name)] if location else [table_path(folder, name), os.path.join(own, name)]
+        path = next((p for p in places if _is_stored(spark, p)), None)
+        created = path is None
+        if created:
+            path = places[-1]
             spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-            created = True
-        rows.append((name, path, created))
-    status = spark.createDataFrame(rows, "table_name string, location string, created boolean")
-    counts = None
-    for name, schema in WAREHOUSE.items():
-        c = (spark.read.schema(schema).parquet(os.path.join(location, name))
-                  .agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    return status.join(counts, "table_name")
+        tables.append(spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), F.lit(path).alias("location"), F.lit(created).alias("created"), "n_rows"))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def load_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
