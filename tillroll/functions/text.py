@@ -19,10 +19,14 @@ _NOT_KEPT = f"[^a-zA-Z0-9{UNICODE_WHITESPACE}]"
 _EDGE_SPACE = rf"\A[{UNICODE_WHITESPACE}]+|[{UNICODE_WHITESPACE}]+\z"
 
 
+def strip_space(col: Column) -> Column:
+    """Delete whitespace at both ends."""
+    return F.regexp_replace(col, _EDGE_SPACE, "")
+
+
 def clean_title(col: Column) -> Column:
     """Delete all but ASCII letters, digits and whitespace, then strip the ends.
 
     Inner runs of whitespace stay as they are; null stays null.
     """
-    kept = F.regexp_replace(col, _NOT_KEPT, "")
-    return F.regexp_replace(kept, _EDGE_SPACE, "")
+    return strip_space(F.regexp_replace(col, _NOT_KEPT, ""))

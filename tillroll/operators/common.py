@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from tillroll.session import checkpoint_dir
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared checkpoint folder and read it back.
+
+    Later steps then neither recompute it nor depend on one executor's disk.
+    """
+    path = os.path.join(checkpoint_dir(frame.sparkSession), f"{name}-{uuid.uuid4().hex[:12]}")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
 
 def first_per_key(df: DataFrame, key: str, order: str, cols: Sequence[str] | None = None,
                   last: bool = False) -> DataFrame:
