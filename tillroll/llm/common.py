@@ -1,9 +1,7 @@
-"""Shared steps of the text operators: block-wise Arrow batches, flat gathers, stored tables."""
+"""Shared steps of the text operators: block-wise Arrow batches, flat gathers, remembered words."""
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -13,8 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_dir
-
 BLOCK_BYTES = 4 << 20
 
 
@@ -60,17 +56,6 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return shift + np.arange(total)
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the shared checkpoint folder and read it back.
-
-    Later steps then neither recompute it nor depend on one executor's disk.
-    """
-    spark = frame.sparkSession
-    path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def bucket(column, buckets: int):
     """crc32 of an id's decimal text, modulo ``buckets``; null ids fall in no bucket."""
     return F.crc32(column.cast("string").cast("binary")) % buckets

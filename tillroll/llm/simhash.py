@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import map_blocks, raw_texts, stored
-from tillroll.llm.components import smallest_reachable
+from tillroll.llm.common import map_blocks, raw_texts
+from tillroll.operators.common import stored
+from tillroll.operators.components import smallest_reachable
 
 BITS = 64
 HASH_SEED = 42
