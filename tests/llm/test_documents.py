@@ -158,22 +158,44 @@ def test_leaked_passages_are_found(spark, change):
     assert {r.doc_id for r in clean.collect()} == {i for i, *_ in rows} - set(range(12))
 
 
-def test_banded_edits_equal_the_full_table():
-    rng = random.Random(9)
-    for _ in range(60):
-        text = [rng.randrange(97, 100) for _ in range(60)]
-        passage = text[20:20 + rng.randint(15, 30)]
-        for _ in range(rng.randint(0, 3)):
-            passage[rng.randrange(len(passage))] = 120
-        row = [0] * (len(text) + 1)
-        for letter in passage:
-            last, row = row, [row[0] + 1]
-            for j, other in enumerate(text):
-                row.append(min(last[j] + (letter != other), last[j + 1] + 1, row[j] + 1))
-        letters = np.zeros((1, decontaminate.PASSAGE), np.uint8)
-        letters[0, :len(passage)] = passage
-        got = decontaminate.edits(letters, np.array([len(passage)]), np.array(text, np.uint8), np.array([14]), 13)
-        assert got[0] == min(row)
+def holds_passage(item, text):
+    """Whether a stretch of 30 letters or more of the item is in the text with one edit for each 20 letters at most."""
+    for start in range(len(item) - 29):
+        row = np.zeros(len(text) + 1, int)
+        for length, letter in enumerate(item[start:], 1):
+            step = np.minimum(row[:-1] + (text != letter), row[1:] + 1)
+            row = np.minimum.accumulate(np.append(length, step) - np.arange(len(row))) + np.arange(len(row))
+            if length >= 30 and row.min() <= length // 20:
+                return True
+    return False
+
+
+def test_passages_found_equal_the_full_table():
+    rng, seen = random.Random(9), Counter()
+    for _ in range(400):
+        item = "".join(rng.choice("abcdefgh") for _ in range(rng.randint(30, 90)))
+        a = rng.randint(0, len(item) - 28)
+        part = list(item[a:a + rng.randint(28, 70)])
+        for _ in range(rng.randint(0, len(part) // 12)):
+            at = rng.randrange(len(part))
+            part[at] = rng.choice(["", "x", part[at] + "x"])
+        text = "".join(rng.choice("stuvw") for _ in range(rng.choice([0, 20]))) + "".join(part) + "tu" * rng.choice([0, 9])
+        want = holds_passage(np.frombuffer(item.encode(), np.uint8), np.frombuffer(text.encode(), np.uint8))
+        known = decontaminate.index_passages([b"another item altogether, of some length", item.encode(), b"", b"and one more"])
+        found = decontaminate.find([b"clean", text.encode(), b""], known)
+        assert set(zip(found[0].tolist(), found[1].tolist())) == ({(1, 1)} if want else set())
+        seen[want] += 1
+    assert min(seen.values()) > 50
+
+
+@pytest.mark.parametrize("size", [40, 60, 80, 99, 149])
+def test_excerpts_from_anywhere_in_an_item_are_found(size):
+    rng = random.Random(size)
+    items = [sentence(rng, 40)[:200].encode() for _ in range(40)]
+    known = decontaminate.index_passages(items)
+    texts = [f"{sentence(rng)} {t[(a := rng.randint(0, 200 - size)):a + size].decode()} {sentence(rng)}".encode() for t in items]
+    found = decontaminate.find(texts, known)
+    assert {(i, i) for i in range(40)} <= set(zip(found[0].tolist(), found[1].tolist()))
 
 
 def test_empty_tables(spark, no_docs):

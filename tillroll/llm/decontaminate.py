@@ -1,9 +1,10 @@
 """Benchmark passages in documents, found by shared character q-grams and checked by alignment.
 
-A passage that occurs with at most ``k`` edits still shares
-``length - q + 1 - k * q`` of its q-grams with the document, all on diagonals
-(position in the document minus position in the passage) that differ by at most
-``k``.  Only diagonal bands with that many shared q-grams are aligned.
+A passage may start and end anywhere in an item and counts from ``SHORTEST``
+letters on, with one edit for each ``PER_EDIT`` letters.  Every such passage holds
+one of 30 letters with at most one edit or of 40 with at most two, and that one an
+exact run of ``Q`` letters.  So each exact run that long is extended to both sides
+by up to two edits.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import map_blocks, raw_texts, sized_blocks, spans
 
-Q = 12
-PASSAGE, STEP, SHORTEST = 100, 50, 30
-EDITS_PERCENT = 5
+Q = 13
+SHORTEST, PER_EDIT, MOST_EDITS = 30, 20, 2
 BENCHMARK_BLOCK = 1 << 20
+TASK_RUNS = 1 << 16
 # A-Z to a-z; every other ASCII character that is no letter or digit to a space.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-END = 0
+END, ITEM_END = 0, 1      # no folded text holds either
+WINDOW = 32
 
 
 def fold(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,15 +51,13 @@ def gram_codes(folded: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Passages:
-    """Benchmark passages and their q-grams, sorted by code."""
-    items: np.ndarray       # item number of each passage
-    letters: np.ndarray     # passage x position, zero after its end
-    lengths: np.ndarray
+    """Folded benchmark items and their q-grams, sorted by code."""
+    letters: np.ndarray     # all items, each between two item ends
+    starts: np.ndarray      # where each item starts
     codes: np.ndarray       # distinct q-gram codes
     first: np.ndarray       # where the postings of a code start
     count: np.ndarray
-    passage: np.ndarray     # posting: passage, and position in it
-    position: np.ndarray
+    position: np.ndarray    # posting: place in ``letters``
 
     @cached_property
     def bits(self) -> int:
@@ -71,85 +71,106 @@ class Passages:
         return seen
 
 
-def index_passages(texts: list[bytes]) -> Passages:
-    """Cut folded benchmark texts into overlapping passages and index their q-grams.
+def _framed(folded: np.ndarray, end: int) -> np.ndarray:
+    """The letters with room on both sides for a window that reaches past them."""
+    room = np.full(WINDOW, end, np.uint8)
+    return np.concatenate([room, np.where(folded == END, np.uint8(end), folded), room])
 
-    Texts of fewer than ``SHORTEST`` folded characters are too common to tell a
-    leak from chance and get no passage.
-    """
+
+def index_passages(texts: list[bytes]) -> Passages:
+    """Fold benchmark texts and index their q-grams."""
     folded, starts = fold(texts)
-    items, cuts = [], []
-    for item, (a, b) in enumerate(zip(starts, np.append(starts[1:], len(folded)) - 1)):
-        if b - a >= SHORTEST:
-            for at in {*range(a, b - PASSAGE + 1, STEP), max(a, b - PASSAGE)}:
-                items.append(item)
-                cuts.append(folded[at:min(b, at + PASSAGE)])
-    letters = np.zeros((len(cuts), PASSAGE), np.uint8)
-    for row, cut in zip(letters, cuts):
-        row[:len(cut)] = cut
-    codes = [gram_codes(cut) for cut in cuts]
-    flat = np.concatenate([np.zeros(0, np.uint64), *codes])
-    order = np.argsort(flat, kind="stable")
-    distinct, first, count = np.unique(flat[order], return_index=True, return_counts=True)
-    return Passages(np.array(items, np.int64), letters, np.array([len(c) for c in cuts], np.int64), distinct,
-                    first, count, np.repeat(np.arange(len(cuts)), [len(c) for c in codes])[order],
-                    np.concatenate([np.zeros(0, np.int64), *(np.arange(len(c)) for c in codes)])[order])
-
-
-def edits(letters: np.ndarray, lengths: np.ndarray, folded: np.ndarray, starts: np.ndarray, band: int) -> np.ndarray:
-    """Fewest edits that turn each passage into a stretch of text on diagonals starts .. starts+band-1."""
-    padded = np.concatenate([np.zeros(PASSAGE + band, np.uint8), folded, np.zeros(PASSAGE + band, np.uint8)])
-    text = padded[(starts + PASSAGE + band)[:, None] + np.arange(PASSAGE + band)]
-    offsets = np.arange(band)
-    cost = np.zeros((len(starts), band), np.int32)
-    result = np.zeros(len(starts), np.int32)
-    for i in range(PASSAGE):
-        both = cost + (text[:, i:i + band] != letters[:, i:i + 1])
-        both[:, :-1] = np.minimum(both[:, :-1], cost[:, 1:] + 1)
-        cost = np.minimum.accumulate(both - offsets, axis=1) + offsets
-        ended = lengths == i + 1
-        result[ended] = cost[ended].min(axis=1)
-    return result
-
-
-def find(texts: list[bytes], known: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, item number, edits, passage number) of every passage found, whole texts searched."""
-    nothing = (np.zeros(0, np.int64),) * 4
+    codes = gram_codes(folded)
+    # A q-gram lies in one item when no end follows within its letters.
+    ends = np.cumsum(folded == END)
+    inside = np.flatnonzero(ends[Q - 1:] == (ends - (folded == END))[:len(codes)])
+    order = inside[np.argsort(codes[inside], kind="stable")]
+    distinct, first, count = np.unique(codes[order], return_index=True, return_counts=True)
+    return Passages(_framed(folded, ITEM_END), starts + WINDOW, distinct, first, count, order + WINDOW)
+
+
+def equal_letters(text: np.ndarray, item: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many letters are equal from ``text[i]`` and ``item[j]`` on."""
+    length, going = np.zeros(len(i), np.int64), np.arange(len(i))
+    window = np.arange(WINDOW)
+    while len(going):
+        a, b = (i[going] + length[going])[:, None], (j[going] + length[going])[:, None]
+        differ = text[a + window] != item[b + window]
+        more = np.where(differ.any(axis=1), differ.argmax(axis=1), WINDOW)
+        length[going] += more
+        going = going[more == WINDOW]
+    return length
+
+
+def reach(text: np.ndarray, item: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Most letters of the item from ``item[j]`` on that the text from ``text[i]`` on holds with 1, 2, .. edits.
+
+    The letters at ``i`` and ``j`` differ.  For each number of edits only the
+    furthest place on each diagonal matters.
+    """
+    before = {0: np.zeros(len(i), np.int64)}
+    best = [before[0]]
+    for edit in range(1, MOST_EDITS + 1):
+        now = {}
+        for shift in range(-edit, edit + 1):
+            # Letters of the item used up; the text has used ``shift`` more.
+            place = np.full(len(i), -1)
+            for last, of_text, of_item in ((shift, 1, 1), (shift - 1, 1, 0), (shift + 1, 0, 1)):
+                if last in before:
+                    at = before[last]
+                    able = ((at >= 0) & ((of_text == 0) | (text[i + at + last] != END))
+                            & ((of_item == 0) | (item[j + at] != ITEM_END)))
+                    place = np.maximum(place, np.where(able, at + of_item, -1))
+            able = np.flatnonzero(place >= 0)
+            place[able] += equal_letters(text, item, (i + place + shift)[able], (j + place)[able])
+            now[shift] = place
+        before = now
+        best.append(np.maximum(best[-1], np.max(list(now.values()), axis=0)))
+    return np.stack(best)
+
+
+def find(texts: list[bytes], known: Passages) -> tuple[np.ndarray, ...]:
+    """(text number, item number, edits, start, length) of the passages found, whole texts searched.
+
+    Start and length are those of the passage in ``known.letters``.  Of the
+    passages around one exact run the longest is given, where an edit must add
+    ``PER_EDIT`` letters to be worth it.
+    """
     folded, starts = fold(texts)
     codes = gram_codes(folded)
     hits = np.flatnonzero(known.table[codes >> np.uint64(64 - known.bits)])
+    found = [(np.zeros(0, np.int64),) * 5]
     if not len(hits) or not len(known.codes):
-        return nothing
+        return found[0]
     codes = codes[hits]
     at = np.minimum(np.searchsorted(known.codes, codes), len(known.codes) - 1)
     real = known.codes[at] == codes
-    hits, at = hits[real], at[real]
-    budget = known.lengths * EDITS_PERCENT // 100
-    need = np.maximum(1, known.lengths - Q + 1 - budget * Q)
-    # Hits too sparse for any passage go before their postings are looked up.
-    reach, least = PASSAGE * (100 + EDITS_PERCENT) // 100, int(need.min())
-    near = np.searchsorted(hits, hits + reach) - np.searchsorted(hits, hits - reach)
-    hits, at = hits[near >= least], at[near >= least]
-    posting = spans(known.first[at], known.count[at])
-    passage = known.passage[posting]
-    diagonal = np.repeat(hits, known.count[at]) - known.position[posting]
-    # Bands of twice the step overlap by half, so that one holds any run of diagonals up to the budget.
-    step = PASSAGE * EDITS_PERCENT // 100 + 1
-    number = (diagonal + PASSAGE) // step
-    span = len(folded) // step + PASSAGE
-    bands, shared = np.unique(np.concatenate([passage * span + number, passage * span + number - 1]), return_counts=True)
-    passage, number = bands // span, bands % span
-    enough = shared >= need[passage]
-    passage, number = passage[enough], number[enough]
-    if not len(passage):
-        return nothing
-    begin = number * step - PASSAGE
-    cost = np.concatenate([edits(known.letters[p], known.lengths[p], folded, b, 2 * step)
-                           for p, b in ((passage[i:i + 4096], begin[i:i + 4096]) for i in range(0, len(passage), 4096))])
-    good = cost <= budget[passage]
-    passage, middle = passage[good], begin[good] + step + known.lengths[passage[good]] // 2
-    text = np.searchsorted(starts, middle, side="right") - 1
-    return text, known.items[passage], cost[good].astype(np.int64), passage
+    hits, at = hits[real] + WINDOW, at[real]
+    text, item = _framed(folded, END), known.letters
+    parts = np.cumsum(known.count[at]) // TASK_RUNS
+    cuts = np.flatnonzero(np.diff(parts)) + 1
+    for hit, code in zip(np.split(hits, cuts), np.split(at, cuts)):
+        i = np.repeat(hit, known.count[code])
+        j = known.position[spans(known.first[code], known.count[code])]
+        heads = text[i - 1] != item[j - 1]
+        i, j = i[heads], j[heads]
+        run = equal_letters(text, item, i, j)
+        long = run >= Q
+        i, j, run = i[long], j[long], run[long]
+        after = reach(text, item, i + run, j + run)
+        ahead = reach(text[::-1], item[::-1], len(text) - i, len(item) - j)
+        worth, edits, start, length = np.full(len(i), -1), *np.zeros((3, len(i)), np.int64)
+        for left in range(MOST_EDITS + 1):
+            for right in range(MOST_EDITS + 1 - left):
+                total = ahead[left] + run + after[right]
+                value = np.where(total >= SHORTEST, total - PER_EDIT * (left + right), -1)
+                better = value > worth
+                worth[better], edits[better] = value[better], left + right
+                start[better], length[better] = (j - ahead[left])[better], total[better]
+        good = worth >= 0
+        found.append((np.searchsorted(starts + WINDOW, i[good], side="right") - 1,
+                      np.searchsorted(known.starts, j[good], side="right") - 1, edits[good], start[good], length[good]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def benchmark_blocks(benchmark: DataFrame):
@@ -166,20 +187,19 @@ def benchmark_blocks(benchmark: DataFrame):
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document row and benchmark item it holds a passage of.
 
-    ``edits`` counts the edits of its best passage, ``passages`` how many of the
-    item's overlapping passages were found, and ``passage`` is the folded text of
-    the best one.  Clean, empty and null texts give no row.
+    ``passage`` is the folded text of the item's longest passage found, ``edits``
+    counts its edits, and ``passages`` how many different passages of the item were
+    found.  Clean, empty and null texts give no row.
     """
     found = None
     for ids, known in benchmark_blocks(benchmark):
         def work(block, ids=ids, known=known):
-            text, item, cost, passage = find(raw_texts(block.column(1)), known)
-            order = np.lexsort((passage, cost, item, text))
-            text, item, cost, passage = text[order], item[order], cost[order], passage[order]
-            # The same passage may be found in two overlapping bands.
+            text, item, cost, start, length = find(raw_texts(block.column(1)), known)
+            order = np.lexsort((start, cost, PER_EDIT * cost - length, item, text))
+            text, item, cost, start, length = (x[order] for x in (text, item, cost, start, length))
             heads = np.flatnonzero(np.diff(text * (len(ids) + 1) + item, prepend=-1))
-            several = [len(np.unique(p)) for p in np.split(passage, heads[1:])] if len(heads) else []
-            best = [known.letters[p].tobytes().rstrip(b"\0").decode("utf-8", "ignore") for p in passage[heads]]
+            several = [len(np.unique(p)) for p in np.split(start, heads[1:])] if len(heads) else []
+            best = [known.letters[a:a + n].tobytes().decode("utf-8", "ignore") for a, n in zip(start[heads], length[heads])]
             return pa.record_batch([block.column(0).take(pa.array(text[heads])),
                                     pa.array([ids[i] for i in item[heads]], pa.int64()), pa.array(cost[heads]),
                                     pa.array(several, pa.int64()), pa.array(best, pa.string())],
