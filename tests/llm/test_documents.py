@@ -72,6 +72,15 @@ def test_boilerplate_goes_and_content_stays(spark):
     assert [got[i].text for i in (200, 201, 202)] == ["Menu home\nx", None, ""]
 
 
+def test_short_pages_between_header_and_footer_are_cleaned(spark):
+    rng = random.Random(2)
+    header, footer, article = sentence(rng, 20), sentence(rng, 20), sentence(rng, 30)
+    pages = [(i, f"{header}\n{sentence(rng, 3)}\n{footer}", "s") for i in range(20)]
+    copies = [(100 + i, f"{header}\n{article}\n{footer}", "s") for i in range(20)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(table(spark, pages + copies)).collect()}
+    assert got == {i: t.split("\n")[1] for i, t, _ in pages + copies}
+
+
 def plain_print(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:

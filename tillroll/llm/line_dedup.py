@@ -23,16 +23,18 @@ def _site(host: str) -> Column:
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATIO,
                       min_pages: int = MIN_PAGES) -> DataFrame:
-    """(site, lines): hashes of the lines that more than ``ratio`` of a site's pages contain.
+    """(site, lines): hashes of the lines that more than ``ratio`` of a site's different pages contain.
 
-    A page counts once for each different line.  Lines on fewer than
+    Pages with the same set of lines are copies and count as one, so that an
+    article does not become boilerplate by being copied.  Lines on fewer than
     ``min_pages`` pages stay, since a share of a tiny site says nothing.  A site
     has at most (mean lines of a page / ratio) such lines.
     """
-    lines = docs.select(_site(host).alias(SITE), F.explode(F.array_distinct(F.transform(
-        F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), _key))).alias("key"))
-    totals = docs.groupBy(_site(host).alias(SITE)).agg(F.count("*").alias("total"))
-    return (lines.groupBy(SITE, "key").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
+    pages = docs.select(_site(host).alias(SITE), F.array_sort(F.array_distinct(F.transform(
+        F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), _key))).alias(LINES)).distinct()
+    totals = pages.groupBy(SITE).agg(F.count("*").alias("total"))
+    return (pages.select(SITE, F.explode(LINES).alias("key")).groupBy(SITE, "key").agg(F.count("*").alias("pages"))
+            .filter(F.col("pages") >= min_pages)
             .join(totals, SITE).filter(F.col("pages") > F.lit(ratio) * F.col("total"))
             .groupBy(SITE).agg(F.collect_list("key").alias(FREQUENT)))
 
@@ -42,19 +44,16 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO
     """The documents with their site's boilerplate lines taken out of ``text``.
 
     Rows and all other columns stay.  Blank lines stay, and so do null and empty
-    texts.  A page of which such lines make up more than half is a copy of other
-    pages rather than content inside a frame: it stays whole, for a
-    near-duplicate stage to judge.  With ``report`` the columns ``n_lines`` and
-    ``n_dropped`` (lines before, and lines taken out) are added.
+    texts.  Copies of a page keep its content, for a near-duplicate stage to
+    judge.  With ``report`` the columns ``n_lines`` and ``n_dropped`` (lines
+    before, and lines taken out) are added.
     """
     # Stored, the table has a known size: Spark broadcasts it only below its own threshold.
     frequent = stored(boilerplate_lines(docs, host, ratio, min_pages), "boilerplate")
     rare = F.filter(LINES, lambda line: (F.trim(line) == "") | ~F.array_contains(FREQUENT, _key(line)))
     marked = (docs.withColumn(SITE, _site(host)).join(frequent, SITE, "left")
               .withColumn(LINES, F.split("text", "\n"))
-              .withColumn(RARE, F.when(F.col(FREQUENT).isNull(), F.col(LINES)).otherwise(rare))
-              .withColumn(RARE, F.when(F.length(F.array_join(RARE, "\n")) * 2 >= F.length("text"), F.col(RARE))
-                          .otherwise(F.col(LINES))))
+              .withColumn(RARE, F.when(F.col(FREQUENT).isNull(), F.col(LINES)).otherwise(rare)))
     counts = [F.coalesce(F.size(LINES), F.lit(0)).alias("n_lines"),
               F.coalesce(F.size(LINES) - F.size(RARE), F.lit(0)).alias("n_dropped")] if report else []
     return marked.select(*[F.array_join(RARE, "\n").alias("text") if c == "text" else F.col(c)
