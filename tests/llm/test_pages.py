@@ -48,3 +48,17 @@ def test_article_text_only(spark):
     assert got[1].text == want and got[1].n_chars == len(want)
     assert [got[i].text for i in (2, 3, 4, 5, 6)] == ["", "", "<", "plain text", "deep"]
     assert html_text.extract(pages.limit(0)).count() == 0
+
+
+def test_wrappers_named_like_frames_keep_the_article():
+    text = "The article goes on for a while, as articles do, and then it ends."
+    frames = '<nav><a href="/">Home</a></nav><div class="sidebar">More to read</div>'
+    for wrapper in ('div class="content has-sidebar"', "form", 'div id="share"><form'):
+        for name in ("article", "main", "div"):
+            page = f"<body><{wrapper}>{frames}<{name}><p>{text}</p><p>{text}</p></{name}></form></div><footer>Us</footer></body>"
+            assert html_text.main_text(page) == f"{text}\n{text}"
+    # Comments and teasers stay out although they are articles of their own and longer than the text.
+    for name in ("article", "main"):
+        page = f'<{name}><p>{text}</p></{name}><div class="comments"><article>{text * 9}</article></div>'
+        assert html_text.main_text(page) == text
+    assert html_text.main_text(f'<div><p>{text}</p></div><div class="comments"><p>{text * 5}</p></div>') == text

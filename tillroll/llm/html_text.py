@@ -4,6 +4,10 @@ Every element gets a density: characters per tag, lowered by the share of link
 text.  The element whose children have the largest sum of densities holds the
 article; elements beside it count as well when their density reaches the lowest
 one on the way from the article up to the body.
+
+Elements that frame an article are left out before.  A form, or an element that
+only its name calls a frame, may also be a wrapper around the page's content: it
+is judged by what it holds.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never belong to an article, whatever their text.
-FRAME = frozenset("aside button dialog footer form head menu nav select".split())
+FRAME = frozenset("aside button dialog footer head menu nav select".split())
 FRAME_NAME = re.compile(
     r"(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|menu|modal"
     r"|nav|navbar|navigation|newsletter|notice|popup|promo|promotion|related|replies|share|sharing|sidebar|social|sponsor[a-z]*"
@@ -38,6 +42,8 @@ CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
              "th": {"td", "th", "tr"}, "option": {"option", "optgroup"}}
 CONTAINERS = frozenset("article aside blockquote body div dl fieldset footer form header main nav ol section table td th ul".split())
 WHOLE = frozenset(["article", "main"])
+# An element without an article inside is a wrapper when it holds so many times the text outside all frames.
+WRAPPED = 10
 
 
 class Page:
@@ -45,6 +51,8 @@ class Page:
 
     def __init__(self, source: str):
         self.parent, self.name, self.framed = [-1], ["body"], [False]
+        self.doubtful = [False]     # frames unless they turn out to be wrappers
+        self.chars = 0              # all text of the page, frames included
         self.pieces: list[tuple[int, int, str]] = []    # element, block number, text
         self.block = 0
         open_now, at = [0], 0
@@ -63,8 +71,11 @@ class Page:
             else:
                 self._open(open_now, name, tag["attributes"])
         self._text(open_now[-1], source[at:])
+        if any(self.doubtful):
+            self._settle()
 
     def _text(self, element: int, text: str) -> None:
+        self.chars += len(text.strip())
         if text and not self.framed[element]:
             self.pieces.append((element, self.block, html.unescape(text) if "&" in text else text))
 
@@ -87,13 +98,46 @@ class Page:
         inside = open_now[-1]
         named = " ".join(NAMED.findall(attributes)) if "=" in attributes else ""
         in_article = any(self.name[i] in WHOLE for i in open_now)
-        framed = (self.framed[inside] or name in FRAME or name == "header" and not in_article
-                  or name not in WHOLE and not re.match("h[1-6]$", name) and bool(FRAME_NAME.search(named)))
+        framed = self.framed[inside] or name in FRAME or name == "header" and not in_article
+        doubtful = name == "form" or name not in WHOLE and not re.match("h[1-6]$", name) and bool(FRAME_NAME.search(named))
         self.parent.append(inside)
         self.name.append(name)
         self.framed.append(framed)
+        self.doubtful.append(doubtful and not framed)
         open_now.append(len(self.parent) - 1)
 
+    def _settle(self) -> None:
+        """Decide from the outside in which doubtful elements are wrappers; the others are frames."""
+        size = len(self.parent)
+        own = [0] * size
+        for element, _, text in self.pieces:
+            own[element] += len(text.strip())
+        chars = own[:]
+        holds = {name: [n == name and not f for n, f in zip(self.name, self.framed)] for name in WHOLE}
+        for i in range(size - 1, 0, -1):
+            up = self.parent[i]
+            chars[up] += chars[i]
+            for inside in holds.values():
+                inside[up] = inside[up] or inside[i]
+        while True:
+            framed, outermost = self.framed[:], []
+            for i in range(1, size):
+                if framed[self.parent[i]]:
+                    framed[i] = True
+                elif self.doubtful[i] and not framed[i]:
+                    framed[i] = True
+                    outermost.append(i)
+            rest = sum(n for n, f in zip(own, framed) if not f)
+            has_article = any(n in WHOLE and not f for n, f in zip(self.name, framed))
+            wrappers = [i for i in outermost if holds["main"][i] or not has_article and (
+                chars[i] > rest if holds["article"][i] else chars[i] > WRAPPED * rest and 2 * chars[i] > self.chars)]
+            if not wrappers:
+                break
+            for i in wrappers:
+                self.doubtful[i] = False
+        self.framed = framed
+        self.pieces = [piece for piece in self.pieces if not framed[piece[0]]]
+
     def densities(self) -> tuple[list[float], list[float]]:
         """Composite text density of each element, and the sum over its children and its own text."""
         size = len(self.parent)
