@@ -142,6 +142,14 @@ def test_one_document_of_each_group_stays(odd_docs, odd_rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(plain_components(prints, ids)))
 
 
+def test_different_texts_with_one_id_or_none_all_stay(spark):
+    rng = random.Random(12)
+    texts = [sentence(rng, 80) for _ in range(12)]
+    rows = [(None if i < 6 else 7, t, "s") for i, t in enumerate(texts)]
+    kept = simhash.keep_one_of_each(table(spark, rows + rows[3:9]))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 @pytest.mark.parametrize("change", ["none", "case", "edits", "part"])
 def test_leaked_passages_are_found(spark, change):
     rng = random.Random(change)

@@ -25,7 +25,7 @@ from tillroll.operators.components import smallest_reachable
 BITS = 64
 HASH_SEED = 42
 TASK_VARIANTS = 2_000_000
-KEY, NO_ID = "__kept_doc_id", -(1 << 63)
+KEY, TEXT_KEY, NO_ID = "__kept_doc_id", "__kept_text", -(1 << 63)
 
 
 def fingerprint(text: bytes, shingle: int = 4) -> int:
@@ -51,13 +51,13 @@ def fingerprint(text: bytes, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """One row (doc_id, fingerprint as a signed long) per document row."""
+    """One row (doc_id, hash of the text, fingerprint as a signed long) per document row."""
     def work(block):
-        found = [fingerprint(t, shingle) for t in raw_texts(block.column(1))]
-        return pa.record_batch([block.column(0), pa.array(np.array(found, np.uint64).view(np.int64))],
-                               names=["doc_id", "fingerprint"])
-    return map_blocks(docs.select(F.col("doc_id").cast("long"), "text"), work,
-                      "doc_id long, fingerprint long")
+        found = [fingerprint(t, shingle) for t in raw_texts(block.column(2))]
+        return pa.record_batch([block.column(0), block.column(1), pa.array(np.array(found, np.uint64).view(np.int64))],
+                               names=["doc_id", TEXT_KEY, "fingerprint"])
+    return map_blocks(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias(TEXT_KEY), "text"), work,
+                      f"doc_id long, {TEXT_KEY} long, fingerprint long")
 
 
 def flips(bits: int, most: int) -> np.ndarray:
@@ -154,15 +154,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without near-duplicates: the smallest ``doc_id`` of each group stays.
+    """The documents without near-duplicates: one row of each group stays, that of the smallest ``doc_id``.
 
     Documents without any word carry nothing to compare and go as one group too.
-    Repeated rows of the kept id are reduced to one; rows with a null id go when
-    their group has an id, and one of them stays otherwise.
+    A row with a null id stays only when its whole group has none.  Different
+    groups may share an id: rows are told apart by id and text.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    kept = (near_duplicates(docs, shingle, distance)
-            .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(key.alias(KEY)).distinct())
-    return (docs.withColumn(KEY, key).join(kept, KEY, "left_semi")
-            .dropDuplicates([KEY]).drop(KEY))
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", TEXT_KEY))
+    nodes = stored(prints.groupBy("fingerprint").agg(first.alias("least")), "distinct-fingerprints")
+    groups = smallest_reachable(nodes.select(F.col("fingerprint").alias("node"), "least"), near_links(nodes, distance))
+    kept = groups.select(F.coalesce("least.doc_id", F.lit(NO_ID)).alias(KEY), f"least.{TEXT_KEY}").distinct()
+    return (docs.withColumn(KEY, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+            .withColumn(TEXT_KEY, F.xxhash64("text")).join(kept, [KEY, TEXT_KEY], "left_semi")
+            .dropDuplicates([KEY, TEXT_KEY]).drop(KEY, TEXT_KEY))
