@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import (bpe, decontaminate, html_text, line_dedup, quality, simhash, suffix_tree, token_files, toxicity,
+from tillroll.llm import (bpe, decontaminate, html_text, language, line_dedup, quality, simhash, suffix_tree, token_files, toxicity,
                           url_filter)
 from tillroll.sources.tables import read_table
 
@@ -65,6 +65,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return suffix_tree.score(read_table(spark, folder, "documents"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by its text alone."""
+    docs = read_table(spark, folder, "documents")
+    return language.identify(docs, *language.train(docs))
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as fixed-length token sequences and read every document back from the files."""
     files = token_files.write(read_table(spark, folder, "documents"), f"token-files-{uuid.uuid4().hex[:12]}",
