@@ -24,8 +24,7 @@ def test_slopes_equal_differences():
     letters, wanted = rng.integers(60, 70, (9, 5)).astype(np.uint8), np.array([0, 1, 2, 1, 0])
 
     def loss():
-        chances = network.chances(network.read(letters, 0), network.read(letters, 1))
-        return -np.log(chances[:, np.arange(5), wanted]).mean()
+        return -np.log(network.chances(letters)[:, wanted, np.arange(5)]).mean()
     for name, slope in zip(weights, network.slopes(letters, wanted)):
         weight = getattr(network, name)
         for at in map(tuple, np.argwhere(np.abs(slope) > np.abs(slope).max() / 2)[:5]):

@@ -42,6 +42,18 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return letters.reshape(-1, WINDOW), owner, filled
 
 
+def squash(values: np.ndarray) -> np.ndarray:
+    """``x / (1 + |x|)`` in place: the shape of tanh at a fifth of its cost."""
+    size = np.abs(values)
+    size += 1
+    values /= size
+    return values
+
+
+def squash_slope(squashed: np.ndarray) -> np.ndarray:
+    return (1 - np.abs(squashed)) ** 2
+
+
 @dataclass
 class Network:
     """Weights; the first axis of each is the direction, then for the layers the gate (update, reset, candidate).
@@ -58,68 +70,69 @@ class Network:
         return cls(*(rng.normal(0, 0.3, shape).astype(np.float32) for shape in (
             (2, 3, 256, SIZE), (2, 3, SIZE, SIZE), (2, SIZE, languages))), np.zeros(languages, np.float32))
 
-    def read(self, letters: np.ndarray, side: int, kept: list | None = None) -> np.ndarray:
-        """State after each byte, for windows given as (place, window); ``kept`` collects what training needs."""
+    def read(self, letters: np.ndarray, side: int):
+        """Walk windows, given as (place, window), from one side; yields each place, the states after it and the gates."""
         add, times = self.letters[side], self.states[side]
         state = np.zeros((letters.shape[1], SIZE), np.float32)
-        states = np.empty((*letters.shape, SIZE), np.float32)
-        # Sigmoids are taken as (1 + tanh) / 2, their half inside the weights.
+        # A gate lies between 0 and 1: (1 + squashed) / 2 for updates, 1 + squashed for resets, their half inside the weights.
         for at in (range(len(letters)) if side == 0 else range(len(letters) - 1, -1, -1)):
+            before = state
             update, reset, fresh = (add[gate].take(letters[at], 0) for gate in range(3))
-            update += state @ times[0]
-            np.tanh(update, update)
+            update += before @ times[0]
+            squash(update)
             update += 1
             update *= 0.5
-            reset += state @ times[1]
-            np.tanh(reset, reset)
+            reset += before @ times[1]
+            squash(reset)
             reset += 1
-            recalled = state @ times[2]
+            recalled = before @ times[2]
             fresh += reset * recalled
-            np.tanh(fresh, fresh)
-            if kept is not None:
-                kept.append((at, state, update, reset, recalled, fresh))
-            state = np.add(state, update * (fresh - state), out=states[at])
-        return states
-
-    def chances(self, forth: np.ndarray, back: np.ndarray) -> np.ndarray:
-        """Chance of each language at each place."""
-        odds = forth @ self.labels[0]
-        odds += back @ self.labels[1]
-        odds += self.bias
-        odds -= odds.max(axis=-1, keepdims=True)
+            squash(fresh)
+            state = fresh - before
+            state *= update
+            state += before
+            yield at, state, (before, update, reset, recalled, fresh)
+
+    def chances(self, letters: np.ndarray, kept: list | None = None) -> np.ndarray:
+        """Chance of each language at each place, as (place, language, window); ``kept`` collects the walk."""
+        odds = np.zeros((len(letters), len(self.bias), letters.shape[1]), self.bias.dtype)
+        odds += self.bias[:, None]
+        for side in range(2):
+            for step in self.read(letters, side):
+                odds[step[0]] += self.labels[side].T @ step[1].T
+                if kept is not None:
+                    kept[side].append(step)
+        odds -= odds.max(axis=1, keepdims=True)
         np.exp(odds, odds)
-        odds /= odds.sum(axis=-1, keepdims=True)
+        odds /= odds.sum(axis=1, keepdims=True)
         return odds
 
     def slopes(self, letters: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
         """Slopes of the mean log loss over all places, in the order of the fields."""
         kept = [], []
-        states = [self.read(letters, side, kept[side]) for side in range(2)]
-        error = self.chances(*states)
-        error[:, np.arange(len(wanted)), wanted] -= 1
+        error = self.chances(letters, kept)
+        error[:, wanted, np.arange(len(wanted))] -= 1
         error /= letters.size
-        by_letter, by_state = np.zeros_like(self.letters), np.zeros_like(self.states)
-        by_label = np.stack([np.tensordot(s, error, ((0, 1), (0, 1))) for s in states])
+        by_letter, by_state, by_label = (np.zeros_like(w) for w in (self.letters, self.states, self.labels))
         for side in range(2):
-            from_label = error @ self.labels[side].T
-            times, after = self.states[side], np.zeros_like(states[side][0])
-            gates = np.empty((3, *states[side].shape), np.float32)
-            for at, before, update, reset, recalled, fresh in reversed(kept[side]):
-                after = after + from_label[at]
-                on_fresh = after * update * (1 - fresh * fresh)
-                on_update = after * (fresh - before) * 2 * update * (1 - update)
-                on_reset = on_fresh * recalled * reset * (2 - reset)
+            times, after = self.states[side], 0
+            gates = np.empty((3, *letters.shape, SIZE), self.bias.dtype)
+            for at, state, (before, update, reset, recalled, fresh) in reversed(kept[side]):
+                by_label[side] += (error[at] @ state).T
+                after = after + error[at].T @ self.labels[side].T
+                on_fresh = after * update * squash_slope(fresh)
+                on_update = after * (fresh - before) * 0.5 * squash_slope(2 * update - 1)
+                on_reset = on_fresh * recalled * squash_slope(reset - 1)
                 on_recalled = on_fresh * reset
                 after = after * (1 - update) + on_update @ times[0].T + on_reset @ times[1].T + on_recalled @ times[2].T
-                by_state[side, 0] += before.T @ on_update
-                by_state[side, 1] += before.T @ on_reset
-                by_state[side, 2] += before.T @ on_recalled
+                for gate, slope in enumerate((on_update, on_reset, on_recalled)):
+                    by_state[side, gate] += before.T @ slope
                 gates[:, at] = on_update, on_reset, on_fresh
             order = np.argsort(letters, axis=None, kind="stable")
             heads = np.flatnonzero(np.diff(letters.ravel()[order].astype(int), prepend=-1))
             by_letter[side][:, letters.ravel()[order][heads]] = np.add.reduceat(
                 gates.reshape(3, -1, SIZE)[:, order], heads, axis=1)
-        return [by_letter, by_state, by_label, error.sum(axis=(0, 1))]
+        return [by_letter, by_state, by_label, error.sum(axis=(0, 2))]
 
 
 def fit(letters: np.ndarray, wanted: np.ndarray, languages: int, steps: int = STEPS) -> Network:
@@ -179,10 +192,9 @@ def rate(texts: list[bytes], network: Network) -> np.ndarray:
     letters, owner, filled = windows(texts)
     total = np.zeros((len(letters), len(network.bias)))
     for at in range(0, len(letters), BATCH):
-        part = np.ascontiguousarray(letters[at:at + BATCH].T)
-        chances = network.chances(network.read(part, 0), network.read(part, 1))
-        chances *= (np.arange(WINDOW)[:, None] < filled[at:at + BATCH])[:, :, None]
-        total[at:at + BATCH] = chances.sum(axis=0)
+        chances = network.chances(np.ascontiguousarray(letters[at:at + BATCH].T))
+        chances *= (np.arange(WINDOW)[:, None] < filled[at:at + BATCH])[:, None]
+        total[at:at + BATCH] = chances.sum(axis=0).T
     summed = np.stack([np.bincount(owner, column, len(texts)) for column in total.T], axis=1)
     return summed / np.maximum(summed.sum(axis=1, keepdims=True), 1e-12)
 
