@@ -3,7 +3,7 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
 from tests.conftest import table_folder
 from tillroll.operators.customers import match_accounts, next_purchase
@@ -70,3 +70,10 @@ def test_without_a_past_everyone_gets_no_chance(spark):
                                  "user_id long, order_date date")
     assert [tuple(r) for r in next_purchase(fact, "2024-11-01", 30).collect()] == [(1, 0.0)]
     assert next_purchase(fact.limit(0), "2024-11-01", 30).count() == 0
+
+
+def test_chances_are_scored_in_a_session_that_observed_a_query(spark, small):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert customers.predict_next_purchase(spark, small).count() > 0

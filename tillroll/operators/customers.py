@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from tillroll.functions.text import strip_space
@@ -65,10 +64,13 @@ def next_purchase(fact: DataFrame, as_of: str, days: int) -> DataFrame:
     has a customer, everyone gets their share of buyers (0 without any).
     """
     features = stored(purchase_features(fact, as_of, days), "purchase-features")
-    features = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
     past, now = features.where(F.col("period") > 0), features.where(F.col("period") == 0)
     share = past.agg(F.avg("bought")).first()[0] or 0.0
     if not 0 < share < 1:
         return now.select("user_id", F.lit(share).alias("p_purchase"))
-    model = LogisticRegression(labelCol="bought", regParam=1e-3).fit(past)
-    return model.transform(now).select("user_id", vector_to_array("probability")[1].alias("p_purchase"))
+    model = LogisticRegression(labelCol="bought", regParam=1e-3).fit(
+        VectorAssembler(inputCols=FEATURES, outputCol="features").transform(past))
+    odds = F.lit(model.intercept)
+    for name, weight in zip(FEATURES, model.coefficients.toArray().tolist()):
+        odds += F.col(name) * weight
+    return now.select("user_id", (1 / (1 + F.exp(-odds))).alias("p_purchase"))
