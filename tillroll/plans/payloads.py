@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.functions.json import json_array
+from tillroll.operators.common import stored
 from tillroll.session import lake_dir, run_dir
+from tillroll.sinks.files import write_bodies
 from tillroll.sources import payloads as pl
 from tillroll.sources import read_table
+from tillroll.sources.fetch import AddressSource, read_addresses
 
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +96,35 @@ def read_raw_zone_products(spark: SparkSession, folder: str, lake: str | None =
     path = run_dir(spark, lake, "raw_files/products")
     latest_readable_body(_payloads(spark, folder), "products").write.mode("overwrite").text(path)
     return read_raw_products(spark, path)
+
+
+class FetchFailed(RuntimeError):
+    """Raised when a document could not be fetched or is not one JSON array."""
+
+
+def fetch_snapshots(spark: SparkSession, addresses: dict[str, str], lake: str | None = None,
+                    source: type = AddressSource) -> DataFrame:
+    """Fetch one document for each entity and keep it unchanged as ``raw/<entity>.json`` in the lake.
+
+    Executors read every address once.  If any can't be read, or holds anything
+    but one JSON array, ``FetchFailed`` names it and the earlier files stay as they
+    were.  Returns (entity, n_records, body) from the files written.
+    """
+    fetched = stored(read_addresses(spark, addresses, source=source), "fetched")
+    wrong = F.coalesce("error", F.when(json_array(F.col("body")).isNull(), F.lit("not one JSON array")))
+    failed = fetched.select("entity", "address", wrong.alias("error")).where("error is not null").collect()
+    if failed:
+        raise FetchFailed("; ".join(f"{r.entity} from {r.address}: {r.error}" for r in failed))
+    paths = {e: os.path.join(lake_dir(spark, lake), "raw", f"{e}.json") for e in addresses}
+    write_bodies({path: fetched.where(F.col("entity") == e).select("body") for e, path in paths.items()})
+    return read_snapshots(spark, paths)
+
+
+def read_snapshots(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """(entity, n_records, body) of raw files that hold one JSON array each, given by entity."""
+    rows = spark.createDataFrame([], "entity string, n_records bigint, body string")
+    for entity, path in paths.items():
+        rows = rows.unionByName(spark.read.text(path, wholetext=True).select(
+            F.lit(entity).alias("entity"), F.size(json_array(F.col("value"))).cast("bigint").alias("n_records"),
+            F.col("value").alias("body")))
+    return rows
