@@ -71,12 +71,11 @@ def _edge_frame(spark):
 def test_edge_bodies_follow_the_declared_types(spark):
     df = _edge_frame(spark)
     rows = [(p, e, s, b) for p, e, s, b in EDGE_BODIES]
-    parsed, seen = pl.parse_products(df)
-    assert rows_of(parsed) == _sorted(oracle.products(rows))
-    assert seen.get == {"n_payloads": 6, "n_unreadable": 5}
-    assert _sorted(_items([tuple(r) for r in pl.parse_carts(df)[0].collect()])) == \
+    assert rows_of(pl.parse_products(df)) == _sorted(oracle.products(rows))
+    assert tuple(pl.unreadable_counts(df, "products").first()) == (6, 5)
+    assert _sorted(_items([tuple(r) for r in pl.parse_carts(df).collect()])) == \
         _sorted(oracle.carts(rows))
-    assert rows_of(pl.parse_users(df)[0]) == _sorted(oracle.users(rows))
+    assert rows_of(pl.parse_users(df)) == _sorted(oracle.users(rows))
 
 
 def test_landing_keeps_every_body_and_replaces_a_rerun_day(spark, odd, scratch):

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tillroll.functions.dates import run_ts_col
+from tillroll.functions.dates import order_date, run_ts_col
 from tillroll.functions.labels import high_rated
+from tillroll.operators.asof import values_on_days
 from tillroll.operators.common import first_per_key
 from tillroll.operators.ranking import global_rank
 from tillroll.schemas import ORDER_FACT, PRODUCT_DIM, USER_DIM
@@ -226,6 +227,43 @@ def append_facts(target: DataFrame, lines: DataFrame, user_dim: DataFrame, produ
     return _conform(facts, ORDER_FACT), rejected
 
 
+def rebuild_facts(carts: DataFrame, prices: DataFrame, user_dim: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fact table made anew from landed carts; returns (facts, rejected).
+
+    ``carts`` are parsed cart bodies with their ``fetched_at``, ``prices`` the stored
+    versions of the product dimension.  Of each cart id the first listing by fetch
+    time counts, so retried fetches add nothing.  A line is priced as the product
+    was on the day of the fetch; order ids run from 1 in the order of the fetches.
+    """
+    listed = carts.where(F.col("id").isNotNull()).withColumn("_at", F.struct("fetched_at", "payload_id", "cart_pos"))
+    items = (first_per_key(listed, "id", "_at", ["user_id", "date", "items", "_at"])
+             .select(F.col("id").alias("cart_id"), "user_id", order_date(F.col("date")).alias("order_date"), "_at.*",
+                     F.posexplode("items").alias("item_pos", "item"))
+             .select("*", "item.product_id", "item.quantity", F.to_date("fetched_at").alias("day")).drop("item"))
+    priced = values_on_days(items.where("product_id IS NOT NULL"), prices.where("price IS NOT NULL").withColumn("day", F.to_date("loaded_at")),
+                            "product_id", "day", "price", ["loaded_at", "version_id"])
+    users_known = user_dim.select("user_id").distinct().withColumn("_user_known", F.lit(True))
+    lines = (items.join(priced, ["product_id", "day"], "left").join(users_known, "user_id", "left")
+             .withColumn("total", F.col("price") * F.col("quantity").cast("decimal(10,0)")))
+    reason = first_reason([
+        (F.col("user_id").isNull(), "null_user"),
+        (F.col("_user_known").isNull(), "unknown_user"),
+        (F.col("price").isNull(), "no_price"),
+        (F.col("quantity").isNull(), "null_quantity"),
+        (F.col("order_date").isNull(), "bad_date"),
+        (F.abs("total") >= MONEY_LIMIT, "amount_overflow"),
+    ])
+    lines = lines.withColumn("reject_reason", reason)
+    ranked = global_rank(lines, [F.col("reject_reason").isNotNull(), F.col("fetched_at"), F.col("payload_id"),
+                                 F.col("cart_pos"), F.col("item_pos")], "order_id")
+    facts = ranked.where("reject_reason IS NULL").select(
+        "order_id", "cart_id", "user_id", "product_id", "quantity", F.col("price").alias("unit_price"),
+        F.col("total").alias("total_amount"), "order_date", F.col("fetched_at").alias("created_at"))
+    rejected = ranked.where("reject_reason IS NOT NULL").select(
+        "payload_id", "cart_pos", "item_pos", "cart_id", "user_id", "product_id", "quantity", "order_date", "reject_reason")
+    return _conform(facts, ORDER_FACT), rejected
+
+
 def dedupe_rerun_facts(fact: DataFrame) -> DataFrame:
     """Keep each cart's lines from its first load date only; null carts are kept.
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.functions.json import json_array
 from tillroll.operators.common import stored
 from tillroll.session import lake_dir, run_dir
-from tillroll.sinks.files import write_bodies
+from tillroll.sinks.files import write_bodies, write_document
 from tillroll.sources import payloads as pl
 from tillroll.sources import read_table
 from tillroll.sources.fetch import AddressSource, read_addresses
@@ -59,19 +60,27 @@ def land_raw_payloads(spark: SparkSession, folder: str, lake: str | None = None)
                          os.path.join(root, "quarantine", "payloads"))
 
 
-def parse_product_payloads(spark: SparkSession, folder: str) -> DataFrame:
+def _parsed(spark: SparkSession, folder: str, entity: str, parse: Callable[[DataFrame], DataFrame],
+            lake: str | None) -> DataFrame:
+    """The parsed rows; how many payloads could not be read is published as ``unreadable/<entity>.json``."""
+    payloads = _payloads(spark, folder)
+    write_document(pl.unreadable_counts(payloads, entity), os.path.join(lake_dir(spark, lake), "unreadable", f"{entity}.json"))
+    return parse(payloads)
+
+
+def parse_product_payloads(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """One typed row per product element of the readable product payloads."""
-    return pl.parse_products(_payloads(spark, folder))[0]
+    return _parsed(spark, folder, "products", pl.parse_products, lake)
 
 
-def parse_cart_payloads(spark: SparkSession, folder: str) -> DataFrame:
+def parse_cart_payloads(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """One row per cart element of the readable cart payloads, items nested."""
-    return pl.parse_carts(_payloads(spark, folder))[0]
+    return _parsed(spark, folder, "carts", pl.parse_carts, lake)
 
 
-def parse_user_payloads(spark: SparkSession, folder: str) -> DataFrame:
+def parse_user_payloads(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """One row per user element of the readable user payloads."""
-    return pl.parse_users(_payloads(spark, folder))[0]
+    return _parsed(spark, folder, "users", pl.parse_users, lake)
 
 
 def latest_readable_body(payloads: DataFrame, entity: str) -> DataFrame:

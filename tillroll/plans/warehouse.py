@@ -24,6 +24,7 @@ from tillroll.schemas import CATEGORY_SALES, WAREHOUSE
 from tillroll.session import lake_dir, run_dir
 from tillroll.sinks import write_parquet
 from tillroll.sources import read_table
+from tillroll.sources.payloads import parse_carts
 from tillroll.sources.tables import table_path
 
 
@@ -182,6 +183,16 @@ def dedupe_rerun_facts(spark: SparkSession, folder: str, lake: str | None = None
     return write_parquet(warehouse.dedupe_rerun_facts(read_table(spark, folder, "order_fact")), out)
 
 
+def rebuild_order_facts(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Rebuild a lost fact table from the landed cart bodies, at the prices of the days they were fetched."""
+    out = run_dir(spark, lake, "warehouse/order_fact_rebuilt")
+    facts, rejected = warehouse.rebuild_facts(
+        parse_carts(read_table(spark, folder, "api_payloads"), "fetched_at"),
+        read_table(spark, folder, "product_dim_history"), read_table(spark, folder, "user_dim"))
+    write_parquet(rejected, os.path.join(out, "_quarantine"))
+    return write_parquet(facts, os.path.join(out, "table"))
+
+
 NULL_MONTH = "__null__"
 
 

@@ -9,7 +9,7 @@ element becomes one typed row, tagged with its position in the array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.json import (
@@ -34,20 +34,21 @@ def with_elements(payloads: DataFrame) -> DataFrame:
         "elements", F.when(F.col("status") == 200, json_array(F.col("body"))))
 
 
-def readable(payloads: DataFrame, entity: str) -> tuple[DataFrame, Observation]:
-    """Readable payloads of one entity, and an observation counting the unreadable ones."""
-    seen = Observation(f"{entity}_payloads")
+def unreadable_counts(payloads: DataFrame, entity: str) -> DataFrame:
+    """One row: how many payloads of the entity there are, and how many of them can't be read."""
     parsed = with_elements(payloads.where(F.col("entity") == entity))
-    counted = parsed.observe(seen, F.count(F.lit(1)).alias("n_payloads"),
-                             F.count_if(F.col("elements").isNull()).alias("n_unreadable"))
-    return counted.where(F.col("elements").isNotNull()), seen
+    return parsed.agg(F.count(F.lit(1)).alias("n_payloads"), F.count_if(F.col("elements").isNull()).alias("n_unreadable"))
 
 
-def _elements(payloads: DataFrame, entity: str, pos_name: str) -> tuple[DataFrame, Observation]:
-    rows, seen = readable(payloads, entity)
-    exploded = rows.select("payload_id", F.posexplode("elements").alias(pos_name, "el"))
-    return (exploded.where(is_object(F.col("el")))
-                    .withColumn(pos_name, F.col(pos_name).cast("int")), seen)
+def objects(payloads: DataFrame, pos_name: str, *keep: str) -> DataFrame:
+    """(kept columns, position, el) for each JSON object in the arrays of the readable payloads."""
+    rows = with_elements(payloads).where(F.col("elements").isNotNull())
+    exploded = rows.select(*keep, F.posexplode("elements").alias(pos_name, "el"))
+    return exploded.where(is_object(F.col("el"))).withColumn(pos_name, F.col(pos_name).cast("int"))
+
+
+def _elements(payloads: DataFrame, entity: str, pos_name: str, *keep: str) -> DataFrame:
+    return objects(payloads.where(F.col("entity") == entity), pos_name, "payload_id", *keep)
 
 
 def product_columns(el: Column) -> list[Column]:
@@ -63,15 +64,15 @@ def product_columns(el: Column) -> list[Column]:
     ]
 
 
-def parse_products(payloads: DataFrame) -> tuple[DataFrame, Observation]:
+def parse_products(payloads: DataFrame) -> DataFrame:
     """One typed row per product object of the readable product payloads."""
-    el, seen = _elements(payloads, "products", "item_pos")
-    return el.select("payload_id", "item_pos", *product_columns(F.col("el"))), seen
+    el = _elements(payloads, "products", "item_pos")
+    return el.select("payload_id", "item_pos", *product_columns(F.col("el")))
 
 
-def parse_carts(payloads: DataFrame) -> tuple[DataFrame, Observation]:
-    """One row per cart object, its items kept in order as typed structs."""
-    el, seen = _elements(payloads, "carts", "cart_pos")
+def parse_carts(payloads: DataFrame, *keep: str) -> DataFrame:
+    """One row per cart object, its items kept in order as typed structs; ``keep`` adds columns of the payload."""
+    el = _elements(payloads, "carts", "cart_pos", *keep)
     v = F.col("el")
     listed = F.when(F.startswith(F.schema_of_variant(F.variant_get(v, "$.products", "variant")),
                                  F.lit("ARRAY<")),
@@ -79,22 +80,22 @@ def parse_carts(payloads: DataFrame) -> tuple[DataFrame, Observation]:
     items = F.transform(listed, lambda item: F.struct(
         json_integer(item, "$.productId", from_text=True).alias("product_id"),
         json_integer(item, "$.quantity", "int", from_text=True).alias("quantity")))
-    return el.select("payload_id", "cart_pos",
+    return el.select(*keep, "payload_id", "cart_pos",
                      json_integer(v, "$.id").alias("id"),
                      json_integer(v, "$.userId").alias("user_id"),
                      json_string(v, "$.date").alias("date"),
-                     items.alias("items")), seen
+                     items.alias("items"))
 
 
-def parse_users(payloads: DataFrame) -> tuple[DataFrame, Observation]:
+def parse_users(payloads: DataFrame) -> DataFrame:
     """One row per user object: id, username, email and the address city."""
-    el, seen = _elements(payloads, "users", "user_pos")
+    el = _elements(payloads, "users", "user_pos")
     v = F.col("el")
     return el.select("payload_id", "user_pos",
                      json_integer(v, "$.id").alias("id"),
                      json_string(v, "$.username").alias("username"),
                      json_string(v, "$.email").alias("email"),
-                     json_string(v, "$.address.city").alias("city")), seen
+                     json_string(v, "$.address.city").alias("city"))
 
 
 def raw_products(bodies: DataFrame) -> DataFrame:
