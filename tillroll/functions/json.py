@@ -90,3 +90,39 @@ def extra_fields(value: Column, known: list[str]) -> Column:
     fields = F.try_variant_get(value, "$", "map<string,variant>")
     rest = F.map_filter(fields, lambda k, v: ~k.isin(*known))
     return F.when(F.size(rest) > 0, F.to_json(rest))
+
+
+def json_kind(value: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
+    kind = F.schema_of_variant(value)
+    return (F.when(kind.startswith("OBJECT<"), "object").when(kind.startswith("ARRAY<"), "array")
+            .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+            .otherwise("number"))
+
+
+def json_children(path: Column, value: Column) -> Column:
+    """What lies directly in an object or array, as (path, value) pairs; null for other values.
+
+    A field adds its name to the path after a dot, an element of an array ``[]``.
+    The outermost value has a null path.
+    """
+    kind = json_kind(value)
+    prefix = F.coalesce(F.concat(path, F.lit(".")), F.lit(""))
+    fields = F.transform(F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")), lambda e: F.struct(
+        F.concat(prefix, e["key"]).alias("path"), e["value"].alias("value")))
+    elements = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda e: F.struct(
+        F.concat(F.coalesce(path, F.lit("")), F.lit("[]")).alias("path"), e.alias("value")))
+    return F.when(kind == "object", fields).when(kind == "array", elements)
+
+
+def json_types(value: Column, levels: int) -> Column:
+    """(open, seen): the distinct (path, type) of all values inside, and what is left to open ``levels`` levels down."""
+    start = F.struct(F.array(F.struct(F.lit(None).cast("string").alias("path"), value.alias("value"))).alias("open"),
+                     F.array().cast("array<struct<path:string,type:string>>").alias("seen"))
+
+    def open_level(state, _):
+        inside = F.transform(state["open"], lambda v: json_children(v["path"], v["value"]))
+        types = F.transform(state["open"], lambda v: F.struct(v["path"].alias("path"), json_kind(v["value"]).alias("type")))
+        return F.struct(F.flatten(F.filter(inside, lambda v: v.isNotNull())).alias("open"),
+                        F.array_union(state["seen"], types).alias("seen"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(levels)), start, open_level)

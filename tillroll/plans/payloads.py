@@ -6,9 +6,12 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.json import json_array
 from tillroll.operators.common import stored
+from tillroll.operators.drift import schema_drift
+from tillroll.schemas import SNAPSHOTS
 from tillroll.session import lake_dir, run_dir
 from tillroll.sinks.files import write_bodies, write_document
 from tillroll.sources import payloads as pl
@@ -83,6 +86,13 @@ def parse_user_payloads(spark: SparkSession, folder: str, lake: str | None = Non
     return _parsed(spark, folder, "users", pl.parse_users, lake)
 
 
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields and value types the landed bodies hold, since when, and whether the schemas expect them."""
+    records = pl.objects(_payloads(spark, folder), "pos", "entity", "fetched_at")
+    expected = {name: StructType([f for f in schema if f.name != "src_pos"]) for name, schema in SNAPSHOTS.items()}
+    return schema_drift(records, expected)
+
+
 def latest_readable_body(payloads: DataFrame, entity: str) -> DataFrame:
     """The body of the entity's latest readable payload (by fetch time, then id), one row."""
     ok = payloads.where((F.col("entity") == entity) & (F.col("status") == 200)

@@ -30,6 +30,31 @@ CARTS = T.StructType([
     T.StructField("src_pos", T.LongType()),
 ])
 
+USERS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("username", T.StringType()),
+    T.StructField("name", T.StructType([
+        T.StructField("firstname", T.StringType()),
+        T.StructField("lastname", T.StringType()),
+    ])),
+    T.StructField("address", T.StructType([
+        T.StructField("city", T.StringType()),
+        T.StructField("street", T.StringType()),
+        T.StructField("number", T.IntegerType()),
+        T.StructField("zipcode", T.StringType()),
+        T.StructField("geolocation", T.StructType([
+            T.StructField("lat", T.StringType()),
+            T.StructField("long", T.StringType()),
+        ])),
+    ])),
+    T.StructField("phone", T.StringType()),
+    T.StructField("src_pos", T.LongType()),
+])
+
+# The raw snapshot tables by name; ``src_pos`` is ours, not the source's.
+SNAPSHOTS = {"products": PRODUCTS, "carts": CARTS, "users": USERS}
+
 CLEAN_PRODUCTS = T.StructType([
     T.StructField("src_pos", T.LongType()),
     T.StructField("id", T.LongType()),
