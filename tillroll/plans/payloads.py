@@ -16,6 +16,7 @@ from tillroll.session import lake_dir, run_dir
 from tillroll.sinks.files import write_bodies, write_document
 from tillroll.sources import payloads as pl
 from tillroll.sources import read_table
+from tillroll.sources.arrays import array_elements
 from tillroll.sources.fetch import AddressSource, read_addresses
 
 
@@ -104,10 +105,10 @@ def latest_readable_body(payloads: DataFrame, entity: str) -> DataFrame:
 def read_raw_products(spark: SparkSession, path: str) -> DataFrame:
     """Read raw product files (each one JSON array) from any Hadoop filesystem path.
 
-    Every file is read whole, then typed with the declared product schema;
-    unknown fields are kept in ``extra``.
+    A large file is read by many tasks.  The elements are typed with the declared
+    product schema; unknown fields are kept in ``extra``.
     """
-    return pl.raw_products(spark.read.text(path, wholetext=True))
+    return pl.raw_products(array_elements(spark, path))
 
 
 def read_raw_zone_products(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:

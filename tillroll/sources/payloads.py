@@ -98,14 +98,14 @@ def parse_users(payloads: DataFrame) -> DataFrame:
                      json_string(v, "$.address.city").alias("city"))
 
 
-def raw_products(bodies: DataFrame) -> DataFrame:
-    """Raw product file contents (one body per row) as typed rows with unknown fields kept.
+def raw_products(elements: DataFrame) -> DataFrame:
+    """Elements of raw product files (src_pos, value as JSON text) as typed rows with unknown fields kept.
 
     ``src_pos`` is the element's position in its file's array; fields
     outside the declared schema are kept as JSON text in ``extra``.
     """
-    el = (bodies.select(F.posexplode(json_array(F.col("value"))).alias("src_pos", "el"))
-                .where(is_object(F.col("el"))))
+    el = (elements.select("src_pos", json_array(F.concat(F.lit("["), "value", F.lit("]")))[0].alias("el"))
+                  .where(is_object(F.col("el"))))
     v = F.col("el")
     return el.select(F.col("src_pos").cast("bigint").alias("src_pos"), *product_columns(v),
                      extra_fields(v, PRODUCT_FIELDS).alias("extra"))
