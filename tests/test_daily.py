@@ -3,8 +3,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import facts as fact_ops
 from tillroll.operators.quality import GateFailed
-from tillroll.plans import daily
+from tillroll.plans import daily, warehouse
 from tests.helpers import rows_of
 
 
@@ -96,3 +97,11 @@ def test_a_rerun_trusts_its_own_steps_only_and_the_next_day_goes_on(spark, small
     assert after["order_fact"] == got["order_fact"][0] + after["order_lines"] - got["order_lines"][0]
     history = spark.read.parquet(os.path.join(lake, "warehouse", "agg_category_sales"))
     assert history.select("report_date").distinct().count() == 2
+    # The second day's snapshot covers all facts, though only the new ones were read for it.
+    second = os.path.join(daily.run_folder(spark, lake, "2025-01-03 06:00:00"), "warehouse")
+    read = warehouse.product_sums(spark, folder, second, star).inputFiles()
+    assert read and all("_product_sums" in f or f"{second}/order_fact" in f for f in read)
+    want = fact_ops.category_sales(warehouse.stored_facts(spark, folder, second), spark.read.parquet(os.path.join(second, "product_dim")),
+                                   "2025-01-03 06:00:00")
+    got = history.where("report_date = '2025-01-03'").select(want.columns)
+    assert want.count() and sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)

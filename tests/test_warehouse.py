@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import facts
+from tillroll.operators import facts, orders
 from tillroll.operators.quality import GateFailed
 from tillroll.plans import reference_sql, warehouse
 from tests.helpers import assert_same_rows, duck, rows_of
@@ -161,3 +161,21 @@ def test_all_jobs_share_one_category_history(spark, small, scratch):
     warehouse.reload_order_facts_idempotent(spark, small, lake=scratch)
     assert spark.read.parquet(warehouse.category_history(spark, scratch)).groupBy("category").count().where(
         "count > 1").count() == 0
+
+
+def test_a_repeated_load_reads_only_parts_with_todays_carts(spark, small, scratch):
+    first, again, later = (os.path.join(scratch, name) for name in ("first", "again", "later"))
+    lines = orders.order_lines(spark.read.parquet(os.path.join(small, "carts.parquet")), spark.read.parquet(os.path.join(small, "products.parquet")))
+    # Cart ids beyond all stored ones, made up for the test.
+    today = lines.withColumn("cart_id", F.col("cart_id") + 10_000_000)
+    warehouse.load_star_schema(spark, small, out=first, lines=today)
+    warehouse.load_star_schema(spark, small, out=again, lines=today, warehouse_dir=first, idempotent=True)
+    old, new, none = warehouse.fact_parts(spark, small, again)
+    assert new.first_cart > old.last_cart and new.last_order > old.last_order and none.last_order is None
+    assert warehouse.parts_holding([old, new, none], new.first_cart, new.last_cart) == [new]
+    assert warehouse.parts_holding([old, new, none], None, None) == []
+    more = today.unionByName(lines.withColumn("cart_id", F.col("cart_id") + 20_000_000))
+    warehouse.load_star_schema(spark, small, out=later, lines=more, warehouse_dir=again, idempotent=True)
+    added = spark.read.parquet(os.path.join(later, "order_fact")).agg(F.count("*"), F.min("cart_id"), F.min("order_id")).first()
+    stored = spark.read.parquet(new.path).count()
+    assert stored and tuple(added) == (stored, new.first_cart + 10_000_000, new.last_order + 1)

@@ -254,6 +254,19 @@ def lookup_user_orders(fact: DataFrame, product_dim: DataFrame, user_id: int,
     return lines.join(products, "product_id", "left").select(*fact.columns, "title", "category")
 
 
+def product_sums(fact: DataFrame) -> DataFrame:
+    """Per product: orders, revenue and how many orders have an amount."""
+    return fact.groupBy("product_id").agg(
+        F.count("order_id").alias("_n"), F.sum("total_amount").cast("decimal(20,2)").alias("_r"),
+        F.count("total_amount").alias("_na"))
+
+
+def merge_product_sums(before: DataFrame, new: DataFrame) -> DataFrame:
+    """Product sums over the facts behind both tables."""
+    return before.unionByName(new).groupBy("product_id").agg(
+        F.sum("_n").alias("_n"), F.sum("_r").cast("decimal(20,2)").alias("_r"), F.sum("_na").alias("_na"))
+
+
 def category_sales(fact: DataFrame, product_dim: DataFrame, run_ts: str,
                    revenue_type: str = "decimal(12,2)", mean_type: str = "decimal(10,2)") -> DataFrame:
     """Per product category over all stored facts, stamped with the run date.
@@ -261,9 +274,12 @@ def category_sales(fact: DataFrame, product_dim: DataFrame, run_ts: str,
     Facts loaded twice count twice.  A revenue that does not fit
     ``revenue_type`` fails the job instead of being stored wrong.
     """
-    per_product = fact.groupBy("product_id").agg(
-        F.count("order_id").alias("_n"), F.sum("total_amount").alias("_r"),
-        F.count("total_amount").alias("_na"))
+    return category_totals(product_sums(fact), product_dim, run_ts, revenue_type, mean_type)
+
+
+def category_totals(per_product: DataFrame, product_dim: DataFrame, run_ts: str,
+                    revenue_type: str = "decimal(12,2)", mean_type: str = "decimal(10,2)") -> DataFrame:
+    """``category_sales`` from the sums per product; a product counts in the category it has now."""
     joined = per_product.join(product_dim.select("product_id", "category"), "product_id")
     grouped = joined.groupBy("category").agg(F.sum("_n").cast("bigint").alias("total_orders"),
                                              F.sum("_r").alias("_rev"), F.sum("_na").alias("_na"))

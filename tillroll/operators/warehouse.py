@@ -186,11 +186,12 @@ def _fact_reason() -> Column:
 
 
 def append_facts(target: DataFrame, lines: DataFrame, user_dim: DataFrame, product_dim: DataFrame,
-                 run_ts: str, idempotent: bool = False) -> tuple[DataFrame, DataFrame]:
+                 run_ts: str, idempotent: bool = False, start: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Append valid batch lines to the fact table with new dense ids; returns (facts, rejected).
 
     The stored facts are read for their largest id only (and their cart ids with
-    ``idempotent``); the caller appends the new rows to them.
+    ``idempotent``); the caller appends the new rows to them.  A caller that knows the
+    largest id gives it as ``start``.
 
     By default every accepted line is appended, even if it was loaded before.
     With ``idempotent`` lines of carts already stored are skipped, so running
@@ -215,7 +216,7 @@ def append_facts(target: DataFrame, lines: DataFrame, user_dim: DataFrame, produ
     flagged = flagged.withColumn("_outcome", outcome.otherwise(F.lit(_APPENDED)))
     ranked = global_rank(flagged, [F.col("_outcome"), F.col("cart_src_pos"), F.col("item_pos")],
                          "_rank")
-    start = max_order_id(target)
+    start = max_order_id(target) if start is None else F.lit(start)
     new = ranked.where(F.col("_outcome") == _APPENDED)
     facts = new.select(
         (start + F.col("_rank")).cast("bigint").alias("order_id"), "cart_id", "user_id",

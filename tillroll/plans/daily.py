@@ -165,9 +165,10 @@ def daily_run(spark: SparkSession, folder: str, lake: str | None = None,
                             lines=line_rows(), clean=clean_rows(), warehouse_dir=previous)
 
     def category_snapshot():
-        fact = wh.stored_facts(spark, folder, paths["star"])
+        # The sums are kept, so that the next day's run reads its own facts only.
+        sums = write_parquet(wh.product_sums(spark, folder, paths["star"], previous), os.path.join(paths["star"], wh.PRODUCT_SUMS))
         dim = spark.read.parquet(os.path.join(paths["star"], "product_dim"))
-        snap = fact_ops.category_sales(fact, dim, run_ts)
+        snap = fact_ops.category_totals(sums, dim, run_ts)
         wh.append_category_snapshot(snap, paths["agg_category_sales"], run_ts, mode="idempotent")
 
     def report():

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
@@ -27,6 +28,8 @@ from tillroll.sources import read_table
 from tillroll.sources.payloads import parse_carts
 from tillroll.sources.tables import table_path
 
+PRODUCT_SUMS = "_product_sums"
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_lines(read_table(spark, folder, "carts"), read_table(spark, folder, "products"))
@@ -44,17 +47,59 @@ def _dimension(spark: SparkSession, folder: str, name: str, warehouse_dir: str |
     return spark.read.schema(WAREHOUSE[name]).parquet(os.path.join(warehouse_dir, name))
 
 
-def fact_parts(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> list[str]:
+class FactPart(NamedTuple):
+    """One place that holds stored facts, with the range of its cart ids and its largest order id."""
+    path: str
+    first_cart: int | None = None
+    last_cart: int | None = None
+    last_order: int | None = None
+
+
+FACT_PARTS = "position int, path string, first_cart bigint, last_cart bigint, last_order bigint"
+
+
+def fact_parts(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> list[FactPart]:
     """The places that together hold the stored facts: one table, then one part for each load."""
     if warehouse_dir is None:
-        return [table_path(folder, "order_fact")]
-    listed = spark.read.schema("position int, path string").parquet(os.path.join(warehouse_dir, "_fact_parts"))
-    return [r.path for r in listed.orderBy("position").collect()]
+        return [FactPart(table_path(folder, "order_fact"))]
+    listed = spark.read.schema(FACT_PARTS).parquet(os.path.join(warehouse_dir, "_fact_parts"))
+    return [FactPart(*r[1:]) for r in listed.orderBy("position").collect()]
+
+
+def _read_parts(spark: SparkSession, parts: list[FactPart]) -> DataFrame:
+    schema = WAREHOUSE["order_fact"]
+    return spark.read.schema(schema).parquet(*[p.path for p in parts]) if parts else spark.createDataFrame([], schema)
+
+
+def measured(spark: SparkSession, part: FactPart) -> FactPart:
+    """The part with its figures, read from the facts unless they are known."""
+    if part.last_order is not None:
+        return part
+    return FactPart(part.path, *_read_parts(spark, [part]).agg(F.min("cart_id"), F.max("cart_id"), F.max("order_id")).first())
+
+
+def parts_holding(parts: list[FactPart], first_cart: int | None, last_cart: int | None) -> list[FactPart]:
+    """The parts that may hold a cart of the given range of ids."""
+    if first_cart is None:
+        return []
+    return [p for p in parts if p.first_cart is not None and p.first_cart <= last_cart and p.last_cart >= first_cart]
 
 
 def stored_facts(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """All facts stored so far; with ``warehouse_dir`` those of that load and of all loads before it."""
-    return spark.read.schema(WAREHOUSE["order_fact"]).parquet(*fact_parts(spark, folder, warehouse_dir))
+    return _read_parts(spark, fact_parts(spark, folder, warehouse_dir))
+
+
+def product_sums(spark: SparkSession, folder: str, out: str, previous: str | None = None) -> DataFrame:
+    """Order and revenue sums per product over all facts up to the load in ``out``.
+
+    Where the load before it, ``previous``, left its sums, only the new facts are read.
+    """
+    before = previous and os.path.join(previous, PRODUCT_SUMS)
+    if not before or not _is_stored(spark, before):
+        return fact_ops.product_sums(stored_facts(spark, folder, out))
+    new = spark.read.schema(WAREHOUSE["order_fact"]).parquet(os.path.join(out, "order_fact"))
+    return fact_ops.merge_product_sums(spark.read.parquet(before), fact_ops.product_sums(new))
 
 
 def merged_product_dim(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
@@ -256,7 +301,7 @@ def init_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
 def load_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
                      run_ts: str = DEFAULT_RUN_TS, out: str | None = None,
                      lines: DataFrame | None = None, clean: DataFrame | None = None,
-                     warehouse_dir: str | None = None) -> DataFrame:
+                     warehouse_dir: str | None = None, idempotent: bool = False) -> DataFrame:
     """Load today's products, users and lines together; every check passes before any write.
 
     The dimensions are written anew; of the facts only today's, as one more part
@@ -268,19 +313,23 @@ def load_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
     ``GateFailed`` and nothing is written.  Returns one row per table with its row counts.
     ``lines`` and ``clean`` take already written order lines and clean
     products (as the daily run has them), so they are not derived again.
+    With ``idempotent`` lines of carts already stored are skipped; of the stored
+    facts only the parts whose range of cart ids meets today's are read for that.
     """
     run_ts = parse_run_ts(run_ts)
     out = out or run_dir(spark, lake, "warehouse/star")
     products, product_rejects = merged_product_dim(spark, folder, run_ts, clean, warehouse_dir)
     users, user_rejects = merged_user_dim(spark, folder, run_ts, warehouse_dir)
-    target = stored_facts(spark, folder, warehouse_dir)
+    parts = [measured(spark, p) for p in fact_parts(spark, folder, warehouse_dir)]
     # Stage the new tables once, so the fact load, the checks and the final
     # write all read the same rows.
     stage = os.path.join(out, "_staging")
     products = write_parquet(products, os.path.join(stage, "product_dim"))
     users = write_parquet(users, os.path.join(stage, "user_dim"))
     lines = _lines(spark, folder) if lines is None else lines
-    facts, fact_rejects = warehouse.append_facts(target, lines, users, products, run_ts)
+    near = parts_holding(parts, *lines.agg(F.min("cart_id"), F.max("cart_id")).first()) if idempotent else []
+    facts, fact_rejects = warehouse.append_facts(_read_parts(spark, near), lines, users, products, run_ts, idempotent=idempotent,
+                                                 start=max((p.last_order or 0 for p in parts), default=0))
     facts = write_parquet(facts, os.path.join(stage, "order_fact"))
     problems = (key_violations(products, "product_id", "product_dim")
                 .unionByName(key_violations(users, "user_id", "user_dim"))
@@ -294,8 +343,8 @@ def load_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
                               ("order_fact", facts, fact_rejects)):
         write_parquet(rejects, os.path.join(out, "_quarantine", name))
         write_parquet(df, os.path.join(out, name))
-    parts = [*fact_parts(spark, folder, warehouse_dir), os.path.join(out, "order_fact")]
-    spark.createDataFrame(list(enumerate(parts)), "position int, path string").coalesce(1).write.mode(
+    parts.append(measured(spark, FactPart(os.path.join(out, "order_fact"))))
+    spark.createDataFrame([(i, *p) for i, p in enumerate(parts)], FACT_PARTS).coalesce(1).write.mode(
         "overwrite").parquet(os.path.join(out, "_fact_parts"))
     return _load_summary(spark, folder, out, warehouse_dir)
 
