@@ -215,6 +215,17 @@ def test_excerpts_from_anywhere_in_an_item_are_found(size):
     assert {(i, i) for i in range(40)} <= set(zip(found[0].tolist(), found[1].tolist()))
 
 
+def test_common_phrases_are_no_leaks_and_an_item_with_two_texts_is_one(spark):
+    # Questions made up for the test.
+    items = [(1, "Which river has the most dams in the United States of America?"), (1, "Name the river with the most dams of all in America"),
+             (2, "What is the capital of Burkina?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = table(spark, [(1, "They moved to the United States of America in 1990.", "s"), (2, f"{items[0][1]} {items[1][1]}", "s"),
+                         (3, "so: what is the capital of Burkina? Well", "s")])
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.leaks(docs, benchmark).collect()) == [(2, 1), (3, 2)]
+    assert [r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()] == [1]
+
+
 def test_empty_tables(spark, no_docs):
     nothing = spark.createDataFrame([], "doc_id long, quality int, item_id long, text string")
     model = quality.train(no_docs, nothing.select("doc_id", "quality"))

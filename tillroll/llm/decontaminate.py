@@ -1,10 +1,14 @@
 """Benchmark passages in documents, found by shared character q-grams and checked by alignment.
 
-A passage may start and end anywhere in an item and counts from ``SHORTEST``
-letters on, with one edit for each ``PER_EDIT`` letters.  Every such passage holds
-one of 30 letters with at most one edit or of 40 with at most two, and that one an
-exact run of ``Q`` letters.  So each exact run that long is extended to both sides
-by up to two edits.
+A passage may start and end anywhere in an item.  With ``SHORTEST`` letters or more
+and one edit for each ``PER_EDIT`` letters, every passage holds one of 30 letters with
+at most one edit or of 40 with at most two.  Each edit spoils ``Q`` q-grams at most, so
+text and item share at least ``SHARED`` q-grams there, on diagonals no more than
+``MOST_EDITS`` apart.  Shared q-grams are therefore counted in overlapping bands of
+diagonals, and only regions that reach this number are aligned, within the band.
+
+Passages under ``TELLING`` letters that are not the whole item are common phrases and
+are not reported.
 """
 
 from __future__ import annotations
@@ -19,8 +23,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import map_blocks, raw_texts, sized_blocks, spans
 
-Q = 13
+Q = 10
 SHORTEST, PER_EDIT, MOST_EDITS = 30, 20, 2
+SHARED = 30 - Q + 1 - Q             # as many as in 40 letters with two edits
+REGION = 40 + MOST_EDITS - Q        # they start within so many letters of the first
+TELLING = 40
 BENCHMARK_BLOCK = 1 << 20
 TASK_RUNS = 1 << 16
 # A-Z to a-z; every other ASCII character that is no letter or digit to a space.
@@ -129,6 +136,27 @@ def reach(text: np.ndarray, item: np.ndarray, i: np.ndarray, j: np.ndarray) -> n
     return np.stack(best)
 
 
+def dense(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Which shared q-grams (places in text and item) lie among ``SHARED`` within a region of one band of diagonals."""
+    kept, width = np.zeros(len(i), bool), 2 * MOST_EDITS
+    for shift in (0, MOST_EDITS):
+        band = (i - j + shift) // width
+        order = np.lexsort((i, band))
+        # Of a text's place only one q-gram of the band counts, wherever it occurs in the item.
+        new = np.diff(band[order], prepend=np.iinfo(np.int64).min) != 0
+        place = np.flatnonzero(new | (np.diff(i[order], prepend=-1) != 0))
+        b, at = band[order][place], i[order][place]
+        if len(at) < SHARED:
+            continue
+        last = SHARED - 1
+        full = np.flatnonzero((b[last:] == b[:len(b) - last]) & (at[last:] - at[:len(at) - last] <= REGION))
+        # Each full region keeps all its places.
+        change = np.bincount(full, minlength=len(at) + 1) - np.bincount(full + SHARED, minlength=len(at) + 1)
+        inside = np.cumsum(change)[:len(at)] > 0
+        kept[order] |= np.repeat(inside, np.diff(np.append(place, len(order))))
+    return kept
+
+
 def find(texts: list[bytes], known: Passages) -> tuple[np.ndarray, ...]:
     """(text number, item number, edits, start, length) of the passages found, whole texts searched.
 
@@ -148,11 +176,16 @@ def find(texts: list[bytes], known: Passages) -> tuple[np.ndarray, ...]:
     hits, at = hits[real] + WINDOW, at[real]
     text, item = _framed(folded, END), known.letters
     parts = np.cumsum(known.count[at]) // TASK_RUNS
-    cuts = np.flatnonzero(np.diff(parts)) + 1
-    for hit, code in zip(np.split(hits, cuts), np.split(at, cuts)):
+    cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(hits)]
+    for begin, end in zip(cuts, cuts[1:]):
+        if begin == end:
+            continue
+        # With the neighbours on both sides, so that a region may lie across a cut.
+        near = slice(np.searchsorted(hits, hits[begin] - REGION), np.searchsorted(hits, hits[end - 1] + REGION, side="right"))
+        hit, code = hits[near], at[near]
         i = np.repeat(hit, known.count[code])
         j = known.position[spans(known.first[code], known.count[code])]
-        heads = text[i - 1] != item[j - 1]
+        heads = dense(i, j) & (text[i - 1] != item[j - 1]) & (i >= hits[begin]) & (i <= hits[end - 1])
         i, j = i[heads], j[heads]
         run = equal_letters(text, item, i, j)
         long = run >= Q
@@ -173,13 +206,19 @@ def find(texts: list[bytes], known: Passages) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def telling(known: Passages, item: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Which passages are long enough to come from the item itself."""
+    whole = np.diff(np.append(known.starts, len(known.letters) - WINDOW)) - 1
+    return length >= np.minimum(TELLING, whole[item])
+
+
 def benchmark_blocks(benchmark: DataFrame):
     """The benchmark in blocks of a few MB, each as (ids, index), whatever its size."""
     rows = benchmark.select(F.col("item_id").cast("long"), "text").filter("text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BENCHMARK_BLOCK + 1)
     for k in range(blocks):
-        part = rows.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).toArrow().sort_by(
+        part = rows.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toArrow().sort_by(
             [("item_id", "ascending"), ("text", "ascending")])
         yield part["item_id"].to_pylist(), index_passages(raw_texts(part["text"].combine_chunks()))
 
@@ -193,8 +232,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     found = None
     for ids, known in benchmark_blocks(benchmark):
-        def work(block, ids=ids, known=known):
+        first_text = np.fromiter(map({i: n for n, i in reversed(list(enumerate(ids)))}.get, ids), np.int64, len(ids))
+
+        def work(block, ids=ids, known=known, first_text=first_text):
             text, item, cost, start, length = find(raw_texts(block.column(1)), known)
+            good = telling(known, item, length)
+            # An item id with several texts is one item.
+            text, item, cost, start, length = text[good], first_text[item[good]], cost[good], start[good], length[good]
             order = np.lexsort((start, cost, PER_EDIT * cost - length, item, text))
             text, item, cost, start, length = (x[order] for x in (text, item, cost, start, length))
             heads = np.flatnonzero(np.diff(text * (len(ids) + 1) + item, prepend=-1))
@@ -217,7 +261,8 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches, known=known):
             for block in sized_blocks(batches, at):
                 clean = np.ones(block.num_rows, bool)
-                clean[find(raw_texts(block.column(at)), known)[0]] = False
+                text, item, _, _, length = find(raw_texts(block.column(at)), known)
+                clean[text[telling(known, item, length)]] = False
                 yield block.filter(pa.array(clean))
         docs = docs.mapInArrow(run, docs.schema)
     return docs

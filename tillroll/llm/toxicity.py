@@ -2,8 +2,9 @@
 
 A word is the mean of the vectors of its character n-grams, so that an unseen
 spelling shares most of its vectors with known ones.  That mean goes through the
-softmax, and the odds of all words of a text add up, so that one insult counts
-in a long text too.
+softmax, and the odds of a text's words add up, so that one insult counts in a
+long text too.  Of a text longer than ``STRETCH`` words the worst stretch decides,
+so that length alone makes no text toxic.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ SIZE = 16
 FOLDS, HELD_OUT = 5, 0
 SAMPLE_TOXIC, SAMPLE_CLEAN = 1_000, 2_500
 KNOWN_WORDS = 400_000
+STRETCH = 300
 RARE = 0.05
 MARKS = string.punctuation.encode()
 
@@ -66,6 +68,14 @@ def text_odds(odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(_sums(np.exp(np.minimum(odds, 50)), counts), 1e-12))
 
 
+def worst_stretch(odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log odds of each text's stretch of up to ``STRETCH`` words that has the highest."""
+    parts = np.maximum(-(-counts // STRETCH), 1)
+    sizes, last = np.full(int(parts.sum()), STRETCH), np.cumsum(parts) - 1
+    sizes[last] = counts - STRETCH * (parts - 1)
+    return np.maximum.reduceat(text_odds(odds, sizes), last - parts + 1) if len(counts) else np.zeros(0)
+
+
 def fit(texts: list[bytes], labels: np.ndarray, steps: int = 120, rate: float = 0.5,
         decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Train n-gram vectors and the softmax together; returns each bucket's log odds and the bias.
@@ -141,7 +151,7 @@ class Scorer:
             self.known.update(zip(fresh, (word_means(self.value, grams, sizes) + self.bias).tolist()))
         counts = np.fromiter(map(len, split), np.int64, len(split))
         odds = np.fromiter((self.known[w] for t in split for w in t), np.float64, int(counts.sum()))
-        return text_odds(odds, counts)
+        return worst_stretch(odds, counts)
 
 
 def score(docs: DataFrame, value: np.ndarray, bias: float) -> DataFrame:
