@@ -68,6 +68,7 @@ def test_boilerplate_goes_and_content_stays(spark):
     for i, text, _ in pages:
         lines = text.split("\n")
         assert got[i].text == "\n".join([lines[1], lines[2], lines[4]]) and got[i].n_dropped == 2
+    assert {(r["__site"], r.key, r.score) for r in got.values()} == {("y", "z", "x")}      # columns of the input stay
     assert {got[i].text for i, *_ in copies} == {"same first line\nsame second line"}
     assert [got[i].text for i in (200, 201, 202)] == ["Menu home\nx", None, ""]
 
@@ -215,6 +216,19 @@ def test_excerpts_from_anywhere_in_an_item_are_found(size):
     assert {(i, i) for i in range(40)} <= set(zip(found[0].tolist(), found[1].tolist()))
 
 
+def test_boilerplate_equals_a_plain_count_of_pages(spark):
+    # Pages made up of few different lines, so that shares fall on both sides of the limit.
+    rng = random.Random(12)
+    names = [sentence(rng, 4) for _ in range(60)]
+    rows = [(i, "\n".join(names[min(int(rng.expovariate(0.08)), 59)] for _ in range(rng.randint(1, 5))), f"s{i % 2}") for i in range(300)]
+    pages = {s: {frozenset(t.split("\n")) for _, t, h in rows if h == s} for s in ("s0", "s1")}
+    often = {s: {line for line, n in Counter(line for page in found for line in page).items()
+                 if n >= line_dedup.MIN_PAGES and n > line_dedup.RATIO * len(found)} for s, found in pages.items()}
+    want = {i: "\n".join(line for line in t.split("\n") if line not in often[s]) for i, t, s in rows}
+    assert all(0 < len(lines) < 60 for lines in often.values())
+    assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate(table(spark, rows)).collect()} == want
+
+
 def test_common_phrases_are_no_leaks_and_an_item_with_two_texts_is_one(spark):
     # Questions made up for the test.
     items = [(1, "Which river has the most dams in the United States of America?"), (1, "Name the river with the most dams of all in America"),

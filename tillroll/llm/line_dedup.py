@@ -21,6 +21,13 @@ def _site(host: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(host).cast("string")), F.lit(""))
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """The name, lengthened until no column of the documents has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATIO,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """(site, lines): hashes of the lines that more than ``ratio`` of a site's different pages contain.
@@ -48,13 +55,14 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO
     judge.  With ``report`` the columns ``n_lines`` and ``n_dropped`` (lines
     before, and lines taken out) are added.
     """
+    site, common, lines, left = (_free_name(docs, name) for name in (SITE, FREQUENT, LINES, RARE))
     # Stored, the table has a known size: Spark broadcasts it only below its own threshold.
-    frequent = stored(boilerplate_lines(docs, host, ratio, min_pages), "boilerplate")
-    rare = F.filter(LINES, lambda line: (F.trim(line) == "") | ~F.array_contains(FREQUENT, _key(line)))
-    marked = (docs.withColumn(SITE, _site(host)).join(frequent, SITE, "left")
-              .withColumn(LINES, F.split("text", "\n"))
-              .withColumn(RARE, F.when(F.col(FREQUENT).isNull(), F.col(LINES)).otherwise(rare)))
-    counts = [F.coalesce(F.size(LINES), F.lit(0)).alias("n_lines"),
-              F.coalesce(F.size(LINES) - F.size(RARE), F.lit(0)).alias("n_dropped")] if report else []
-    return marked.select(*[F.array_join(RARE, "\n").alias("text") if c == "text" else F.col(c)
+    frequent = stored(boilerplate_lines(docs, host, ratio, min_pages), "boilerplate").toDF(site, common)
+    rare = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains(common, _key(line)))
+    marked = (docs.withColumn(site, _site(host)).join(frequent, site, "left")
+              .withColumn(lines, F.split("text", "\n"))
+              .withColumn(left, F.when(F.col(common).isNull(), F.col(lines)).otherwise(rare)))
+    counts = [F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+              F.coalesce(F.size(lines) - F.size(left), F.lit(0)).alias("n_dropped")] if report else []
+    return marked.select(*[F.array_join(left, "\n").alias("text") if c == "text" else F.col(c)
                            for c in docs.columns], *counts)
