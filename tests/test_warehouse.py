@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import facts, orders
+from tillroll.operators.layout import clustered
 from tillroll.operators.quality import GateFailed
 from tillroll.plans import reference_sql, warehouse
 from tests.helpers import assert_same_rows, duck, rows_of
@@ -13,7 +14,7 @@ from tests.helpers import assert_same_rows, duck, rows_of
 COMPARED = [
     "upsert_product_dim", "insert_new_users", "conform_order_lines", "assign_order_ids",
     "append_order_facts", "reload_order_facts_idempotent", "category_sales_snapshot",
-    "dedupe_rerun_facts", "layout_order_facts",
+    "dedupe_rerun_facts", "layout_order_facts", "cluster_order_facts",
 ]
 
 
@@ -77,6 +78,40 @@ def test_layout_sorts_each_file_by_user_then_product(spark, odd, scratch):
         assert keys == sorted(keys), path
 
 
+def _share_of_files_read(files, key, values):
+    """The mean share of files whose stored range of ``key`` can hold a value."""
+    ranges = []
+    for path in files:
+        meta = pq.read_metadata(path)
+        column = meta.schema.names.index(key)
+        stats = [meta.row_group(g).column(column).statistics for g in range(meta.num_row_groups)]
+        ranges.append([(s.min, s.max) for s in stats if s.has_min_max])
+    return sum(any(a <= v <= b for a, b in r) for v in values for r in ranges) / len(values) / len(files)
+
+
+def test_clustered_facts_skip_files_for_each_of_three_keys(spark, small, scratch):
+    laid = warehouse.cluster_order_facts(spark, small, lake=scratch, files=64)
+    files = [f.removeprefix("file://") for f in laid.inputFiles()]
+    assert len(files) == 64
+    by_month = os.path.join(scratch, "by_month")
+    warehouse.layout_order_facts(spark, small, out=by_month)
+    months = glob.glob(os.path.join(by_month, "*", "*.parquet"))
+    values = {k: [r[0] for r in laid.where(F.col(k).isNotNull()).select(k).distinct().collect()]
+              for k in ("order_date", "user_id", "product_id")}
+    shares = {k: _share_of_files_read(files, k, v) for k, v in values.items()}
+    assert max(shares.values()) < 0.5, shares
+    assert shares["product_id"] < _share_of_files_read(months, "product_id", values["product_id"]) / 2
+
+
+def test_clustering_spreads_one_hot_key_and_takes_empty_tables(spark):
+    rows = spark.range(4000).selectExpr("if(id % 3 = 0, id, 7) AS user_id", "cast(null AS date) AS day", "id % 2 AS _cell_of")
+    laid = clustered(rows, ["user_id", "day"], 8)
+    assert rows_of(laid) == rows_of(rows)
+    sizes = [r["count"] for r in laid.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 4000 / 2
+    assert clustered(rows.limit(0), ["user_id", "day"], 8).count() == 0
+
+
 def test_upsert_quarantines_refused_rows_with_a_reason(spark, odd, scratch):
     out = os.path.join(scratch, "dim")
     warehouse.upsert_product_dim(spark, odd, out=out)

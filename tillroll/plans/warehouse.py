@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from tillroll.functions.dates import parse_run_ts, run_ts_col
 from tillroll.operators import facts as fact_ops
 from tillroll.operators import orders, warehouse
+from tillroll.operators.layout import clustered
 from tillroll.operators.products import enrich_products
 from tillroll.operators.quality import GateFailed, foreign_key_violations, key_violations
 from tillroll.plans import DEFAULT_RUN_TS
@@ -268,6 +269,19 @@ def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
                        month.alias("order_month"))
 
 
+def cluster_order_facts(spark: SparkSession, folder: str, lake: str | None = None,
+                        files: int | None = None) -> DataFrame:
+    """Rewrite the facts so that a look-up by date, by user or by product alone skips most files.
+
+    The month layout serves dates and users; there, one product's orders lie in
+    every file.  ``files`` defaults to the session's shuffle partitions.
+    """
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fact = read_table(spark, folder, "order_fact")
+    return write_parquet(clustered(fact, ["order_date", "user_id", "product_id"], files),
+                         run_dir(spark, lake, "warehouse/order_fact_clustered"), mode="errorifexists")
+
+
 def _is_stored(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(1).collect()
