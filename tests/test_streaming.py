@@ -83,10 +83,24 @@ def test_streamed_upserts_equal_one_batch_merge(spark, request, scratch, which):
     root = os.path.join(scratch, "dim")
     _run_rounds(spark, "products", folder, scratch,
                 lambda s, c: streaming.start_product_upserts(s, dim, root, c, "2025-01-02 06:00:00"))
-    got = streaming.read_latest_version(spark, root)
+    got = streaming.read_product_dim(spark, root)
     assert rows_of(got) == rows_of(warehouse.upsert_product_dim(spark, folder))
 
 
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, small, scratch):
+    dim, products = read_table(spark, small, "product_dim"), read_table(spark, small, "products")
+    source, root, checkpoint = (os.path.join(scratch, n) for n in ("source", "dim", "checkpoint"))
+    files = []
+    one = products.where(F.col("price").isNotNull()).orderBy("src_pos").limit(1)
+    for part in (products, one.withColumn("src_pos", F.lit(10 ** 6).cast(products.schema["src_pos"].dataType))):
+        part.write.mode("append").parquet(source)
+        stream = streaming.file_stream(spark, source, products.schema)
+        streaming.start_product_upserts(stream, dim, root, checkpoint, "2025-01-02 06:00:00", buckets=8).awaitTermination()
+        files.append({f.split("/table/")[1].rsplit("/", 1)[0] for f in streaming.read_product_dim(spark, root).inputFiles()})
+    assert len(files[0]) == len(files[1]) == 8
+    assert len(files[1] - files[0]) == 1
+
+
 def test_streamed_landing_equals_the_batch_landing(spark, odd, scratch):
     raw = os.path.join(scratch, "raw")
     _run_rounds(spark, "api_payloads", odd, scratch,

@@ -14,6 +14,7 @@ from tillroll.functions.dates import parse_run_ts
 from tillroll.operators import metrics, orders
 from tillroll.operators.products import enrich_products
 from tillroll.operators.warehouse import split_product_rows, upsert_products
+from tillroll.schemas import PRODUCT_DIM
 from tillroll.sources import payloads as pl
 
 Trigger = dict
@@ -145,48 +146,107 @@ def start_cart_dedupe(carts: DataFrame, table: str, checkpoint: str,
     return _start(writer, checkpoint, trigger, "cart_dedupe")
 
 
-def _upsert_writer(product_dim: DataFrame, run_ts: str):
-    """Merge one micro-batch of products into the dimension, as a new version.
+# --- the product dimension in key buckets --------------------------------------
 
-    The version keeps, besides the dimension, each key's first and last
-    accepted batch rows seen so far (at most two rows per product).  The
-    dimension is the batch merge of the original table with those rows, so
-    the result after the whole stream does not depend on arrival order or
-    batch sizes.  A replayed micro-batch starts again from the version before
-    it and rewrites its own, so nothing is applied twice.
+_PLACES = "bucket int, version bigint, buckets int"
+
+
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.hash(F.col(key).cast("bigint")), F.lit(buckets)).alias("bucket")
+
+
+def _buckets_of(df: DataFrame) -> list[int]:
+    """The buckets that occur; there are no more than the table was made with."""
+    return [r.bucket for r in df.select("bucket").distinct().collect()]
+
+
+def _write_buckets(df: DataFrame, key: str, buckets: int, path: str) -> None:
+    (df.withColumn("bucket", _bucket(key, buckets)).repartition("bucket")
+       .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def _read_buckets(spark: SparkSession, schema: StructType, root: str, part: str,
+                  places: dict[int, int]) -> DataFrame:
+    """The rows of ``part`` in the given buckets, each from the version that holds it."""
+    paths = [os.path.join(root, part, f"v={version}", f"bucket={bucket}") for bucket, version in sorted(places.items())]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+_FIRST = -1     # the version that holds the dimension as it was before the stream
+
+
+def _places(spark: SparkSession, root: str, version: int) -> tuple[dict[int, int], int]:
+    """Which version holds each bucket, as of ``version``, and how many buckets there are."""
+    rows = spark.read.schema(_PLACES).parquet(os.path.join(root, "places", f"v={version}")).collect()
+    return {r.bucket: r.version for r in rows if r.bucket is not None}, rows[0].buckets
+
+
+def read_product_dim(spark: SparkSession, root: str) -> DataFrame | None:
+    """The product dimension as of the last committed micro-batch; none before the first."""
+    version = latest_version(spark, root)
+    if version is None:
+        return None
+    return _read_buckets(spark, PRODUCT_DIM, root, "table", _places(spark, root, version)[0])
+
+
+def _upsert_writer(product_dim: DataFrame, run_ts: str, buckets: int):
+    """Merge one micro-batch of products into the buckets of the dimension that it touches.
+
+    Each version lists which earlier version holds each bucket, so buckets
+    without a product of the batch keep their files.  Besides the dimension,
+    a bucket keeps each key's first and last accepted batch rows seen so far (at
+    most two rows per product).  It is the batch merge of the original bucket
+    with those rows, so the result after the whole stream does not depend on
+    arrival order or batch sizes.  A replayed micro-batch starts again from the
+    version before it and rewrites its own, so nothing is applied twice.
     """
     def write(batch: DataFrame, batch_id: int, root: str) -> None:
         spark = batch.sparkSession
         base = latest_version(spark, root, before=batch_id)
+        original = os.path.join(root, "table", f"v={_FIRST}")
+        if base is None:
+            _write_buckets(product_dim, "product_id", buckets, original)
+        stored = spark.read.schema("product_id bigint, bucket int").parquet(original)
+        first = {b: _FIRST for b in _buckets_of(stored)}
+        places, count = (first, buckets) if base is None else _places(spark, root, base)
+
         clean = enrich_products(batch)
         accepted, rejected = split_product_rows(clean)
         accepted = accepted.select(*clean.columns)
-        if base is not None:
-            seen = spark.read.schema(accepted.schema).parquet(os.path.join(root, "rows", f"v={base}"))
-            accepted = seen.unionByName(accepted)
+        touched = _buckets_of(accepted.select(_bucket("id", count)))
+        seen = _read_buckets(spark, accepted.schema, root, "rows",
+                             {b: places[b] for b in touched if places.get(b, _FIRST) != _FIRST})
+        accepted = seen.unionByName(accepted)
         keyed = accepted.groupBy("id").agg(F.min("src_pos").alias("_lo"), F.max("src_pos").alias("_hi"))
         kept = (accepted.join(keyed, "id")
                         .where((F.col("src_pos") == F.col("_lo")) | (F.col("src_pos") == F.col("_hi")))
                         .drop("_lo", "_hi").dropDuplicates(["src_pos"]))
-        rows_path = os.path.join(root, "rows", f"v={batch_id}")
-        kept.write.mode("overwrite").parquet(rows_path)
-        kept = spark.read.schema(accepted.schema).parquet(rows_path)
-        merged, _ = upsert_products(product_dim, kept, run_ts)
-        merged.write.mode("overwrite").parquet(os.path.join(root, "table", f"v={batch_id}"))
+        _write_buckets(kept, "id", count, os.path.join(root, "rows", f"v={batch_id}"))
+        places_now = {b: batch_id for b in touched}
+        merged, _ = upsert_products(
+            _read_buckets(spark, PRODUCT_DIM, root, "table", {b: _FIRST for b in touched if b in first}),
+            _read_buckets(spark, accepted.schema, root, "rows", places_now), run_ts)
+        _write_buckets(merged, "product_id", count, os.path.join(root, "table", f"v={batch_id}"))
         rejected.write.mode("overwrite").parquet(os.path.join(root, "_quarantine", f"v={batch_id}"))
+        listed = [(b, v, count) for b, v in (places | places_now).items()] or [(None, None, count)]
+        (spark.createDataFrame(listed, _PLACES).coalesce(1)
+              .write.mode("overwrite").parquet(os.path.join(root, "places", f"v={batch_id}")))
     return write
 
 
 def start_product_upserts(products: DataFrame, product_dim: DataFrame, root: str, checkpoint: str,
-                          run_ts: str | None = None, trigger: Trigger | None = None) -> StreamingQuery:
+                          run_ts: str | None = None, trigger: Trigger | None = None,
+                          buckets: int = 16) -> StreamingQuery:
     """Enrich and merge each micro-batch of products into the product dimension.
 
     ``product_dim`` is the dimension before the stream started; the current
-    dimension is ``read_latest_version(spark, root)``.
+    dimension is ``read_product_dim(spark, root)``.  It is kept in ``buckets``
+    parts by key, fixed by the first micro-batch; choose as many as keep one
+    part near the size of a file.
     """
     run_ts = parse_run_ts(run_ts)
     writer = products.writeStream.foreachBatch(
-        _versioned(root, _upsert_writer(product_dim, run_ts)))
+        _versioned(root, _upsert_writer(product_dim, run_ts, buckets)))
     return _start(writer, checkpoint, trigger, "product_upserts")
 
 
