@@ -1,6 +1,7 @@
 """URL rules against trying every rule, and page texts against the text that pages were made from."""
 
 import random
+from dataclasses import replace
 
 from tillroll.llm import html_text, url_filter
 
@@ -29,6 +30,50 @@ def test_verdicts_equal_trying_every_rule(spark):
     assert url_filter.judge(pages.limit(0)).count() == 0
 
 
+def made_up_rules(rng, words, count):
+    """Rules of one to four words, with gaps and open ends, made up for the test."""
+    names = {" ".join(rng.choice(["", "", "* "]) + rng.choice(words) + rng.choice(["", "", "", "*"])
+                      for _ in range(rng.randint(1, 4))) for _ in range(count)}
+    return tuple(url_filter.words_rule(rng.choice(["allow", "block"]), n) for n in sorted(names))
+
+
+def plain_words_fit(name, url):
+    """Whether a url holds the words of a rule, by walking over its tokens."""
+    tokens, steps, gap = url_filter.TOKEN.findall(url.lower()), [], True
+    for word in name.split():
+        if word != "*":
+            steps.append((word, gap))
+        gap = word == "*"
+    places = {-1}
+    for word, gap in steps:
+        def same(t):
+            return t.startswith(word[:-1]) if word.endswith("*") else t == word
+        places = {i for i, t in enumerate(tokens) if same(t) and any(p < i if gap else p == i - 1 for p in places)}
+    return bool(places)
+
+
+def test_thousands_of_word_rules_equal_trying_each_and_few_expressions_run(spark):
+    rng = random.Random(8)
+    words = [a + b for a in ("go", "ba", "ri", "ka", "lo", "mu", "ze", "pi") for b in ("n", "st", "x7", "rk", "l", "d2", "mm", "q")]
+    common = words[:4]
+    rules = made_up_rules(rng, words + common * 8, 4000)
+    urls = ["https://" + "".join(rng.choice(common * 8 + words) + rng.choice("./-_?=&%") for _ in range(rng.randint(1, 9)))
+            for _ in range(150)] + ["https://", "x", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in url_filter.judge(pages, (), rules).collect():
+        whole = (urls[r.page_id] or "").partition("://")[2]
+        fits = [(len(x.name), x.name, x.verdict) for x in rules if plain_words_fit(x.name, whole)]
+        assert (r.word_rule, r.verdict) == (max(fits)[1:] if fits else (None, "allow")), urls[r.page_id]
+    several = tuple(r for r in rules if len(set(r.tokens)) > 1)
+    counts = url_filter.token_counts(pages, several)
+    index = url_filter.RuleIndex(several, counts)
+    for token, filed in index.by_token.items():
+        assert all(counts.get(token, 0) == min(counts.get(t, 0) for t in r.tokens) for r in filed)
+    by_first_token = url_filter.RuleIndex(tuple(replace(r, tokens=r.tokens[:1]) for r in several), {})
+    runs, more_runs = (sum(len(i.candidates(u)) for u in urls if u) for i in (index, by_first_token))
+    assert runs < more_runs and runs < len(urls) * len(several) / 10
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>";</script></head><body class="has-sidebar">
 <header><h2>Site name</h2></header><nav><ul><li><a href="/">Home</a></li></ul></nav><div id="cookie-notice">We use cookies</div>
 <div class="ad">Buy &lt;now&gt;</div><%s><h1>A &amp; B</h1><p><b>First  line<br>goes&nbsp;on<br><p>Second <a href='>'>with link</a>, end.</p>

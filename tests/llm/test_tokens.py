@@ -56,3 +56,14 @@ def test_files_give_back_every_document(tokenizers, odd_docs, odd_rows, no_docs)
     ids, mask = token_files.sequence(token_files.open_file(first.ids), 3)
     assert ids[mask].tolist() == every[3 * 64:4 * 64][:mask.sum()] and len(ids) == 64
     assert token_files.read_documents(token_files.write(no_docs, uuid.uuid4().hex, path, end=2)).count() == 0
+
+
+def test_long_unbroken_words_equal_the_library(tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    library, codec, rng = Tokenizer.from_file(path), bpe.codec(bpe.tokenizer_json(path)), random.Random(5)
+    parts = [list("abcdefghijklmnopqrstuvwxyz"), ["a", "a", "b"], ["the", "ing", "tion", "er", "s"], list("éüaa日本")]
+    texts = ["".join(rng.choice(p) for _ in range(n)) for p in parts for n in (999, 1001, 30_000)]
+    texts += ["a" * 5001, "x " + "=" * 4097 + "-" * 3000 + " y", "\n" * 3000, "0" * 1500]
+    ids, sizes = codec.encode(texts)
+    assert ids.tolist() == [i for t in texts for i in library.encode(t, add_special_tokens=False).ids]
+    assert codec.decode(ids, sizes) == texts

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from tillroll.llm.common import WordIds, map_blocks, spans
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
+LONG = 1_000
+
 
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files, mapped to the byte."""
@@ -57,6 +60,7 @@ class Codec:
         keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in merges], np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], np.arange(len(keys))[order]
+        self.place_of = np.argsort(order)
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         self.byte_ids = np.zeros(256, np.int64)
         for letter, byte in letters.items():
@@ -77,12 +81,17 @@ class Codec:
         """Token ids of all words in one flat array, and how many each word has.
 
         Every round merges, in each word, all places of its lowest-ranked pair.
-        Words without a known pair are done and leave the array.
+        Words without a known pair are done and leave the array.  A word of over
+        ``LONG`` bytes needs many rounds of its own, so it is merged apart.
         """
+        done_symbols, done_owner = [], []
+        for i in [i for i, w in enumerate(words) if len(w) > LONG]:
+            done_symbols.append(self.merge_long(words[i]))
+            done_owner.append(np.full(len(done_symbols[-1]), i))
+            words[i] = b""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), sizes)
-        done_symbols, done_owner = [], []
         while len(symbols):
             pair = symbols[:-1] * self.size + symbols[1:]
             at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
@@ -116,6 +125,60 @@ class Codec:
         return (np.concatenate([np.zeros(0, np.int64), *done_symbols])[order],
                 np.bincount(owner, minlength=len(words)))
 
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols, or the number of merges where it has none."""
+        pair = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+        return np.where(self.keys[at] == pair, self.ranks[at], len(self.keys))
+
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one long word, in rounds that touch only the places of their pair.
+
+        The places of every pair wait under its rank.  A round takes those of the
+        lowest rank, merges them at once and files the pairs that arise, so all
+        rounds together look at each place a few times however long the word is.
+        """
+        symbols = np.append(self.byte_ids[np.frombuffer(word, np.uint8)], -1)
+        end = len(symbols) - 1
+        after, before = np.arange(1, end + 2), np.arange(-1, end)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def file(places: np.ndarray) -> None:
+            rank = self.pair_ranks(symbols[places], symbols[after[places]])
+            order = np.argsort(rank, kind="stable")
+            order = order[:np.searchsorted(rank[order], len(self.keys))]
+            rank, places = rank[order], places[order]
+            heads = np.flatnonzero(np.diff(rank, prepend=-1)).tolist()
+            for a, b in zip(heads, [*heads[1:], len(rank)]):
+                if (key := int(rank[a])) not in waiting:
+                    waiting[key] = []
+                    heappush(ranks, key)
+                waiting[key].append(places[a:b])
+
+        file(np.arange(end - 1))
+        while ranks:
+            lowest = heappop(ranks)
+            places = np.unique(np.concatenate(waiting.pop(lowest)))
+            left, right = divmod(int(self.keys[self.place_of[lowest]]), self.size)
+            # Places whose symbols were merged away since they were filed hold another pair, or -1.
+            places = places[(symbols[places] == left) & (symbols[after[places]] == right)]
+            if left == right and len(places) > 1:
+                # In a run such as "aaaa" the pairs overlap: take every second one, from the left.
+                fresh = np.append(True, after[places[:-1]] != places[1:])
+                heads = np.flatnonzero(fresh)
+                places = places[(np.arange(len(places)) - np.repeat(heads, np.diff(np.append(heads, len(places))))) % 2 == 0]
+            if not len(places):
+                continue
+            gone = after[places]
+            symbols[places], symbols[gone] = self.merged[lowest], -1
+            after[places] = after[gone]
+            before[after[places]] = places
+            touched = np.concatenate([places, before[places]])
+            touched = np.unique(touched[touched >= 0])
+            file(touched[after[touched] < end])
+        return symbols[symbols >= 0]
+
     def split(self, text: str) -> list[str]:
         if self.split_special is None or not any(s in text for s in self.special):
             return WORDS.findall(text)
