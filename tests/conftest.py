@@ -13,7 +13,7 @@ import pytest
 
 from tillroll.session import local_session
 
-PROJECT_TABLES = ["products", "carts", "users", "api_payloads", "product_dim", "user_dim",
+PROJECT_TABLES = ["products", "carts", "users", "api_payloads", "product_dim", "product_dim_history", "user_dim",
                   "order_fact"]
 
 

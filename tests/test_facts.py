@@ -8,7 +8,7 @@ FACT_QUERIES = [
     "user_order_summary", "city_revenue", "top_products_per_category", "category_month_rollup",
     "price_bucket_revenue", "weekday_sales", "top_customers", "new_vs_returning_customers",
     "cart_totals", "repeat_customer_rate", "rfm_segments", "stale_dimension_rows",
-    "lookup_user_orders", "cohort_retention", "category_share_shift",
+    "lookup_user_orders", "cohort_retention", "category_share_shift", "sales_anomalies",
 ]
 QUALITY_QUERIES = ["check_foreign_keys", "check_primary_keys", "validate_products_gate"]
 

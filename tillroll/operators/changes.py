@@ -64,3 +64,22 @@ def reconcile_carts(fact: DataFrame, lines: DataFrame) -> DataFrame:
                .otherwise("changed"))
     return both.select("cart_id", "stored_lines", "stored_amount", "today_lines", "today_amount",
                        status.alias("status"))
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows of ``after`` that are new or differ from the row of ``before`` with their key.
+
+    ``change`` is 'insert' or 'update' and ``record`` the whole row.  Two nulls are
+    equal.  Both tables have the same columns and unique keys that are never null.
+    """
+    old = before.select(F.col(key).alias("_key"), F.struct(*after.columns).alias("_old"))
+    new = after.select(F.col(key).alias("row_key"), F.struct(*after.columns).alias("record"))
+    return (new.join(old, F.col("row_key") == F.col("_key"), "left")
+            .where(null_safe_differs(F.col("record"), F.col("_old")))
+            .select("row_key", F.when(F.col("_key").isNull(), "insert").otherwise("update").alias("change"), "record"))
+
+
+def change_records(changed: DataFrame, table: str) -> DataFrame:
+    """Changed rows of a table in the form that is common to all tables, each row as a JSON object."""
+    return changed.select(F.lit(table).alias("table_name"), "row_key", "change", F.to_json("record", {
+        "ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("record"))

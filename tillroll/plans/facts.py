@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import facts
+from tillroll.operators import anomalies, facts
 from tillroll.sources import read_table
 
 
@@ -91,3 +91,8 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_share_shift(spark: SparkSession, folder: str) -> DataFrame:
     return facts.category_share_shift(_fact(spark, folder), _products(spark, folder))
+
+
+def sales_anomalies(spark: SparkSession, folder: str, days: int = 28, least_score: float = 3.5) -> DataFrame:
+    """Days on which a category sold unusually much or little: broken loads, wrong prices, real surprises."""
+    return anomalies.sales_anomalies(daily_category_revenue(spark, folder), days, least_score)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.functions.dates import parse_run_ts
-from tillroll.operators import pricing
+from tillroll.functions.labels import stock_units
+from tillroll.operators import pricing, stock
+from tillroll.operators.orders import order_lines
 from tillroll.operators.products import enrich_products
 from tillroll.plans import DEFAULT_RUN_TS
 from tillroll.session import run_dir
@@ -34,3 +36,9 @@ def stock_cover(spark: SparkSession, folder: str, as_of: str = "2024-12-01", day
     """How many days each product's stock will last, to decide what to reorder."""
     return pricing.stock_cover(enrich_products(read_table(spark, folder, "products")),
                                read_table(spark, folder, "order_fact"), as_of, days)
+
+
+def allocate_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of today's order lines can be delivered from stock, first come first served."""
+    lines = order_lines(read_table(spark, folder, "carts"), read_table(spark, folder, "products"))
+    return stock.allocate_stock(lines, stock_units(F.col("product_id")))

@@ -18,13 +18,15 @@ from pyspark.errors import AnalysisException
 from tillroll.functions.dates import parse_run_ts, run_ts_col
 from tillroll.operators import facts as fact_ops
 from tillroll.operators import orders, warehouse
+from tillroll.operators.changes import change_records, changed_rows
 from tillroll.operators.layout import clustered
 from tillroll.operators.products import enrich_products
 from tillroll.operators.quality import GateFailed, foreign_key_violations, key_violations
+from tillroll.operators.restore import restore_star_schema
 from tillroll.plans import DEFAULT_RUN_TS
 from tillroll.schemas import CATEGORY_SALES, WAREHOUSE
 from tillroll.session import lake_dir, run_dir
-from tillroll.sinks import write_parquet
+from tillroll.sinks import write_json_records, write_parquet
 from tillroll.sources import read_table
 from tillroll.sources.payloads import parse_carts
 from tillroll.sources.tables import table_path
@@ -155,19 +157,22 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.assign_order_ids(lines, start).select("cart_src_pos", "item_pos", "order_id")
 
 
+def _new_facts(spark: SparkSession, folder: str, run_ts: str, idempotent: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The batch's new facts and its refused lines."""
+    products = warehouse.product_keys_after_upsert(read_table(spark, folder, "product_dim"),
+                                                   enrich_products(read_table(spark, folder, "products")))
+    users, _ = merged_user_dim(spark, folder, run_ts)
+    return warehouse.append_facts(read_table(spark, folder, "order_fact"), _lines(spark, folder), users, products,
+                                  run_ts, idempotent=idempotent)
+
+
 def _load_facts(spark: SparkSession, folder: str, lake: str | None, run_ts: str,
                 idempotent: bool) -> DataFrame:
     """Write the batch's new facts beside the stored ones and return both together."""
-    run_ts = parse_run_ts(run_ts)
     out = run_dir(spark, lake, "warehouse/order_fact")
-    products = warehouse.product_keys_after_upsert(read_table(spark, folder, "product_dim"),
-                                                   enrich_products(read_table(spark, folder, "products")))
-    users, _ = merged_user_dim(spark, folder, run_ts)
-    target = read_table(spark, folder, "order_fact")
-    new, rejected = warehouse.append_facts(target, _lines(spark, folder), users, products,
-                                           run_ts, idempotent=idempotent)
+    new, rejected = _new_facts(spark, folder, parse_run_ts(run_ts), idempotent)
     write_parquet(rejected, os.path.join(out, "_quarantine"))
-    return target.unionByName(write_parquet(new, os.path.join(out, "table")))
+    return read_table(spark, folder, "order_fact").unionByName(write_parquet(new, os.path.join(out, "table")))
 
 
 def append_order_facts(spark: SparkSession, folder: str, lake: str | None = None,
@@ -239,6 +244,35 @@ def rebuild_order_facts(spark: SparkSession, folder: str, lake: str | None = Non
     return write_parquet(facts, os.path.join(out, "table"))
 
 
+def restore_warehouse(spark: SparkSession, folder: str, lake: str | None = None,
+                      as_of: str = "2024-10-01 00:00:00") -> DataFrame:
+    """Put the star schema back to how it stood at ``as_of``, in a new location; returns its products.
+
+    The tables read stay as they are, so a restore can itself be undone.
+    """
+    out = run_dir(spark, lake, "warehouse/restored")
+    names = ["product_dim", "product_dim_history", "user_dim", "order_fact"]
+    restored = restore_star_schema(*[read_table(spark, folder, name) for name in names], parse_run_ts(as_of))
+    return {name: write_parquet(restored[name], os.path.join(out, f"{name}.parquet")) for name in names}["product_dim"]
+
+
+def export_warehouse_changes(spark: SparkSession, folder: str, lake: str | None = None,
+                             run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Write what today's load changes in the star schema as JSON records, for systems that follow it.
+
+    Facts are only ever appended, so the stored ones are not compared.
+    """
+    run_ts = parse_run_ts(run_ts)
+    products, _ = merged_product_dim(spark, folder, run_ts)
+    users, _ = merged_user_dim(spark, folder, run_ts)
+    facts, _ = _new_facts(spark, folder, run_ts)
+    appended = facts.select(F.col("order_id").alias("row_key"), F.lit("insert").alias("change"), F.struct("*").alias("record"))
+    changes = [change_records(changed_rows(read_table(spark, folder, "product_dim"), products, "product_id"), "product_dim"),
+               change_records(changed_rows(read_table(spark, folder, "user_dim"), users, "user_id"), "user_dim"),
+               change_records(appended, "order_fact")]
+    return write_json_records(reduce(DataFrame.unionByName, changes), run_dir(spark, lake, "exports/warehouse_changes"))
+
+
 NULL_MONTH = "__null__"
 
 
