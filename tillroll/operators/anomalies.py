@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillroll.operators.common import stored
@@ -9,10 +11,21 @@ from tillroll.operators.common import stored
 MAD_TO_SIGMA = 0.6745     # median distance from the median of a normal distribution, in standard deviations
 
 
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
 def _median(values: Column) -> Column:
     """Median of an array, null if it is empty; of an even number of values the mean of the middle two."""
-    ranked, n = F.array_sort(values), F.size(values)
-    return (F.get(ranked, F.floor((n - 1) / 2).cast("int")) + F.get(ranked, F.floor(n / 2).cast("int"))) / 2
+    low, high = (F.floor((F.size(values) - k) / 2).cast("int") for k in (1, 0))
+    return _with(F.array_sort(values), lambda ranked: (F.get(ranked, low) + F.get(ranked, high)) / 2)
+
+
+def _median_and_spread(values: Column) -> Column:
+    """The median, and the median distance from it."""
+    return _with(_median(values), lambda middle: F.struct(
+        middle.alias("expected"), _median(F.transform(values, lambda x: F.abs(x - middle))).alias("spread")))
 
 
 def sales_anomalies(daily: DataFrame, days: int = 28, least_score: float = 3.5) -> DataFrame:
@@ -33,10 +46,7 @@ def sales_anomalies(daily: DataFrame, days: int = 28, least_score: float = 3.5)
               .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue")))
     before = Window.partitionBy("category").orderBy("order_date").rowsBetween(-days, -1)
     judged = (series.withColumn("_before", F.collect_list(F.col("revenue").cast("double")).over(before))
-              .where(F.size("_before") == days)
-              .withColumn("expected", _median(F.col("_before")))
-              .withColumn("_spread", _median(F.transform("_before", lambda x: F.abs(x - F.col("expected")))))
-              .where("_spread > 0"))
-    score = F.lit(MAD_TO_SIGMA) * (F.col("revenue").cast("double") - F.col("expected")) / F.col("_spread")
-    return (judged.select("category", "order_date", "revenue", "expected", score.alias("score"))
-            .where(F.abs("score") >= least_score))
+              .where(F.size("_before") == days).withColumn("_usual", _median_and_spread(F.col("_before")))
+              .select("category", "order_date", "revenue", "_usual.*").where("spread > 0"))
+    score = F.lit(MAD_TO_SIGMA) * (F.col("revenue").cast("double") - F.col("expected")) / F.col("spread")
+    return judged.select("category", "order_date", "revenue", "expected", score.alias("score")).where(F.abs("score") >= least_score)
