@@ -299,6 +299,31 @@ def test_recommendations_are_top_scores_of_the_factors(spark, small):
             assert r["already_bought"] == ((user, r["product_id"]) in bought)
 
 
+def test_best_products_equal_all_scores_but_score_few(spark, monkeypatch):
+    # Made-up factors in 40 groups, some negative; a third of the products have equal factors.
+    monkeypatch.setattr(recommendations, "CELL", 16)
+    monkeypatch.setattr(recommendations, "SEARCHES", 50)
+    monkeypatch.setattr(recommendations, "STRONG", 5)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 6))
+    products = (centres[rng.integers(0, 40, 900)] + rng.normal(scale=0.1, size=(900, 6))).astype(np.float32)
+    products[:300] = products[0]
+    users = (centres[rng.integers(0, 40, 200)]).astype(np.float32)
+    frames = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id int, features array<float>") for m in (users, products)]
+    cells = [r["n"] for r in recommendations.product_cells(frames[1]).groupBy("cell").agg(F.count("id").alias("n")).collect()]
+    assert sum(cells) == 900 and max(cells) < 100
+    for k, items in ((7, frames[1]), (7, frames[1].where("id < 4"))):
+        found = {}
+        for r in recommendations.best_products(frames[0], items, k).orderBy("user", "rank").collect():
+            found.setdefault(r["user"], []).append(r)
+        scores = users @ products[:items.count()].T
+        for user, rows in found.items():
+            assert [r["rank"] for r in rows] == list(range(1, min(k, scores.shape[1]) + 1))
+            assert [r["score"] for r in rows] == pytest.approx(np.sort(scores[user])[::-1][:k].tolist(), rel=1e-4, abs=1e-5)
+            assert len({r["item"] for r in rows}) == len(rows)
+        assert len(found) == 200
+
+
 def test_recommendations_find_held_out_purchases(spark):
     # Made-up purchases in two taste groups: users 0-29 buy products 0-9,
     # users 30-59 buy products 10-19.  One purchase per user is held out.

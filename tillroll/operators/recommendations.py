@@ -2,18 +2,30 @@
 
 Each (customer, product) pair that was bought gets a confidence that grows with
 the units bought; alternating least squares factorises that sparse matrix into
-customer and product factors.  Both factor tables are split into blocks that
-are joined block by block, so neither is ever held whole by one task.
+customer and product factors.  Products with similar factors are kept together
+in cells, and a customer is scored only against cells that can hold one of the
+best products, so neither table is ever held whole by one task.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import reduce
+from math import ceil, log2
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from tillroll.operators.common import stored
 from tillroll.operators.ranking import global_rank
 
 _INT_MAX = (1 << 31) - 1
+CELL = 512              # products with similar factors that are scored together
+CUT_SAMPLE = 100_000    # products from which the borders between cells are taken
+STRONG = 64             # products with the largest factors on each axis that give a first score to beat
+SEARCHES = 20_000       # users that search one copy of a cell
 
 
 def purchase_strength(fact: DataFrame) -> DataFrame:
@@ -55,6 +67,114 @@ def fit_recommender(strength: DataFrame, rank: int = 16, max_iter: int = 10,
     return als.fit(strength)
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.asarray(column.flatten(), np.float32).reshape(len(column), -1)
+
+
+def _points(ids: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Factors with a last column that tells products with equal factors apart."""
+    return np.column_stack([factors, (ids.astype(np.int64) * 2654435761 % (1 << 32) / (1 << 32)).astype(np.float32)])
+
+
+def _cuts(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Axes and places of the cuts that halve the points ``depth`` times; cuts 2n and 2n + 1 follow cut n."""
+    axes, places = np.full(1 << depth, -1), np.full(1 << depth, 0.5, np.float32)
+    parts = {1: points}
+    for n in range(1, 1 << depth):
+        part = parts.pop(n)
+        if len(part):
+            axis = int(part[:, :-1].var(axis=0).argmax())
+            if abs((part[:, axis] > np.median(part[:, axis])).mean() - 0.5) > 0.25:
+                axis = -1
+            axes[n], places[n] = axis, np.median(part[:, axis])
+        above = part[:, axes[n]] > places[n]
+        parts[2 * n], parts[2 * n + 1] = part[~above], part[above]
+    return axes, places
+
+
+def product_cells(items: DataFrame) -> DataFrame:
+    """``items`` with ``cell``: products with similar factors share one, about ``CELL`` in each.
+
+    The borders come from a bounded sample of the products.  They decide only how
+    much work is spared, never what is found.
+    """
+    n = items.count()
+    depth = max(0, ceil(log2(max(n, 1) / CELL)))
+    sample = items.sample(min(1.0, CUT_SAMPLE / max(n, 1)), 1).toArrow()
+    axes, places = _cuts(_points(np.asarray(sample["id"]), _matrix(sample["features"].combine_chunks())), depth) if depth else (None, None)
+
+    def run(batches):
+        for batch in batches:
+            cell = np.ones(batch.num_rows, np.int64)
+            points = _points(np.asarray(batch.column(0)), _matrix(batch.column(1))) if depth and batch.num_rows else None
+            for _ in range(depth if batch.num_rows else 0):
+                cell = 2 * cell + (points[np.arange(len(cell)), axes[cell]] > places[cell])
+            yield pa.record_batch([*batch.columns, pa.array(cell)], names=["id", "features", "cell"])
+    return items.select("id", "features").mapInArrow(run, "id int, features array<float>, cell long")
+
+
+def best_products(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """(user, rank, item, score): the ``k`` products with the highest dot product for each user, exactly.
+
+    Both tables hold (id, features).  No product of a cell scores above the cell's
+    bound, the score of its largest (for negative user factors its smallest)
+    factors.  A few products with the largest factors of all give each user a score
+    that the ``k`` best reach; only cells whose bound reaches it are searched.
+    """
+    items = stored(product_cells(items), "product-cells")
+    axes = [F.col("features")[i] for i in range(len(items.first()["features"]))]
+    boxes = items.groupBy("cell").agg(F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")).toArrow()
+    cells, low, high = np.asarray(boxes["cell"]), _matrix(boxes["low"].combine_chunks()), _matrix(boxes["high"].combine_chunks())
+    strong = reduce(DataFrame.union, [items.select("id", "features").orderBy(axis.desc()).limit(max(STRONG, k)) for axis in axes])
+    strong = _matrix(strong.dropDuplicates(["id"]).toArrow()["features"].combine_chunks())
+
+    def searches(batches):
+        """For slices of users: the slice, and the row, cell and floor of each search."""
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                factors = _matrix(part.column(1))
+                scores, slack = factors @ strong.T, 1e-5 * np.abs(factors) @ np.maximum(-low, high).max(axis=0)     # room for rounding
+                floor = np.partition(scores, -k, axis=1)[:, -k] - slack if len(strong) >= k else np.full(len(factors), -np.inf, np.float32)
+                bound = np.maximum(factors, 0) @ high.T + np.minimum(factors, 0) @ low.T
+                row, at = np.nonzero(bound + slack[:, None] >= floor[:, None])
+                yield part, row, cells[at], floor[row].astype(np.float32)
+
+    def count(batches):
+        total = Counter()
+        for _, _, cell, _ in searches(batches):
+            total.update(cell.tolist())
+        yield pa.record_batch([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())], names=["cell", "n"])
+    users = users.select("id", "features")
+    # A cell that many users search is copied, so that no task gets more than its share of them.
+    copies = users.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.ceil(F.sum("n") / SEARCHES).alias("copies")).toArrow()
+    spread = dict(zip(copies["cell"].to_pylist(), copies["copies"].to_pylist()))
+
+    def send(batches):
+        for part, row, cell, floor in searches(batches):
+            copy = np.asarray(part.column(0))[row] % np.fromiter(map(spread.__getitem__, cell.tolist()), np.int64, len(cell))
+            yield pa.record_batch([pa.array(cell), pa.array(copy), *part.take(pa.array(row)).columns, pa.array(floor)],
+                                  names=["cell", "copy", "user", "features", "floor"])
+
+    def search(users: pa.Table, items: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
+        for part in users.to_batches(1000):
+            ids, factors = np.asarray(items["id"]), _matrix(items["features"].combine_chunks())
+            scores = _matrix(part.column("features")) @ factors.T
+            best = np.argpartition(-scores, min(k, len(ids)) - 1, axis=1)[:, :k]
+            score = np.take_along_axis(scores, best, 1)
+            row, at = np.nonzero(score >= np.asarray(part.column("floor"))[:, None])
+            found.append((np.asarray(part.column("user"))[row], ids[best[row, at]], score[row, at]))
+        return pa.table([np.concatenate(c) for c in zip(*found)], names=["user", "item", "score"])
+    copied = items.join(items.sparkSession.createDataFrame(copies), "cell").select(
+        "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"), "id", "features")
+    found = (users.mapInArrow(send, "cell long, copy long, user int, features array<float>, floor float").groupBy("cell", "copy")
+             .cogroup(copied.groupBy("cell", "copy"))
+             .applyInArrow(lambda users, items: search(users, items), "user int, item int, score float"))
+    place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    return found.withColumn("rank", place).where(F.col("rank") <= k).select("user", "rank", "item", "score")
+
+
 def recommend(model: ALSModel, strength: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-scored products for every customer the model knows.
 
@@ -62,12 +182,9 @@ def recommend(model: ALSModel, strength: DataFrame, k: int = 10) -> DataFrame:
     product is a candidate, including ones already bought; ``already_bought``
     tells them apart so a caller can choose repeat or new suggestions.
     """
-    top = model.recommendForAllUsers(k)
-    ranked = top.select("user", F.posexplode("recommendations").alias("_pos", "_rec")).select(
-        F.col("user").cast("bigint").alias("user_id"),
-        (F.col("_pos") + 1).alias("rank"),
-        F.col("_rec.item").cast("bigint").alias("product_id"),
-        F.col("_rec.rating").cast("double").alias("score"))
+    ranked = best_products(stored(model.userFactors, "user-factors"), stored(model.itemFactors, "product-factors"), k).select(
+        F.col("user").cast("bigint").alias("user_id"), "rank",
+        F.col("item").cast("bigint").alias("product_id"), F.col("score").cast("double").alias("score"))
     bought = strength.select(F.col("user").cast("bigint").alias("user_id"),
                              F.col("item").cast("bigint").alias("product_id"),
                              F.lit(True).alias("_bought"))
