@@ -29,6 +29,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Compressed text is read by one task per file, so files stay of moderate size.
+COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> DataFrame:
@@ -40,8 +43,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """JSON Lines, one object per row, with null fields written out."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    """JSON Lines, one object per row, with null fields written out, as compressed files."""
+    df.write.mode(mode).options(ignoreNullFields="false", **COMPRESSED).json(path)
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
