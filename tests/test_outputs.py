@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillroll.sinks import write_json_records
+from tillroll.sinks import write_csv, write_json_records
 
 
 def suffixes(folder: str) -> set[str]:
@@ -18,3 +18,10 @@ def test_json_records_are_compressed_and_read_back(spark, scratch):
     written = write_json_records(rows, os.path.join(scratch, "json"))
     assert suffixes(os.path.join(scratch, "json")) == {"json.gz"}
     assert set(written.collect()) == set(rows.collect())
+
+
+def test_csv_is_compressed_and_read_back(spark, scratch):
+    rows = spark.range(50).select("id", F.when(F.col("id") % 2 == 0, "é\n\"x").otherwise("").alias("text"))
+    written = write_csv(rows, os.path.join(scratch, "csv"))
+    assert suffixes(os.path.join(scratch, "csv")) == {"csv.gz"}
+    assert set(written.collect()) == set(rows.collect())

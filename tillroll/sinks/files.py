@@ -49,8 +49,8 @@ def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> Dat
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """CSV with a header; read back with the same options and the declared schema."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    """Compressed CSV with a header; read back with the same options and the declared schema."""
+    df.write.mode(mode).options(**CSV_OPTIONS, **COMPRESSED).option("emptyValue", '""').csv(path)
     return read_csv(df.sparkSession, path, df.schema)
 
 
