@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import global_rank
 from tillroll.sinks import write_csv, write_json_records
 
 
@@ -25,3 +26,9 @@ def test_csv_is_compressed_and_read_back(spark, scratch):
     written = write_csv(rows, os.path.join(scratch, "csv"))
     assert suffixes(os.path.join(scratch, "csv")) == {"csv.gz"}
     assert set(written.collect()) == set(rows.collect())
+
+
+def test_numbered_rows_are_stored_by_column(spark):
+    ranked = global_rank(spark.range(100).withColumn("id", 100 - F.col("id")), [F.col("id")])
+    assert ranked.inputFiles() and all(name.endswith(".parquet") for name in ranked.inputFiles())
+    assert all(r["id"] == r["rank"] for r in ranked.collect())

@@ -4,15 +4,15 @@
 Here rows are range-partitioned on the (total) sort key, sorted within each
 partition and numbered in place; the per-partition counts, a table with one
 row per partition, give each partition its offset.  The numbered data is
-checkpointed to the shared checkpoint folder first, so recomputation after an
-executor loss cannot change which partition a row landed in.
+written to the shared checkpoint folder first, as compressed Parquet, so
+recomputation after an executor loss cannot change which partition a row landed in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tillroll.session import checkpoint_dir
+from tillroll.operators.common import stored
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
@@ -25,12 +25,10 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     to be repeatable.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *order)
-                  .sortWithinPartitions(*order)
-                  .withColumn("_rid", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
+    numbered = stored(df.repartitionByRange(n, *order)
+                        .sortWithinPartitions(*order)
+                        .withColumn("_rid", F.monotonically_increasing_id()), "numbered")
     numbered = numbered.select(
         "*", F.shiftright("_rid", _POS_BITS).alias("_part"),
         (F.col("_rid") - F.shiftleft(F.shiftright("_rid", _POS_BITS), _POS_BITS)).alias("_pos"))

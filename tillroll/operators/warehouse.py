@@ -199,14 +199,15 @@ def append_facts(target: DataFrame, lines: DataFrame, user_dim: DataFrame, produ
 
     All batch lines, refused and skipped ones included, go through a single
     global numbering ordered by (outcome, cart_src_pos, item_pos): appended
-    lines come first and take ranks 1..n.  The numbered lines are checkpointed,
+    lines come first and take ranks 1..n.  The numbered lines are written once,
     so the new facts and the refused lines are both read from that one copy
     and the batch is priced and checked only once.
     """
     users_known = user_dim.select("user_id").distinct().withColumn("_user_known", F.lit(True))
     products_known = product_dim.select("product_id").distinct().withColumn("_product_known", F.lit(True))
-    flagged = (lines.join(users_known, "user_id", "left")
-                    .join(products_known, "product_id", "left")
+    # Freshly priced lines already lie by product, so the product check comes first and does not move them again.
+    flagged = (lines.join(products_known, "product_id", "left")
+                    .join(users_known, "user_id", "left")
                     .withColumn("reject_reason", _fact_reason()))
     outcome = F.when(F.col("reject_reason").isNotNull(), F.lit(_REFUSED))
     if idempotent:
