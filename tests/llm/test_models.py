@@ -173,7 +173,20 @@ def plain_scores(rows):
     def chance(a, b):
         after, other = states.get(a, ({}, 1))
         return after.get(b, other * own[b])
-    return [(i, sum(math.log10(chance(a, b)) for a, b in zip([b"\n"] + t, t))) for i, t in texts], states
+    longer = defaultdict(dict)
+    for (a, b, c), n in Counter(p for t in train for p in zip([b"\n"] + t, t, t[1:])).items():
+        if n >= suffix_tree.LEAST_PAIR:
+            longer[a, b][c] = (n + suffix_tree.SMOOTHING * chance(b, c)) / (pairs[a, b] + suffix_tree.SMOOTHING)
+    for (a, b), after in longer.items():
+        left, rest = 1 - sum(after.values()), 1 - sum(chance(b, c) for c in after)
+        if sum(s * math.log2(s / chance(b, c)) for c, s in after.items()) + left * math.log2(left / rest) >= suffix_tree.DIVERGENCE:
+            states[a, b] = (after, left / rest)
+
+    def longest(a, b, c):
+        after, other = states.get((a, b), ({}, 1))
+        return after.get(c, other * chance(b, c))
+    return [(i, math.log10(chance(b"\n", t[0])) + sum(math.log10(longest(*p)) for p in zip([b"\n"] + t, t, t[1:])))
+            for i, t in texts], states
 
 
 @pytest.mark.parametrize("block, frequent", [(4_000_000, 1e-6), (700, 0.01)])
@@ -185,7 +198,7 @@ def test_scores_equal_a_plain_suffix_tree(odd_rows, spark, monkeypatch, block, f
     monkeypatch.setattr(suffix_tree, "TREE_BLOCK", block)
     monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", frequent)
     want, states = plain_scores([(i, t) for i, t, _ in rows])
-    assert len(states) > 20
+    assert len([s for s in states if isinstance(s, bytes)]) > 20 and len([s for s in states if isinstance(s, tuple)]) > 20
     got = sorted(((r.doc_id, r.score) for r in suffix_tree.score(table(spark, rows)).collect()), key=str)
     want.sort(key=str)
     assert [i for i, _ in got] == [i for i, _ in want]
@@ -210,3 +223,18 @@ def test_word_order_tells_held_out_texts_apart(spark):
     got = {r.doc_id: r for r in suffix_tree.score(table(spark, rows)).collect()}
     assert all(got[i].score > got[i].base_score + 30 for i in held)
     assert max(got[i].score for i in mixed) < min(got[i].score for i in held)
+
+
+def test_the_word_before_the_last_tells_what_follows(spark):
+    # Made-up texts in which each middle word has two followers, told apart only by the word before it.
+    rng = random.Random(8)
+    names = list(dict.fromkeys(sentence(rng, 90).split()))[:30]
+    first, middle, last = names[:10], names[10:20], names[20:]
+
+    def text(shift):
+        picks = [(rng.randrange(2), rng.randrange(10)) for _ in range(20)]
+        return " ".join(f"{first[side]} {middle[i]} {last[(i + (side + shift) % 2) % 10]}" for side, i in picks)
+    held = [i for i in range(600) if zlib.crc32(str(i).encode()) % 10 == 0]
+    rows = [(i, text(i in held[::2]), "s") for i in range(600)]
+    got = {r.doc_id: r.score for r in suffix_tree.score(table(spark, rows)).collect()}
+    assert min(got[i] for i in held[1::2]) > max(got[i] for i in held[::2]) + 10

@@ -13,13 +13,16 @@ of different words seen.
 
 Above the letters, whole words are contexts too: a word after which other words
 follow than elsewhere is a state with its own next-word distribution, which
-falls back on the words' scores at large.  Every pair of words seen ``LEAST_PAIR``
-times counts, however large the corpus, so these states grow with it.  They stay
-in Spark tables; tasks hold only the most frequent words and pairs, a number
-bounded by their share of the corpus, and the others are joined.
-
-Words and pairs are looked up by 64-bit hashes.  In pairs, a word stands for all
-words with its 32-bit hash, which share what follows them.
+falls back on the words' scores at large.  Two words are a state in turn when other
+words follow them than follow the second alone, and fall back on that one.  Every
+pair and every three words seen ``LEAST_PAIR`` times count, however large the corpus,
+so these states grow with it.  They stay in Spark tables; tasks hold only the most
+frequent words, pairs and threes, a number bounded by their share of the corpus, and
+the others are joined.
+
+Words, pairs and threes are looked up by 64-bit hashes.  In pairs, a word stands for
+all words with its 32-bit hash, which share what follows them.  A pair whose own
+32-bit hash another frequent pair has too is no state.
 """
 
 from __future__ import annotations
@@ -42,13 +45,14 @@ DEPTH = 4               # bytes of context inside a word
 TREE_BLOCK = 4_000_000  # entries of the letters' tree that tasks hold at a time
 DIVERGENCE = 0.01       # in bits
 SMOOTHING = 4.0
-LEAST_PAIR = 10         # pairs of words seen less often tell too little
+LEAST_PAIR = 10         # pairs and threes of words seen less often tell too little
 FREQUENT_SHARE = 1e-6   # words and pairs at least this frequent are known to every task: at most 1 / FREQUENT_SHARE
 FILTER_BITS = 26        # size of the filters that spare useless look-ups
 FOLDS, HELD_OUT = 10, 0
 COUNTED_WORDS, COUNTED_PAIRS = 600_000, 4_000_000
 SPACE, END = 32, 10     # a space ends each word; a line feed, which no word holds, ends the text
 END_WORD = b"\n"
+HALF = 0xFFFFFFFF
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -236,11 +240,23 @@ def spelling(words: DataFrame) -> DataFrame:
     return words
 
 
+def _first_half(key):
+    """The upper 32 bits of a key, for columns and arrays alike; in a pair, the word before."""
+    return F.shiftrightunsigned(key, 32) if isinstance(key, Column) else (key.view(np.uint64) >> np.uint64(32)).view(np.int64)
+
+
 def _slot(key):
-    """Place of a word or pair key in a filter, for columns and arrays alike."""
-    high = F.shiftrightunsigned(key, 32) if isinstance(key, Column) else (key.view(np.uint64) >> np.uint64(32)).view(np.int64)
+    """Place of a key in a filter, for columns and arrays alike."""
     last = (1 << FILTER_BITS) - 1
-    return high.bitwiseXOR(key).bitwiseAND(F.lit(last)) if isinstance(key, Column) else (high ^ key) & last
+    return _first_half(key).bitwiseXOR(key).bitwiseAND(F.lit(last)) if isinstance(key, Column) else (_first_half(key) ^ key) & last
+
+
+def _pair_hash(pair):
+    """32-bit hash of a pair key, for columns and arrays alike."""
+    before = _first_half(pair)
+    if isinstance(pair, Column):
+        return F.shiftleft(before, 11).bitwiseXOR(F.shiftright(before, 21)).bitwiseXOR(pair).bitwiseAND(F.lit(HALF))
+    return (before << 11 ^ before >> 21 ^ pair) & HALF
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
@@ -280,7 +296,7 @@ class Vocabulary(dict):
         rare = np.flatnonzero(at < 0)
         keys[rare] = np.fromiter((word_key(words[i]) for i in rare.tolist()), np.uint64, len(rare)).view(np.int64)
         before = np.concatenate([keys[-1:], keys[:-1]])
-        return at, keys, before << 32 | keys & 0xFFFFFFFF, np.fromiter(map(len, split), np.int64, len(split))
+        return at, keys, before << 32 | keys & HALF, np.fromiter(map(len, split), np.int64, len(split))
 
 
 def word_key(word: bytes) -> int:
@@ -288,51 +304,108 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word, 42)
 
 
-def pair_counts(docs: DataFrame, vocabulary, able: np.ndarray) -> DataFrame:
-    """(key, n): how often two words follow each other in training, for words that may be in the filter ``able``."""
-    able = docs.sparkSession.sparkContext.broadcast(able)
+def threes(pairs: np.ndarray, able: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words that follow a pair marked in ``able``, and the key of each with the two words before it.
+
+    The end before a text is the first word's only context.
+    """
+    at = np.flatnonzero(able[:-1] & (pairs[:-1] & HALF != word_key(END_WORD) & HALF)) + 1
+    return at, _pair_hash(pairs[at - 1]) << 32 | pairs[at] & HALF
+
 
+def _key_counts(docs: DataFrame, vocabulary, find) -> DataFrame:
+    """(key, n): how often each of the keys that ``find`` takes from words and pairs occurs in training."""
     def run(batches):
         number, found = Vocabulary(*vocabulary.value), []
 
         def drain():
-            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+            distinct, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
             found.clear()
-            return pa.record_batch([pa.array(pairs), pa.array(n)], names=["key", "n"])
+            return pa.record_batch([pa.array(distinct), pa.array(n)], names=["key", "n"])
         for block in sized_blocks(batches, limit=1 << 21):
             _, keys, pairs, _ = number.read(raw_texts(block.column(0)))
-            may = may_hold(able.value, keys)
-            found.append(pairs[may & np.concatenate([may[-1:], may[:-1]])])
+            found.append(find(keys, pairs))
             if sum(map(len, found)) > COUNTED_PAIRS:
                 yield drain()
         yield drain()
     return docs.filter(~held_out("doc_id")).select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def word_states(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep the words whose next-word distribution diverges from that of all words.
+def pair_counts(docs: DataFrame, vocabulary, able: np.ndarray) -> DataFrame:
+    """(key, n): how often two words follow each other in training, for words that may be in the filter ``able``."""
+    able = docs.sparkSession.sparkContext.broadcast(able)
+
+    def find(keys, pairs):
+        may = may_hold(able.value, keys)
+        return pairs[may & np.concatenate([may[-1:], may[:-1]])]
+    return _key_counts(docs, vocabulary, find)
+
 
-    ``pairs`` holds (key, n), ``words`` (key, n_train, chance).  Returns (half, shift),
-    what a state changes for any next word, and (key, n, gain), what its pairs add
-    to that, both in log10.  What the pairs of a state leave over goes to all other
-    words, in proportion to their own chances.
+def three_counts(docs: DataFrame, vocabulary, able: np.ndarray) -> DataFrame:
+    """(key, n): how often three words follow each other in training, for pairs that may be in the filter ``able``."""
+    able = docs.sparkSession.sparkContext.broadcast(able)
+
+    def find(keys, pairs):
+        may = may_hold(able.value, pairs)
+        at, found = threes(pairs, may)
+        return found[may[at]]
+    return _key_counts(docs, vocabulary, find)
+
+
+def _diverging(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the contexts whose next-word distribution diverges from that of their suffix.
+
+    ``known`` holds (key, n, before, own, share): the context, and the chance of the
+    word after it under the suffix and under the context.  Returns (half, shift), what
+    a kept context changes for any next word, and (key, n, chance, gain), the chance of
+    the word in the end and what its key adds to the shift.  Shift and gain are in log10.
+    What the known words of a context leave over goes to all others, in proportion to
+    their chances under the suffix.
     """
-    half = words.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("half")).agg(
-        F.sum("n_train").alias("total"), F.sum(F.pow(F.lit(10.0), "chance")).alias("own"))
-    known = (pairs.withColumn("before", F.shiftrightunsigned("key", 32)).withColumn("after", F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)))
-             .join(half.select(F.col("half").alias("before"), "total"), "before")
-             .join(half.select(F.col("half").alias("after"), "own"), "after")
-             .select("key", "n", "before", "own", (F.col("n") / (F.col("total") + SMOOTHING)).alias("share")))
-    left, rest = 1 - F.col("seen"), F.greatest(1 - F.col("owned"), F.lit(1e-12))
+    left, rest = F.greatest(1 - F.col("seen"), F.lit(1e-12)), F.greatest(1 - F.col("owned"), F.lit(1e-12))
     states = (known.groupBy("before").agg(F.sum("share").alias("seen"), F.sum("own").alias("owned"),
                                           F.sum(F.col("share") * F.log2(F.col("share") / F.col("own"))).alias("told"))
               .filter(F.col("told") + left * F.log2(left / rest) >= DIVERGENCE)
               .select(F.col("before").alias("half"), F.log10(left / rest).alias("shift")))
-    gains = known.join(states, F.col("before") == F.col("half")).select(
-        "key", "n", (F.log10(F.col("share") / F.col("own")) - F.col("shift")).alias("gain"))
+    is_kept = F.col("half").isNotNull()
+    gains = known.join(states, F.col("before") == F.col("half"), "left").select(
+        "key", "n", F.when(is_kept, F.col("share")).otherwise(F.col("own")).alias("chance"),
+        F.when(is_kept, F.log10(F.col("share") / F.col("own")) - F.col("shift")).otherwise(0.0).alias("gain"))
     return states, gains
 
 
+def word_states(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the words whose next-word distribution diverges from that of all words.
+
+    ``pairs`` holds (key, n), ``words`` (key, n_train, chance).  Returns the states
+    and what each pair adds, as ``_diverging`` does.
+    """
+    half = words.groupBy(F.col("key").bitwiseAND(F.lit(HALF)).alias("half")).agg(
+        F.sum("n_train").alias("total"), F.sum(F.pow(F.lit(10.0), "chance")).alias("own"))
+    return _diverging(
+        pairs.withColumn("before", _first_half(F.col("key"))).withColumn("after", F.col("key").bitwiseAND(F.lit(HALF)))
+        .join(half.select(F.col("half").alias("before"), "total"), "before")
+        .join(half.select(F.col("half").alias("after"), "own"), "after")
+        .select("key", "n", "before", "own", (F.col("n") / (F.col("total") + SMOOTHING)).alias("share")))
+
+
+def pair_states(counts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the pairs whose next-word distribution diverges from that of their second word.
+
+    ``counts`` holds (key, n) of three words, ``pairs`` (key, n, chance).  Distributions
+    are smoothed with those of the second word.  Returns the states, by pair key, and
+    what each three words add, as ``_diverging`` does.
+    """
+    contexts = (pairs.groupBy(_pair_hash(F.col("key")).alias("hash"))
+                .agg(F.max("key").alias("before"), F.max("n").alias("total"), F.count(F.lit(1)).alias("sharing"))
+                .filter("sharing = 1").drop("sharing"))
+    last = F.shiftleft(F.col("before").bitwiseAND(F.lit(HALF)), 32).bitwiseOR(F.col("key").bitwiseAND(F.lit(HALF)))
+    return _diverging(
+        counts.join(contexts, _first_half(F.col("key")) == F.col("hash")).withColumn("last", last)
+        .join(pairs.select(F.col("key").alias("last"), F.col("chance").alias("own")), "last")
+        .select("key", "n", "before", "own", ((F.col("n") + SMOOTHING * F.col("own")) / (F.col("total") + SMOOTHING)).alias("share")))
+
+
 def score(docs: DataFrame) -> DataFrame:
     """Scores of every document row under a unigram base and under the suffix tree.
 
@@ -358,30 +431,38 @@ def score(docs: DataFrame) -> DataFrame:
 
     able = key_filter(rated.filter(F.col("n_train") >= LEAST_PAIR).select("key"))
     pairs = stored(pair_counts(docs, vocabulary, able).filter(F.col("n") >= LEAST_PAIR), "word-pairs")
-    states, gains = (stored(t, name) for t, name in zip(word_states(pairs, rated), ("word-states", "pair-gains")))
-    # Each word of a text has one follower, so what a state changes for any next word can be added to the state's own word.
-    half = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))
+    states, of_pairs = (stored(t, name) for t, name in zip(word_states(pairs, rated), ("word-states", "pair-gains")))
+    counted = stored(three_counts(docs, vocabulary, key_filter(of_pairs.select("key"))).filter(F.col("n") >= LEAST_PAIR), "word-threes")
+    longer, of_threes = (stored(t, name) for t, name in zip(pair_states(counted, of_pairs), ("pair-states", "three-gains")))
+    # Each word of a text has one follower, so what a state changes for any next word can be added to the state's own word or pair.
+    gains = stored(of_pairs.join(longer, F.col("key") == F.col("half"), "left")
+                   .select("key", "n", (F.col("gain") + F.coalesce("shift", F.lit(0.0))).alias("gain"))
+                   .unionByName(of_threes.select("key", "n", "gain")).filter("gain != 0"), "gains")
+    half = F.col("key").bitwiseAND(F.lit(HALF))
     shifted = rated.join(states, half == F.col("half"), "left").withColumn("shift", F.coalesce("shift", F.lit(0.0)))
     shift = np.asarray(shifted.filter(is_frequent).select("key", "shift").toArrow().sort_by("key")["shift"])
     often = F.col("n") >= max(1.0, FREQUENT_SHARE * total)
-    top_pairs = gains.filter(often).select("key", "gain").toArrow().sort_by("key")
+    top_gains = gains.filter(often).select("key", "gain").toArrow().sort_by("key")
     model = spark.sparkContext.broadcast((n_train > 0, base, chance + shift, key_filter(gains.select("key")),
-                                          np.asarray(top_pairs["key"]), np.asarray(top_pairs["gain"])))
+                                          np.asarray(top_gains["key"]), np.asarray(top_gains["gain"])))
 
     def add_up(batches):
-        """One row with the sums over frequent words and pairs for each text, and one for each of its others."""
-        number, (*sums, kept, pairs, gain) = Vocabulary(*vocabulary.value), model.value
+        """One row with the sums over frequent words, pairs and threes for each text, and one for each of its others."""
+        number, (*sums, kept, known_gains, gain) = Vocabulary(*vocabulary.value), model.value
         known, base, chance = (np.append(x, 0) for x in sums)
         for block in sized_blocks(batches, 2, 1 << 21):
             texts = raw_texts(block.column(2))
             at, keys, pair, sizes = number.read(texts)
             starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts)), sizes)
             value = chance[at]
-            met = np.flatnonzero(may_hold(kept, pair))
-            seen, place = _find(pairs, pair[met])
-            value[met[seen]] += gain[place[seen]]
-            rare, open_ = np.flatnonzero(at < 0), met[~seen]
-            others, n = np.unique(np.rec.fromarrays([np.append(owner[rare], owner[open_]), np.append(keys[rare], pair[open_])],
+            may = may_hold(kept, pair)
+            after, three = threes(pair, may)
+            met = may_hold(kept, three)
+            met, found = np.append(np.flatnonzero(may), after[met]), np.append(pair[may], three[met])
+            seen, place = _find(known_gains, found)
+            np.add.at(value, met[seen], gain[place[seen]])
+            rare = np.flatnonzero(at < 0)
+            others, n = np.unique(np.rec.fromarrays([np.append(owner[rare], owner[met[~seen]]), np.append(keys[rare], found[~seen])],
                                                     names="text,key"), return_counts=True)
             text = np.append(np.arange(len(texts)), others.text)
             own = np.fromiter(map(xxhash.xxh64_intdigest, texts), np.uint64, len(texts)).view(np.int64)
