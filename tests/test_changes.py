@@ -32,3 +32,9 @@ def test_clean_products_survive_a_json_round_trip(spark, request, which):
     back = snapshot.export_clean_products_json(spark, folder)
     clean = snapshot.enriched_products(spark, folder)
     assert rows_of(back) == rows_of(clean)
+
+
+def test_cart_items_are_priced_without_sorting_them(spark, small, capsys):
+    snapshot.build_order_lines(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

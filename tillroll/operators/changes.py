@@ -42,7 +42,8 @@ def _first_copy(rows: DataFrame, order: Column, amount: Column, prefix: str) ->
     """Lines and amount of each cart's first copy, the one with the smallest ``order``."""
     copies = (rows.where(F.col("cart_id").isNotNull()).groupBy("cart_id", order.alias("_copy"))
                   .agg(F.struct(F.count(F.lit(1)).alias("lines"), amount.cast("decimal(22,2)").alias("amount")).alias("_sums")))
-    return (copies.groupBy("cart_id").agg(F.min_by("_sums", "_copy").alias("_sums"))
+    # Most carts have one copy: comparing them before they are moved would only hold every cart twice in a task.
+    return (copies.repartition("cart_id").groupBy("cart_id").agg(F.min_by("_sums", "_copy").alias("_sums"))
                   .select("cart_id", F.col("_sums.lines").alias(f"{prefix}_lines"),
                           F.col("_sums.amount").alias(f"{prefix}_amount")))
 

@@ -41,15 +41,18 @@ def order_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
     ``unit_price`` is the exact decimal of the double price and
     ``total_amount`` the exact product with the quantity; nothing is rounded.
     ``order_date`` is the first ten characters of the date text.
+
+    The prices, one row per product, are what each task holds of the join; the
+    far more numerous items pass by unsorted.
     """
-    items = explode_cart_items(carts)
-    lines = items.join(price_lookup(products), "product_id", "inner")
+    items = explode_cart_items(carts).withColumn("order_date", order_date(F.col("date"))).drop("date")
+    lines = items.join(price_lookup(products).hint("shuffle_hash"), "product_id", "inner")
     unit_price = exact_decimal(F.col("price"))
     return lines.select(
         "cart_src_pos", "item_pos", "cart_id", "user_id", "product_id", "category", "quantity",
         unit_price.alias("unit_price"),
         (unit_price * F.col("quantity")).cast(LINE_MONEY).alias("total_amount"),
-        order_date(F.col("date")).alias("order_date"),
+        "order_date",
     )
 
 
