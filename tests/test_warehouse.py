@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import facts, orders
 from tillroll.operators.layout import clustered
 from tillroll.operators.quality import GateFailed
+from tillroll.operators.warehouse import append_facts
 from tillroll.plans import reference_sql, warehouse
 from tests.helpers import assert_same_rows, duck, rows_of
 
@@ -214,3 +215,14 @@ def test_a_repeated_load_reads_only_parts_with_todays_carts(spark, small, scratc
     added = spark.read.parquet(os.path.join(later, "order_fact")).agg(F.count("*"), F.min("cart_id"), F.min("order_id")).first()
     stored = spark.read.parquet(new.path).count()
     assert stored and tuple(added) == (stored, new.first_cart + 10_000_000, new.last_order + 1)
+
+
+def test_a_reload_numbers_no_lines_of_stored_carts(spark, small):
+    """Only lines that are appended or refused are moved into order and stored with a number."""
+    lines = orders.order_lines(spark.read.parquet(os.path.join(small, "carts.parquet")), spark.read.parquet(os.path.join(small, "products.parquet")))
+    users, products = lines.select("user_id").distinct(), lines.select("product_id").distinct().where("product_id % 5 != 0")
+    new, refused = append_facts(lines.select("cart_id"), lines, users, products, "2025-01-02 06:00:00", idempotent=True, start=0)
+    n_refused = refused.count()
+    assert new.count() == 0 and 0 < n_refused < lines.count()
+    assert sum(pq.ParquetFile(name.removeprefix("file://")).metadata.num_rows for name in refused.inputFiles()
+               if "/numbered-" in name) == n_refused

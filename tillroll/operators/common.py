@@ -11,16 +11,27 @@ from pyspark.sql import DataFrame, functions as F
 from tillroll.session import checkpoint_dir
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table once to the shared checkpoint folder and read it back.
 
     Later steps then neither recompute it nor depend on one executor's disk.
     """
     path = os.path.join(checkpoint_dir(frame.sparkSession), f"{name}-{uuid.uuid4().hex[:12]}")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def absent_keys(rows: DataFrame, key: str, dimension: DataFrame, dimension_key: str | None = None) -> DataFrame:
+    """The values of ``key`` in ``rows`` that the dimension lacks, each flagged with ``_no_<key>``; null is none.
+
+    They are written first: as their size is then known, Spark sends the usual few to
+    every task instead of moving all rows to meet them.
+    """
+    known = dimension.select(F.col(dimension_key or key).alias(key))
+    absent = rows.where(F.col(key).isNotNull()).select(key).distinct().join(known, key, "left_anti")
+    return stored(absent, f"absent-{key}").withColumn(f"_no_{key}", F.lit(True))
+
+
 def first_per_key(df: DataFrame, key: str, order: str, cols: Sequence[str] | None = None,
                   last: bool = False) -> DataFrame:
     """One row per key: the row with the smallest (or, with ``last``, largest) ``order``.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tillroll.functions.dates import order_date, run_ts_col
 from tillroll.functions.labels import high_rated
 from tillroll.operators.asof import values_on_days
-from tillroll.operators.common import first_per_key
+from tillroll.operators.common import absent_keys, first_per_key
 from tillroll.operators.ranking import global_rank
 from tillroll.schemas import ORDER_FACT, PRODUCT_DIM, USER_DIM
 
@@ -167,16 +167,12 @@ def max_order_id(fact: DataFrame) -> Column:
     return fact.agg(F.coalesce(F.max("order_id"), F.lit(0)).cast("bigint")).scalar()
 
 
-# Outcomes of a batch line in the fact load, in numbering order.
-_APPENDED, _REFUSED, _SKIPPED = 0, 1, 2
-
-
 def _fact_reason() -> Column:
-    """Reject reason of a batch line flagged with ``_user_known`` and ``_product_known``."""
+    """Reject reason of a batch line flagged with ``_no_user_id`` and ``_no_product_id``."""
     return first_reason([
         (F.col("user_id").isNull(), "null_user"),
-        (F.col("_user_known").isNull(), "unknown_user"),
-        (F.col("_product_known").isNull(), "unknown_product"),
+        (F.col("_no_user_id"), "unknown_user"),
+        (F.col("product_id").isNull() | F.col("_no_product_id"), "unknown_product"),
         (F.col("quantity").isNull(), "null_quantity"),
         (F.col("unit_price").isNull(), "null_price"),
         (F.col("order_date").isNull(), "bad_date"),
@@ -186,47 +182,44 @@ def _fact_reason() -> Column:
 
 
 def append_facts(target: DataFrame, lines: DataFrame, user_dim: DataFrame, product_dim: DataFrame,
-                 run_ts: str, idempotent: bool = False, start: int | None = None) -> tuple[DataFrame, DataFrame]:
+                 run_ts: str, idempotent: bool = False, start: int | None = None,
+                 buyers: DataFrame | None = None, listed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Append valid batch lines to the fact table with new dense ids; returns (facts, rejected).
 
     The stored facts are read for their largest id only (and their cart ids with
     ``idempotent``); the caller appends the new rows to them.  A caller that knows the
-    largest id gives it as ``start``.
+    largest id gives it as ``start``.  ``buyers`` (user_id) and ``listed`` (product_id)
+    hold at least the users and products of the lines; lines that are not written yet
+    need not be priced once more to list them then.
 
     By default every accepted line is appended, even if it was loaded before.
     With ``idempotent`` lines of carts already stored are skipped, so running
     the same batch again adds nothing.
 
-    All batch lines, refused and skipped ones included, go through a single
-    global numbering ordered by (outcome, cart_src_pos, item_pos): appended
-    lines come first and take ranks 1..n.  The numbered lines are written once,
-    so the new facts and the refused lines are both read from that one copy
-    and the batch is priced and checked only once.
+    Appended and refused lines go through a single global numbering, in which
+    appended lines come first and take ranks 1..n in the order of (cart_src_pos,
+    item_pos).  The numbered lines are written once, so the new facts and the refused
+    lines are both read from that one copy and the batch is priced and checked only
+    once.  Only refused lines keep all their columns there.
     """
-    users_known = user_dim.select("user_id").distinct().withColumn("_user_known", F.lit(True))
-    products_known = product_dim.select("product_id").distinct().withColumn("_product_known", F.lit(True))
-    # Freshly priced lines already lie by product, so the product check comes first and does not move them again.
-    flagged = (lines.join(products_known, "product_id", "left")
-                    .join(users_known, "user_id", "left")
+    flagged = (lines.join(absent_keys(lines if listed is None else listed, "product_id", product_dim), "product_id", "left")
+                    .join(absent_keys(lines if buyers is None else buyers, "user_id", user_dim), "user_id", "left")
                     .withColumn("reject_reason", _fact_reason()))
-    outcome = F.when(F.col("reject_reason").isNotNull(), F.lit(_REFUSED))
+    is_refused = F.col("reject_reason").isNotNull()
+    checked = flagged.select(
+        "cart_src_pos", "item_pos", "cart_id", "user_id", "product_id", "quantity",
+        *[F.when(~is_refused, money_2dp(F.col(c))).alias(c) for c in ("unit_price", "total_amount")], "order_date",
+        F.when(is_refused, F.struct(*lines.columns, "reject_reason")).alias("_refused"))
+    is_refused = F.col("_refused").isNotNull()
     if idempotent:
         stored_carts = target.select("cart_id").distinct().withColumn("_stored", F.lit(True))
-        flagged = flagged.join(stored_carts, "cart_id", "left")
-        outcome = outcome.when(F.col("_stored"), F.lit(_SKIPPED))
-    flagged = flagged.withColumn("_outcome", outcome.otherwise(F.lit(_APPENDED)))
-    ranked = global_rank(flagged, [F.col("_outcome"), F.col("cart_src_pos"), F.col("item_pos")],
-                         "_rank")
+        checked = checked.join(stored_carts, "cart_id", "left").where(is_refused | F.col("_stored").isNull()).drop("_stored")
+    ranked = global_rank(checked, [is_refused, F.col("cart_src_pos"), F.col("item_pos")], "_rank")
     start = max_order_id(target) if start is None else F.lit(start)
-    new = ranked.where(F.col("_outcome") == _APPENDED)
-    facts = new.select(
-        (start + F.col("_rank")).cast("bigint").alias("order_id"), "cart_id", "user_id",
-        "product_id", "quantity",
-        money_2dp(F.col("unit_price")).alias("unit_price"),
-        money_2dp(F.col("total_amount")).alias("total_amount"),
-        "order_date", run_ts_col(run_ts).alias("created_at"))
-    rejected = ranked.where(F.col("_outcome") == _REFUSED).select(*lines.columns, "reject_reason")
-    return _conform(facts, ORDER_FACT), rejected
+    facts = ranked.where(~is_refused).select(
+        (start + F.col("_rank")).cast("bigint").alias("order_id"), "cart_id", "user_id", "product_id", "quantity",
+        "unit_price", "total_amount", "order_date", run_ts_col(run_ts).alias("created_at"))
+    return _conform(facts, ORDER_FACT), ranked.where(is_refused).select("_refused.*")
 
 
 def rebuild_facts(carts: DataFrame, prices: DataFrame, user_dim: DataFrame) -> tuple[DataFrame, DataFrame]:
