@@ -226,3 +226,8 @@ def test_a_reload_numbers_no_lines_of_stored_carts(spark, small):
     assert new.count() == 0 and 0 < n_refused < lines.count()
     assert sum(pq.ParquetFile(name.removeprefix("file://")).metadata.num_rows for name in refused.inputFiles()
                if "/numbered-" in name) == n_refused
+
+
+def test_new_facts_are_not_staged_before_they_are_written(spark, small, scratch):
+    warehouse.load_star_schema(spark, small, out=scratch)
+    assert os.listdir(os.path.join(scratch, "order_fact")) and not os.path.exists(os.path.join(scratch, "_staging", "order_fact"))

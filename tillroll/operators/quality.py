@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.common import absent_keys
+
 GATE_COLUMNS = ["id", "title", "price", "description", "category", "image", "rating"]
 
 
@@ -92,21 +94,17 @@ def foreign_key_violations(fact: DataFrame, references: list[tuple[str, DataFram
                            fact_key: str = "order_id") -> DataFrame:
     """Fact rows whose non-null reference is missing from its dimension.
 
-    One row per (fact key, column).  The facts are scanned once: each
-    dimension, reduced to its distinct keys, is left-joined as a presence
-    flag, and a fact row yields one output row per missing reference.
+    One row per (fact key, column).  The facts' distinct references are checked
+    first; the facts then meet only the missing ones, and a fact row yields one
+    output row per missing reference.
     """
     columns = [column for column, _, _ in references]
     flagged = fact.select(fact_key, *columns)
     for column, dim, dim_key in references:
-        keys = (dim.select(F.col(dim_key).alias(column)).distinct()
-                   .withColumn(f"_has_{column}", F.lit(True)))
-        flagged = flagged.join(keys, column, "left")
-    missing = [F.when(F.col(c).isNotNull() & F.col(f"_has_{c}").isNull(),
-                      F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")))
+        flagged = flagged.join(absent_keys(fact, column, dim, dim_key), column, "left")
+    missing = [F.when(F.col(f"_no_{c}"), F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")))
                for c in columns]
-    any_missing = reduce(lambda a, b: a | b,
-                         [F.col(c).isNotNull() & F.col(f"_has_{c}").isNull() for c in columns])
+    any_missing = reduce(lambda a, b: a | b, [F.col(f"_no_{c}").isNotNull() for c in columns])
     found = flagged.where(any_missing).select(
         fact_key, F.explode(F.filter(F.array(*missing), lambda v: v.isNotNull())).alias("_v"))
     return found.select(fact_key, "_v.column_name", "_v.value")

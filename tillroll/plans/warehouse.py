@@ -38,6 +38,12 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_lines(read_table(spark, folder, "carts"), read_table(spark, folder, "products"))
 
 
+def _line_keys(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The users and products that today's lines can name, read without pricing the lines."""
+    return {"buyers": read_table(spark, folder, "carts").select(F.col("userId").alias("user_id")),
+            "listed": read_table(spark, folder, "products").select(F.col("id").alias("product_id"))}
+
+
 def _distinct_path(source: str, target: str) -> None:
     if os.path.normpath(source) == os.path.normpath(target):
         raise ValueError(f"refusing to overwrite the table being read: {target}")
@@ -163,7 +169,7 @@ def _new_facts(spark: SparkSession, folder: str, run_ts: str, idempotent: bool =
                                                    enrich_products(read_table(spark, folder, "products")))
     users, _ = merged_user_dim(spark, folder, run_ts)
     return warehouse.append_facts(read_table(spark, folder, "order_fact"), _lines(spark, folder), users, products,
-                                  run_ts, idempotent=idempotent)
+                                  run_ts, idempotent=idempotent, **_line_keys(spark, folder))
 
 
 def _load_facts(spark: SparkSession, folder: str, lake: str | None, run_ts: str,
@@ -369,16 +375,16 @@ def load_star_schema(spark: SparkSession, folder: str, lake: str | None = None,
     products, product_rejects = merged_product_dim(spark, folder, run_ts, clean, warehouse_dir)
     users, user_rejects = merged_user_dim(spark, folder, run_ts, warehouse_dir)
     parts = [measured(spark, p) for p in fact_parts(spark, folder, warehouse_dir)]
-    # Stage the new tables once, so the fact load, the checks and the final
-    # write all read the same rows.
+    # Stage the new dimensions once, so the fact load, the checks and the final
+    # write all read the same rows.  The new facts are read from their numbered copy.
     stage = os.path.join(out, "_staging")
     products = write_parquet(products, os.path.join(stage, "product_dim"))
     users = write_parquet(users, os.path.join(stage, "user_dim"))
+    keys = _line_keys(spark, folder) if lines is None else {}
     lines = _lines(spark, folder) if lines is None else lines
     near = parts_holding(parts, *lines.agg(F.min("cart_id"), F.max("cart_id")).first()) if idempotent else []
     facts, fact_rejects = warehouse.append_facts(_read_parts(spark, near), lines, users, products, run_ts, idempotent=idempotent,
-                                                 start=max((p.last_order or 0 for p in parts), default=0))
-    facts = write_parquet(facts, os.path.join(stage, "order_fact"))
+                                                 start=max((p.last_order or 0 for p in parts), default=0), **keys)
     problems = (key_violations(products, "product_id", "product_dim")
                 .unionByName(key_violations(users, "user_id", "user_dim"))
                 .unionByName(key_violations(facts, "order_id", "order_fact")))
