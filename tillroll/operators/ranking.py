@@ -28,7 +28,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = stored(df.repartitionByRange(n, *order)
                         .sortWithinPartitions(*order)
-                        .withColumn("_rid", F.monotonically_increasing_id()), "numbered")
+                        .withColumn("_rid", F.monotonically_increasing_id()), "numbered", "zstd")
     numbered = numbered.select(
         "*", F.shiftright("_rid", _POS_BITS).alias("_part"),
         (F.col("_rid") - F.shiftleft(F.shiftright("_rid", _POS_BITS), _POS_BITS)).alias("_pos"))
