@@ -238,3 +238,11 @@ def test_the_word_before_the_last_tells_what_follows(spark):
     rows = [(i, text(i in held[::2]), "s") for i in range(600)]
     got = {r.doc_id: r.score for r in suffix_tree.score(table(spark, rows)).collect()}
     assert min(got[i] for i in held[1::2]) > max(got[i] for i in held[::2]) + 10
+
+
+def test_keys_of_texts_are_counted_once_for_each_text():
+    rng = np.random.default_rng(7)
+    texts, keys = rng.integers(0, 5, 400).astype(np.uint8), rng.integers(-9, 9, 400)
+    text, key, n = suffix_tree.distinct_keys(texts, keys)
+    assert list(zip(zip(text, key), n)) == sorted(Counter(zip(texts, keys)).items())
+    assert [len(part) for part in suffix_tree.distinct_keys(texts[:0], keys[:0])] == [0, 0, 0]

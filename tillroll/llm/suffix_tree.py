@@ -294,7 +294,7 @@ class Vocabulary(dict):
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         keys = self.keys[at]
         rare = np.flatnonzero(at < 0)
-        keys[rare] = np.fromiter((word_key(words[i]) for i in rare.tolist()), np.uint64, len(rare)).view(np.int64)
+        keys[rare] = np.fromiter(map(word_key, map(words.__getitem__, rare.tolist())), np.uint64, len(rare)).view(np.int64)
         before = np.concatenate([keys[-1:], keys[:-1]])
         return at, keys, before << 32 | keys & HALF, np.fromiter(map(len, split), np.int64, len(split))
 
@@ -313,6 +313,16 @@ def threes(pairs: np.ndarray, able: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, _pair_hash(pairs[at - 1]) << 32 | pairs[at] & HALF
 
 
+def distinct_keys(texts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text with each of its keys once, in order, and how often the text has it."""
+    order = np.argsort(keys)
+    order = order[np.argsort(texts[order], kind="stable")]
+    texts, keys, new = texts[order], keys[order], np.ones(len(keys), bool)
+    new[1:] = (texts[1:] != texts[:-1]) | (keys[1:] != keys[:-1])
+    first = np.flatnonzero(new)
+    return texts[first], keys[first], np.diff(np.append(first, len(keys)))
+
+
 def _key_counts(docs: DataFrame, vocabulary, find) -> DataFrame:
     """(key, n): how often each of the keys that ``find`` takes from words and pairs occurs in training."""
     def run(batches):
@@ -453,24 +463,25 @@ def score(docs: DataFrame) -> DataFrame:
         for block in sized_blocks(batches, 2, 1 << 21):
             texts = raw_texts(block.column(2))
             at, keys, pair, sizes = number.read(texts)
-            starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts)), sizes)
+            starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts), dtype=np.min_scalar_type(len(texts))), sizes)
             value = chance[at]
             may = may_hold(kept, pair)
             after, three = threes(pair, may)
             met = may_hold(kept, three)
             met, found = np.append(np.flatnonzero(may), after[met]), np.append(pair[may], three[met])
+            order = np.argsort(found)      # sorted keys are found much faster
+            met, found = met[order], found[order]
             seen, place = _find(known_gains, found)
             np.add.at(value, met[seen], gain[place[seen]])
             rare = np.flatnonzero(at < 0)
-            others, n = np.unique(np.rec.fromarrays([np.append(owner[rare], owner[met[~seen]]), np.append(keys[rare], found[~seen])],
-                                                    names="text,key"), return_counts=True)
-            text = np.append(np.arange(len(texts)), others.text)
+            of_text, others, n = distinct_keys(np.append(owner[rare], owner[met[~seen]]), np.append(keys[rare], found[~seen]))
+            text = np.append(np.arange(len(texts)), of_text)
             own = np.fromiter(map(xxhash.xxh64_intdigest, texts), np.uint64, len(texts)).view(np.int64)
             none = np.zeros(len(others), np.int64)
             columns = {
                 "text": own[text],
                 # The text's own hash meets no word, and spreads these rows over the join's tasks.
-                "key": np.append(own, others.key),
+                "key": np.append(own, others),
                 "n": np.append(np.zeros(len(texts), np.int64), n),
                 "n_tokens": np.append(sizes, none),
                 "n_known": np.append(np.add.reduceat(known[at], starts), none),
