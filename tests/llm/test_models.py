@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import sentence, table
@@ -240,6 +241,17 @@ def test_the_word_before_the_last_tells_what_follows(spark):
     assert min(got[i] for i in held[1::2]) > max(got[i] for i in held[::2]) + 10
 
 
+def test_texts_are_split_by_columns_as_by_single_words():
+    texts = [" The the\tTHE\x0bcat\x1fÄ\u00a0b \n", "", None, "\r\n ", "cat", "a" * 5000 + "  Z"]
+    words, at, sizes = suffix_tree.split_words(pa.array(["left out"] + texts)[1:])
+    plain = [(t or "").encode().lower().split() + [b"\n"] for t in texts]
+    assert [words[int(i)].as_py().encode() for i in at] == [w for text in plain for w in text]
+    assert list(sizes) == list(map(len, plain))
+    keys, n = suffix_tree.totals(np.array([5, -1, 5, 7, 5, -1]))
+    assert list(zip(keys, n)) == [(-1, 2), (5, 3), (7, 1)]
+    assert [len(part) for part in suffix_tree.totals(np.zeros(0, np.int64))] == [0, 0]
+
+
 def test_keys_of_texts_are_counted_once_for_each_text():
     rng = np.random.default_rng(7)
     texts, keys = rng.integers(0, 5, 400).astype(np.uint8), rng.integers(-9, 9, 400)

@@ -27,13 +27,12 @@ all words with its 32-bit hash, which share what follows them.  A pair whose own
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass, replace
-from itertools import chain
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,34 +54,43 @@ END_WORD = b"\n"
 HALF = 0xFFFFFFFF
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, lower-cased in A-Z."""
-    return text.lower().split()
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words, lower-cased in A-Z; which of them each text holds, in order; and text sizes.
 
+    Words stand between ASCII white space.  The end of a text counts as a word of its own.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    found = split.flatten().dictionary_encode()
+    words, at = found.dictionary, np.asarray(found.indices)
+    # White space around a text leaves empty words, which do not count.
+    full = np.asarray(pc.binary_length(words))[at] > 0
+    stops = np.append(0, np.cumsum(full))[np.asarray(split.offsets)]
+    return (pa.concat_arrays([words, pa.array([END_WORD.decode()], words.type)]),
+            np.insert(at[full], stops[1:], len(words)), np.diff(stops) + 1)
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n, n_train): how often each word occurs in all documents and in the training fold.
 
-    The end of a text counts as a word of its own.
-    """
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n, n_train): how often each word occurs in all documents and in the training fold."""
     def run(batches):
-        counts = [Counter(), Counter()]
+        parts = []
 
-        def drain():
-            words = list(set().union(*counts))
-            out = pa.record_batch([pa.array([w.decode() for w in words], pa.string()),
-                                   *(pa.array([c[w] for w in words], pa.int64()) for c in counts)],
-                                  names=["word", "held", "n_train"])
-            for c in counts:
-                c.clear()
-            return out
+        def summed():
+            table = pa.Table.from_batches(parts).group_by("word", use_threads=False).aggregate([("held", "sum"), ("n_train", "sum")])
+            return table.select(["word", "held_sum", "n_train_sum"]).rename_columns(["word", "held", "n_train"]).combine_chunks().to_batches()
         for block in sized_blocks(batches):
-            for text, held in zip(raw_texts(block.column(1)), block.column(0).to_pylist()):
-                counts[not held].update(words_of(text))
-                counts[not held][END_WORD] += 1
-            if len(counts[0]) + len(counts[1]) > COUNTED_WORDS:
-                yield drain()
-        yield drain()
+            words, at, sizes = split_words(block.column(1))
+            held = np.repeat(np.asarray(block.column(0).cast(pa.int8())), sizes)
+            n, n_held = np.bincount(at, minlength=len(words)), np.bincount(at[held == 1], minlength=len(words))
+            full = np.flatnonzero(n)
+            parts.append(pa.record_batch([words.take(pa.array(full)).cast(pa.string()), pa.array(n_held[full]), pa.array((n - n_held)[full])],
+                                         names=["word", "held", "n_train"]))
+            if sum(map(len, parts)) > 2 * COUNTED_WORDS:
+                parts = summed()
+                if sum(map(len, parts)) > COUNTED_WORDS:
+                    yield from parts
+                    parts = []
+        if parts:
+            yield from summed()
     return (docs.select(held_out("doc_id").alias("held"), "text").mapInArrow(run, "word string, held long, n_train long")
             .groupBy("word").agg(F.sum(F.col("held") + F.col("n_train")).alias("n"), F.sum("n_train").alias("n_train")))
 
@@ -274,32 +282,18 @@ def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slot >> 6] >> (slot & 63)) & 1 == 1
 
 
-class Vocabulary(dict):
-    """Numbers of the frequent words; all others have the number -1."""
-
-    def __init__(self, words: list[str], keys: np.ndarray):
-        super().__init__((w.encode(), i) for i, w in enumerate(words))
-        self.keys = np.append(keys, 0)
+def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the different words; which of them each text holds, in order; the key of each pair with the word before; text sizes.
 
-    def __missing__(self, word) -> int:
-        return -1
-
-    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Number and key of each word, an end after each text; the key of each pair with the word before; text sizes.
-
-        The first word of a text follows an end.
-        """
-        split = [words_of(t) + [END_WORD] for t in texts]
-        words = list(chain.from_iterable(split))
-        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        keys = self.keys[at]
-        rare = np.flatnonzero(at < 0)
-        keys[rare] = np.fromiter(map(word_key, map(words.__getitem__, rare.tolist())), np.uint64, len(rare)).view(np.int64)
-        before = np.concatenate([keys[-1:], keys[:-1]])
-        return at, keys, before << 32 | keys & HALF, np.fromiter(map(len, split), np.int64, len(split))
+    An end follows each text, and the first word of a text follows an end.
+    """
+    words, at, sizes = split_words(texts)
+    keys = np.fromiter(map(word_key, words.to_numpy(zero_copy_only=False)), np.uint64, len(words)).view(np.int64)
+    after = (keys & HALF)[at]
+    return keys, at, np.append(after[-1:], after[:-1]) << 32 | after, sizes
 
 
-def word_key(word: bytes) -> int:
+def word_key(word: bytes | str) -> int:
     """The hash that Spark's ``xxhash64`` gives the word, unsigned."""
     return xxhash.xxh64_intdigest(word, 42)
 
@@ -323,43 +317,51 @@ def distinct_keys(texts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.n
     return texts[first], keys[first], np.diff(np.append(first, len(keys)))
 
 
-def _key_counts(docs: DataFrame, vocabulary, find) -> DataFrame:
-    """(key, n): how often each of the keys that ``find`` takes from words and pairs occurs in training."""
+def totals(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, in order, and how often each occurs.  Sorts ``keys`` in place."""
+    keys.sort()
+    new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    first = np.flatnonzero(new)
+    return keys[first], np.diff(first, append=len(keys))
+
+
+def _key_counts(docs: DataFrame, find) -> DataFrame:
+    """(key, n): how often each of the keys that ``find`` takes from the words of texts occurs in training."""
     def run(batches):
-        number, found = Vocabulary(*vocabulary.value), []
+        found = []
 
         def drain():
-            distinct, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+            distinct, n = totals(np.concatenate([np.zeros(0, np.int64), *found]))
             found.clear()
             return pa.record_batch([pa.array(distinct), pa.array(n)], names=["key", "n"])
-        for block in sized_blocks(batches, limit=1 << 21):
-            _, keys, pairs, _ = number.read(raw_texts(block.column(0)))
-            found.append(find(keys, pairs))
+        for block in sized_blocks(batches):
+            found.append(find(*read_words(block.column(0))[:3]))
             if sum(map(len, found)) > COUNTED_PAIRS:
                 yield drain()
         yield drain()
     return docs.filter(~held_out("doc_id")).select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(docs: DataFrame, vocabulary, able: np.ndarray) -> DataFrame:
+def pair_counts(docs: DataFrame, able: np.ndarray) -> DataFrame:
     """(key, n): how often two words follow each other in training, for words that may be in the filter ``able``."""
     able = docs.sparkSession.sparkContext.broadcast(able)
 
-    def find(keys, pairs):
-        may = may_hold(able.value, keys)
+    def find(keys, at, pairs):
+        may = may_hold(able.value, keys)[at]
         return pairs[may & np.concatenate([may[-1:], may[:-1]])]
-    return _key_counts(docs, vocabulary, find)
+    return _key_counts(docs, find)
 
 
-def three_counts(docs: DataFrame, vocabulary, able: np.ndarray) -> DataFrame:
+def three_counts(docs: DataFrame, able: np.ndarray) -> DataFrame:
     """(key, n): how often three words follow each other in training, for pairs that may be in the filter ``able``."""
     able = docs.sparkSession.sparkContext.broadcast(able)
 
-    def find(keys, pairs):
+    def find(_keys, _at, pairs):
         may = may_hold(able.value, pairs)
         at, found = threes(pairs, may)
         return found[may[at]]
-    return _key_counts(docs, vocabulary, find)
+    return _key_counts(docs, find)
 
 
 def _diverging(known: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -432,17 +434,14 @@ def score(docs: DataFrame) -> DataFrame:
     # A word that training knows is a state of its own, smoothed with the tree's chance of spelling it.
     spelled = F.col("n_train") + distinct * F.pow(F.lit(10.0), "chance")
     rated = stored(spelling(counts).select(
-        F.xxhash64("word").alias("key"), "word", "n", "n_train", (F.log10(F.col("n_train") + 0.1) - floor).alias("base"),
+        F.xxhash64("word").alias("key"), "n", "n_train", (F.log10(F.col("n_train") + 0.1) - floor).alias("base"),
         F.when(spelled > 0, F.log10(spelled) - log10(max(total + distinct, 1))).otherwise(F.col("chance")).alias("chance")), "rated-words")
     is_frequent = F.col("n") >= max(1.0, FREQUENT_SHARE * every)
-    top = rated.filter(is_frequent).select("key", "word", "n_train", "base", "chance").toArrow().sort_by("key")
-    keys, n_train, base, chance = (np.asarray(top[c]) for c in ("key", "n_train", "base", "chance"))
-    vocabulary = spark.sparkContext.broadcast((top["word"].to_pylist(), keys))
 
     able = key_filter(rated.filter(F.col("n_train") >= LEAST_PAIR).select("key"))
-    pairs = stored(pair_counts(docs, vocabulary, able).filter(F.col("n") >= LEAST_PAIR), "word-pairs")
+    pairs = stored(pair_counts(docs, able).filter(F.col("n") >= LEAST_PAIR), "word-pairs")
     states, of_pairs = (stored(t, name) for t, name in zip(word_states(pairs, rated), ("word-states", "pair-gains")))
-    counted = stored(three_counts(docs, vocabulary, key_filter(of_pairs.select("key"))).filter(F.col("n") >= LEAST_PAIR), "word-threes")
+    counted = stored(three_counts(docs, key_filter(of_pairs.select("key"))).filter(F.col("n") >= LEAST_PAIR), "word-threes")
     longer, of_threes = (stored(t, name) for t, name in zip(pair_states(counted, of_pairs), ("pair-states", "three-gains")))
     # Each word of a text has one follower, so what a state changes for any next word can be added to the state's own word or pair.
     gains = stored(of_pairs.join(longer, F.col("key") == F.col("half"), "left")
@@ -450,19 +449,20 @@ def score(docs: DataFrame) -> DataFrame:
                    .unionByName(of_threes.select("key", "n", "gain")).filter("gain != 0"), "gains")
     half = F.col("key").bitwiseAND(F.lit(HALF))
     shifted = rated.join(states, half == F.col("half"), "left").withColumn("shift", F.coalesce("shift", F.lit(0.0)))
-    shift = np.asarray(shifted.filter(is_frequent).select("key", "shift").toArrow().sort_by("key")["shift"])
+    top = shifted.filter(is_frequent).select("key", F.col("n_train") > 0, "base", F.col("chance") + F.col("shift")).toArrow().sort_by("key")
     often = F.col("n") >= max(1.0, FREQUENT_SHARE * total)
     top_gains = gains.filter(often).select("key", "gain").toArrow().sort_by("key")
-    model = spark.sparkContext.broadcast((n_train > 0, base, chance + shift, key_filter(gains.select("key")),
-                                          np.asarray(top_gains["key"]), np.asarray(top_gains["gain"])))
+    model = spark.sparkContext.broadcast((*map(np.asarray, top.columns), key_filter(gains.select("key")), *map(np.asarray, top_gains.columns)))
 
     def add_up(batches):
         """One row with the sums over frequent words, pairs and threes for each text, and one for each of its others."""
-        number, (*sums, kept, known_gains, gain) = Vocabulary(*vocabulary.value), model.value
+        top_words, *sums, kept, known_gains, gain = model.value
         known, base, chance = (np.append(x, 0) for x in sums)
-        for block in sized_blocks(batches, 2, 1 << 21):
-            texts = raw_texts(block.column(2))
-            at, keys, pair, sizes = number.read(texts)
+        for block in sized_blocks(batches, 1, 1 << 21):
+            texts = raw_texts(block.column(1))
+            keys, words, pair, sizes = read_words(block.column(1))
+            is_top, place = _find(top_words, keys)
+            at, keys = np.where(is_top, place, -1)[words], keys[words]
             starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts), dtype=np.min_scalar_type(len(texts))), sizes)
             value = chance[at]
             may = may_hold(kept, pair)
@@ -477,31 +477,30 @@ def score(docs: DataFrame) -> DataFrame:
             of_text, others, n = distinct_keys(np.append(owner[rare], owner[met[~seen]]), np.append(keys[rare], found[~seen]))
             text = np.append(np.arange(len(texts)), of_text)
             own = np.fromiter(map(xxhash.xxh64_intdigest, texts), np.uint64, len(texts)).view(np.int64)
-            none = np.zeros(len(others), np.int64)
+            # Most rows are of single keys: they hold no sums, and so stay small.
+            sums = pa.StructArray.from_arrays(
+                [pa.array(np.add.reduceat(x, starts)) for x in (known[at], base[at], value)] + [pa.array(sizes)],
+                names=["known", "base", "chance", "tokens"])
             columns = {
-                "text": own[text],
+                "doc_id": block.column(0).take(pa.array(text)),
+                "text": pa.array(own[text]),
                 # The text's own hash meets no word, and spreads these rows over the join's tasks.
-                "key": np.append(own, others),
-                "n": np.append(np.zeros(len(texts), np.int64), n),
-                "n_tokens": np.append(sizes, none),
-                "n_known": np.append(np.add.reduceat(known[at], starts), none),
-                "base": np.append(np.add.reduceat(base[at], starts), none),
-                "chance": np.append(np.add.reduceat(value, starts), none)}
-            yield pa.record_batch([block.column(0).take(pa.array(text)), block.column(1).take(pa.array(text)),
-                                   *map(pa.array, columns.values())], names=["doc_id", "held_out", *columns])
-    parts = docs.select(F.col("doc_id").cast("long"), held_out("doc_id").alias("held_out"), "text").mapInArrow(
-        add_up, "doc_id long, held_out boolean, text long, key long, n long, n_tokens long, n_known long, base double, chance double")
+                "key": pa.array(np.append(own, others)),
+                "n": pa.array(np.append(np.zeros(len(texts), np.int64), n)),
+                "sums": pa.concat_arrays([sums, pa.nulls(len(others), sums.type)])}
+            yield pa.record_batch(list(columns.values()), names=list(columns))
+    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        add_up, "doc_id long, text long, key long, n long, sums struct<known: long, base: double, chance: double, tokens: long>")
     rare = shifted.filter(~is_frequent).select("key", (F.col("n_train") > 0).cast("int").alias("w_known"), F.col("base").alias("w_base"),
                                                (F.col("chance") + F.col("shift")).alias("w_chance"))
     rare = rare.unionByName(gains.filter(~often).select("key", F.lit(0).alias("w_known"), F.lit(0.0).alias("w_base"),
                                                         F.col("gain").alias("w_chance")))
-    n, copies = F.col("n"), F.col("copies")
+    copies = F.col("copies")
     return (parts.join(rare, "key", "left")
-            .groupBy("doc_id", "held_out", "text").agg(
-                F.sum(F.when(n == 0, 1).otherwise(0)).alias("copies"), F.sum("n_tokens").alias("n_tokens"),
-                *(F.sum(F.col(c) + F.coalesce(n * F.col(f"w_{w}"), F.lit(0))).alias(c)
-                  for c, w in (("n_known", "known"), ("base", "base"), ("chance", "chance"))))
+            .groupBy("doc_id", "text").agg(
+                F.count("sums").alias("copies"), F.sum("sums.tokens").alias("tokens"),
+                *(F.sum(F.coalesce(f"sums.{c}", F.col("n") * F.col(f"w_{c}"))).alias(c) for c in ("known", "base", "chance")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
-            .select("doc_id", "held_out", (F.col("n_tokens") / copies).cast("long").alias("n_tokens"),
-                    (F.col("n_known") / copies).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+            .select("doc_id", held_out("doc_id").alias("held_out"), (F.col("tokens") / copies).cast("long").alias("n_tokens"),
+                    (F.col("known") / copies).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("base") / copies).alias("base_score"), (F.col("chance") / copies).alias("score")))
