@@ -32,3 +32,20 @@ def test_copies_gaps_and_partial_lines(spark):
     assert [(r.cart_src_pos, r.item_pos, r.delivered, r.missing) for r in got] == [
         (0, 0, 3, 0), (0, 1, 0, 0), (0, 2, 0, 0), (2, 0, 4, 0), (3, 0, 2, 2), (4, 0, 0, 1), (4, 1, 1, 0)]
     assert not allocate_stock(lines.limit(0), F.lit(9)).count()
+
+
+def test_carts_are_priced_once(spark, small, capsys):
+    pricing.allocate_stock(spark, small).explain()
+    assert capsys.readouterr().out.count("posexplode") <= 1
+
+
+def test_best_sellers_and_lines_without_a_product(spark):
+    lines = spark.createDataFrame(
+        [(cart, 0, cart, 7, 2) for cart in range(8)]            # more lines than a block
+        + [(cart, 1, cart, 8, 2) for cart in (0, 3, 7)]         # no more than that, in several blocks
+        + [(1, 2, 1, None, 5), (9, 0, 9, 8, None)]
+        + [(10, 0, 10, None, 1), (11, 0, 10, 9, 1)], LINES)     # the first listing has no product
+    got = allocate_stock(lines, F.lit(5), block=4).orderBy("product_id", "cart_src_pos").collect()
+    assert [(r.product_id, r.cart_src_pos, r.delivered, r.missing) for r in got] == [
+        (7, 0, 2, 0), (7, 1, 2, 0), (7, 2, 1, 1), *[(7, cart, 0, 2) for cart in range(3, 8)],
+        (8, 0, 2, 0), (8, 3, 2, 0), (8, 7, 1, 1), (8, 9, 0, 0)]

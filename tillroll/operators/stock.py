allocate_stock: price carts once and divide only best sellers

Symptom: allocate_stock moved 547 MB between tasks to allocate the carts of a 0.06 GB input.
Evidence: the plan priced all carts twice, once for the lines and once for sums per product and 65,536 carts; there were nearly half as many sums as lines, and they moved three times.
Fix: the lines that count are written once and read back; only products with more than 65,536 lines are divided by carts and need such sums, all others are served as one group.
Effect: at 1 GB of input CPU 802 -> 573 s, shuffle 5.50 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.85 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 638 -> 302 MB; at 6 GB of input CPU 3258 -> 2424 s, shuffle 34.01 -> 18.89 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 5.28 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 739 -> 558 s, shuffle 5.51 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.85 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tillroll.operators.common import stored
+
 BLOCK_CARTS = 1 << 16
 
 
@@ -16,25 +18,36 @@ def allocate_stock(lines: DataFrame, stock: Column, block: int = BLOCK_CARTS) ->
     without a cart id are never taken for copies.  ``stock`` is a column over the
     lines that is equal for all lines of a product.
 
-    A best seller's lines are not gathered in one task: units asked for are first
-    summed per product and ``block`` carts, and running totals are kept between
-    the blocks and within each.
+    A best seller's lines are not gathered in one task: those of a product with
+    more than ``block`` lines are dealt by ``block`` carts, and running totals are
+    kept between the blocks and within each.  All other products are one block.
+    The lines that count are written first, so that carts are priced once.
     """
     listing = F.when(F.col("cart_id").isNull(), F.col("cart_src_pos"))
     first = F.min("cart_src_pos").over(Window.partitionBy("cart_id", listing))
-    asked = F.greatest(F.coalesce(F.col("quantity"), F.lit(0)), F.lit(0)).cast("bigint")
     counted = (lines.select("cart_src_pos", "item_pos", "cart_id", "product_id", "quantity", stock.cast("bigint").alias("_stock"))
-               .withColumn("_first", first).where(F.col("cart_src_pos") == F.col("_first"))
-               .withColumn("_asked", asked).withColumn("_block", F.floor(F.col("cart_src_pos") / block)))
-
-    def earlier(total: str, within: list[str], order: list[str]) -> Column:
+               .withColumn("_first", first)
+               .where((F.col("cart_src_pos") == F.col("_first")) & F.col("product_id").isNotNull()).drop("_first"))
+    counted = stored(counted, "counted-lines", "zstd")
+    # Also written: as their size is then known, Spark sends the few best sellers to every task.
+    best = stored(counted.groupBy("product_id").count().where(F.col("count") > block)
+                  .select("product_id", F.lit(True).alias("_best")), "best-sellers")
+
+    def earlier(total: Column, within: list[str], order: list[str]) -> Column:
         so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(total).over(so_far), F.lit(0))
 
-    blocks = (counted.groupBy("product_id", "_block").agg(F.sum("_asked").alias("_sum"))
-              .select("product_id", "_block", earlier("_sum", ["product_id"], ["_block"]).alias("_blocks_before")))
-    left = F.col("_stock") - F.col("_blocks_before") - earlier("_asked", ["product_id", "_block"], ["cart_src_pos", "item_pos"])
-    delivered = F.greatest(F.least(F.col("_asked"), left), F.lit(0))
-    return (counted.join(blocks, ["product_id", "_block"]).withColumn("_delivered", delivered)
-            .select("cart_src_pos", "item_pos", "cart_id", "product_id", "quantity", F.col("_delivered").cast("int").alias("delivered"),
-                    (F.col("_asked") - F.col("_delivered")).cast("int").alias("missing")))
+    asked = F.greatest(F.coalesce(F.col("quantity"), F.lit(0)), F.lit(0)).cast("bigint")
+    cart_block = F.floor(F.col("cart_src_pos") / block)
+    blocks = (counted.join(best, "product_id").groupBy("product_id", cart_block.alias("_block")).agg(F.sum(asked).alias("_sum"))
+              .select("product_id", "_block", earlier(F.col("_sum"), ["product_id"], ["_block"]).alias("_blocks_before")))
+    # Moved before the units asked for are worked out, so that these are not moved beside the quantities.
+    dealt = (counted.join(best, "product_id", "left")
+             .withColumn("_block", F.when(F.col("_best"), cart_block).otherwise(0)).drop("_best")
+             .repartition("product_id", "_block")
+             .withColumn("_before", earlier(asked, ["product_id", "_block"], ["cart_src_pos", "item_pos"])))
+    left = F.col("_stock") - F.coalesce(F.col("_blocks_before"), F.lit(0)) - F.col("_before")
+    delivered = F.greatest(F.least(asked, left), F.lit(0))
+    return (dealt.join(blocks, ["product_id", "_block"], "left")
+            .select("cart_src_pos", "item_pos", "cart_id", "product_id", "quantity", delivered.cast("int").alias("delivered"),
+                    (asked - delivered).cast("int").alias("missing")))
